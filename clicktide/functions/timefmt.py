@@ -32,7 +32,7 @@ def ts_text(ts) -> Column:
         F.lpad(F.pmod(tod, F.lit(1_000_000)).cast("string"), 6, "0"), "0+$", ""
     )
     frac = F.when(frac == "", F.lit("0")).otherwise(frac)
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d.%s",
         day.cast("string"),
         F.floor(tod / F.lit(3_600_000_000)),
@@ -40,6 +40,7 @@ def ts_text(ts) -> Column:
         F.pmod(F.floor(tod / F.lit(1_000_000)), F.lit(60)),
         frac,
     )
+    return F.when(us.isNotNull(), text)
 
 
 def utc_day(ts_ms) -> Column:

@@ -1,19 +1,54 @@
-"""Event-time windows: tumbling, sliding and count windows.
+"""Event-time windows: tumbling and sliding.
 
 Time windows are half-open ``[start, end)`` and aligned to the epoch, the
 semantics of Spark's ``window`` expression.  Empty windows produce no row.
 Aggregations run as ``groupBy(keys, window)``, so Spark combines map-side
 before the shuffle and a hot key costs one partial row per task.  Session
-windows live in ``clicktide.operators.sessions``.
+windows live in ``clicktide.operators.sessions``, count windows in
+``clicktide.operators.rolling``.
+
+Sliding counts are computed over panes: when the slide divides the size,
+every window is the union of ``size / slide`` consecutive panes of one
+slide each.  Rows are counted per ``(keys, pane)`` first (combined
+map-side), and only the pane counts are expanded into the windows that
+contain them.  A row is therefore touched once instead of once per
+overlapping window, which matters most where the scan side is the
+bottleneck.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UNIT_US = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+    "week": 7 * 86_400_000_000,
+}
+
+
+def duration_us(text: str) -> int:
+    """Microseconds in a duration such as ``"5 minutes"`` or ``"1 hour 30 minutes"``."""
+    parts = re.findall(r"(\d+)\s*([a-z]+?)s?\b", text.strip().lower())
+    if not parts or re.sub(r"[\d\sa-z]", "", text.lower()):
+        raise ValueError(f"cannot read duration {text!r}")
+    total = 0
+    for n, unit in parts:
+        if unit not in _UNIT_US:
+            raise ValueError(f"unknown time unit in {text!r}")
+        total += int(n) * _UNIT_US[unit]
+    if total <= 0:
+        raise ValueError(f"duration must be positive: {text!r}")
+    return total
+
 
 def with_window(
     df: DataFrame, ts_col: str, size: str, slide: str | None = None, name: str = "window"
@@ -55,12 +90,55 @@ def window_count(
     slide: str | None = None,
     count_col: str = "count",
 ) -> DataFrame:
-    """Rows per ``keys`` and window."""
+    """Rows per ``keys`` and window: keys, window_start, window_end, count."""
+    if slide:
+        size_us, slide_us = duration_us(size), duration_us(slide)
+        if size_us % slide_us == 0 and size_us > slide_us:
+            return pane_window_count(df, keys, ts_col, size_us, slide_us, count_col)
     return window_aggregate(
         df, keys, ts_col, size, [F.count(F.lit(1)).alias(count_col)], slide
     )
 
 
+def pane_window_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    size_us: int,
+    slide_us: int,
+    count_col: str = "count",
+) -> DataFrame:
+    """Sliding-window counts from per-pane counts (``size_us`` a multiple of ``slide_us``)."""
+    keys = list(keys)
+    panes_per_window = size_us // slide_us
+    us = F.unix_micros(F.col(ts_col))
+    pane = (us - F.pmod(us, F.lit(slide_us))).alias("_pane_us")
+    per_pane = (
+        df.where(F.col(ts_col).isNotNull())
+        .groupBy(*keys, pane)
+        .agg(F.count(F.lit(1)).alias("_pane_n"))
+    )
+    expanded = per_pane.select(
+        *keys,
+        "_pane_us",
+        F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("_i"),
+        "_pane_n",
+    ).select(
+        *keys,
+        (F.col("_pane_us") - F.col("_i").cast("long") * F.lit(slide_us)).alias("_start_us"),
+        "_pane_n",
+    )
+    counts = expanded.groupBy(*keys, "_start_us").agg(
+        F.sum("_pane_n").cast("long").alias(count_col)
+    )
+    return counts.select(
+        *keys,
+        F.timestamp_micros("_start_us").alias("window_start"),
+        F.timestamp_micros(F.col("_start_us") + F.lit(size_us)).alias("window_end"),
+        count_col,
+    )
+
+
 def window_distinct_count(
     df: DataFrame,
     value_col: str,

@@ -36,17 +36,24 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     ``reason`` is ``too_few_fields``, ``bad_time`` or null for a good line.
     ``ts`` is null for bad lines (and for good lines whose seconds lie beyond
     the timestamp range).
+
+    A good line's fifth field is non-empty, so dropping trailing empty fields
+    never reaches it: splitting into at most six pieces (five fields and the
+    rest) decides every good line.  The exact field count, which needs the
+    trailing empties removed, is only computed to name the reason of a bad
+    line.
     """
-    parts = _fields(F.col(line_col))
-    with_parts = df.withColumn("_csv_parts", parts)
-    p = F.col("_csv_parts")
+    line = F.col(line_col)
+    p = F.split(line, ",", 6)
     fifth = F.get(p, 4)
     seconds = F.when(fifth.rlike(r"\A-?[0-9]+\z"), fifth.try_cast("long"))
     reason = (
-        F.when(F.size(p) < 5, F.lit(TOO_FEW_FIELDS))
-        .when(seconds.isNull(), F.lit(BAD_TIME))
-        .otherwise(F.lit(None).cast("string"))
+        F.when(seconds.isNotNull(), F.lit(None).cast("string"))
+        .when(F.size(_fields(line)) < 5, F.lit(TOO_FEW_FIELDS))
+        .otherwise(F.lit(BAD_TIME))
     )
+    with_parts = df.withColumn("_csv_parts", p)
+    p = F.col("_csv_parts")
     ts = F.when(
         F.abs(seconds) <= F.lit(_MAX_TS_SECONDS), F.timestamp_seconds(seconds)
     )
