@@ -1,0 +1,246 @@
+"""Ready-made continuous jobs: landing folder in, current result out.
+
+A pipeline owns a work folder holding its clean tables, outputs and
+checkpoints.  ``run`` processes whatever has landed (``available_now``) or
+keeps running on a processing-time trigger; it can be stopped and called
+again at any time, and the checkpoints make the next call continue exactly
+where the last one stopped.  ``result`` reads the current answer.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicktide.functions.text import split_tokens
+from clicktide.streaming import analytics, ingest, sinks, sources
+
+
+class Pipeline:
+    """Base: paths under one work folder."""
+
+    def __init__(self, workdir: str):
+        self.workdir = workdir
+
+    def path(self, *parts: str) -> str:
+        return os.path.join(self.workdir, *parts)
+
+    def run(self, spark: SparkSession, landing: str, available_now: bool = True,
+            max_files_per_trigger: int | None = None) -> None:
+        raise NotImplementedError
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        raise NotImplementedError
+
+
+class _CleanClicks(Pipeline):
+    def ingest(self, spark, landing, available_now, max_files_per_trigger):
+        ingest.ingest_clicks(
+            spark, landing, self.path("clean_clicks"), self.path("ckpt", "ingest"),
+            max_files_per_trigger, available_now=available_now,
+        )
+
+    def clean(self, spark, max_files_per_trigger=None):
+        return analytics.clean_click_stream(spark, self.path("clean_clicks"), max_files_per_trigger)
+
+
+class _CleanBehaviors(Pipeline):
+    def ingest(self, spark, landing, available_now, max_files_per_trigger):
+        ingest.ingest_behaviors(
+            spark, landing, self.path("clean_behaviors"), self.path("ckpt", "ingest"),
+            max_files_per_trigger, available_now=available_now,
+        )
+
+    def clean(self, spark, max_files_per_trigger=None):
+        return analytics.clean_behavior_stream(spark, self.path("clean_behaviors"), max_files_per_trigger)
+
+
+class ClickIngest(_CleanClicks):
+    """Click files -> clean click table: seq, user_name, url, ts."""
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+
+    def result(self, spark):
+        return spark.read.parquet(self.path("clean_clicks")).select("seq", "user_name", "url", "ts")
+
+
+class BehaviorCsvIngest(Pipeline):
+    """Behaviour CSV files -> typed records and quarantine."""
+
+    def __init__(self, workdir: str):
+        super().__init__(workdir)
+        self.job = ingest.CsvIngest(self.path("records"), self.path("quarantine"))
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.job.run(spark, landing, self.path("ckpt", "ingest"), max_files_per_trigger, available_now)
+
+    def result(self, spark):
+        return self.job.read_records(spark)
+
+    def quarantine(self, spark):
+        return self.job.read_quarantine(spark)
+
+
+class RunningClickCounts(Pipeline):
+    """Click files -> one row per click with the user's running count."""
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        clicks = sources.click_stream(spark, landing, max_files_per_trigger)
+        sinks.run(
+            analytics.running_click_count_stream(clicks), self.path("ckpt", "counts"), "append",
+            path=self.path("counts"), available_now=available_now,
+        )
+
+    def result(self, spark):
+        return spark.read.parquet(self.path("counts"))
+
+
+class HotItems(_CleanBehaviors):
+    """Behaviour files -> top ``n`` items per 1-hour window sliding by 5 minutes."""
+
+    def __init__(self, workdir: str, n: int = 5, delay: str = "0 seconds"):
+        super().__init__(workdir)
+        self.n, self.delay = n, delay
+        self.job = analytics.hot_items_job(self.path("counts"), self.path("ckpt", "counts"))
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        self.job.run(analytics.item_view_count_stream(self.clean(spark), delay=self.delay), available_now)
+
+    def result(self, spark):
+        return analytics.rank_current(self.job.current(spark), "item_id", self.n)
+
+
+class TopUrls(_CleanClicks):
+    """Click files -> top ``n`` urls per 20-second window sliding by 5 seconds."""
+
+    def __init__(self, workdir: str, n: int = 2, delay: str = "0 seconds"):
+        super().__init__(workdir)
+        self.n, self.delay = n, delay
+        self.job = analytics.top_urls_job(self.path("counts"), self.path("ckpt", "counts"))
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        self.job.run(analytics.url_view_count_stream(self.clean(spark), delay=self.delay), available_now)
+
+    def result(self, spark):
+        return analytics.rank_current(self.job.current(spark), "url", self.n)
+
+
+class ActiveUsers(Pipeline):
+    """Behaviour files -> distinct users per 10-minute window (1 second of disorder)."""
+
+    def __init__(self, workdir: str, size: str = "10 minutes", delay: str = "1 second"):
+        super().__init__(workdir)
+        self.size, self.delay = size, delay
+        self.job = analytics.members_job(self.path("pairs"), self.path("ckpt", "pairs"), "user_id")
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        rows = sources.behavior_stream(spark, landing, max_files_per_trigger).withColumn(
+            "ts", F.timestamp_millis("ts_ms")
+        )
+        self.job.run(analytics.member_stream(rows, "user_id", self.size, self.delay), available_now)
+
+    def result(self, spark):
+        pairs = self.job.table.read_all(spark, self.job.schema)
+        return analytics.distinct_members(pairs, "user_id", "active_users")
+
+
+class UniqueVisitors(Pipeline):
+    """Click files -> distinct users per 10-second window."""
+
+    def __init__(self, workdir: str, size: str = "10 seconds", delay: str = "0 seconds"):
+        super().__init__(workdir)
+        self.size, self.delay = size, delay
+        self.job = analytics.members_job(self.path("pairs"), self.path("ckpt", "pairs"), "user_name")
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        rows = sources.click_stream(spark, landing, max_files_per_trigger).withColumn(
+            "ts", F.timestamp_millis("ts_ms")
+        )
+        self.job.run(analytics.member_stream(rows, "user_name", self.size, self.delay), available_now)
+
+    def result(self, spark):
+        pairs = self.job.table.read_all(spark, self.job.schema)
+        return analytics.distinct_members(pairs, "user_name", "unique_visitors")
+
+
+class FrequentUsers(_CleanBehaviors):
+    """Behaviour files -> users with more than ``threshold`` records on a UTC day."""
+
+    def __init__(self, workdir: str, threshold: int = 3, delay: str = "1 second"):
+        super().__init__(workdir)
+        self.threshold, self.delay = threshold, delay
+        self.job = analytics.daily_counts_job(self.path("counts"), self.path("ckpt", "counts"))
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        self.job.run(analytics.daily_count_stream(self.clean(spark), self.delay), available_now)
+
+    def result(self, spark):
+        return analytics.frequent_from_current(self.job.current(spark), self.threshold)
+
+
+class UserWindowClicks(_CleanClicks):
+    """Click files -> clicks per user per 10-second window with the last-arrived click's time."""
+
+    def __init__(self, workdir: str, size: str = "10 seconds", delay: str = "1 second"):
+        super().__init__(workdir)
+        self.size, self.delay = size, delay
+        self.job = analytics.user_window_clicks_job(self.path("counts"), self.path("ckpt", "counts"))
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        self.job.run(analytics.user_window_click_stream(self.clean(spark), self.size, self.delay), available_now)
+
+    def result(self, spark):
+        return self.job.current(spark).select(
+            "user_name", "window_start", "window_end", "clicks", "last_ts"
+        )
+
+
+class SessionClicks(_CleanClicks):
+    """Click files -> per-user sessions with a 5-second gap.
+
+    Call ``close_input`` when a bounded input has fully landed, then ``run``
+    once more, to report the sessions that are still open.
+    """
+
+    def __init__(self, workdir: str, gap: str = "5 seconds"):
+        super().__init__(workdir)
+        self.sessions = analytics.SessionStream(
+            self.path("sessions"), self.path("ckpt", "sessions"), self.path("control"), gap
+        )
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        self.sessions.run(spark, self.path("clean_clicks"), available_now=available_now)
+
+    def close_input(self, spark):
+        self.sessions.close_input(spark)
+
+    def result(self, spark):
+        return self.sessions.current(spark)
+
+
+class WordCounts(Pipeline):
+    """Text files -> total occurrences per word, kept across restarts."""
+
+    def __init__(self, workdir: str):
+        super().__init__(workdir)
+        self.table = sinks.VersionedTable(self.path("counts"))
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        lines = sources.text_line_stream(spark, landing, max_files_per_trigger)
+        counts = (
+            lines.select(F.explode(split_tokens("value")).alias("word"))
+            .groupBy("word")
+            .agg(F.count(F.lit(1)).alias("count"))
+        )
+        sinks.run(counts, self.path("ckpt", "counts"), "update", sink=self.table, available_now=available_now)
+
+    def result(self, spark):
+        return self.table.read_latest(spark, ["word"], "word string, count long")
