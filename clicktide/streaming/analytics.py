@@ -201,10 +201,9 @@ class SessionStream:
     A session is emitted once the watermark passes its end.  The watermark
     trails the greatest event time by the gap itself, so a click is dropped
     only when it would close a session that has already been emitted.  A
-    bounded replay calls ``close_input``: it lands one marker click far in
-    the future on a control folder owned by the job, which moves the
-    watermark past every open session; the marker's own session (null user)
-    is never emitted.
+    bounded replay calls ``close_input``: it lands marker clicks far in the
+    future on a control folder owned by the job, which move the watermark
+    past every open session; the markers' own sessions are never emitted.
     """
 
     def __init__(self, out: str, checkpoint: str, control: str, gap: str = "5 seconds"):
@@ -224,13 +223,18 @@ class SessionStream:
             os.path.join(self.control, "open")
         )
         marker = sources.parquet_stream(spark, self.control, schema)
-        rows = clicks.select("user_name", "ts").unionByName(marker.select("user_name", "ts"))
+        rows = clicks.select("user_name", "ts", F.lit(False).alias("_marker")).unionByName(
+            marker.select("user_name", "ts", F.lit(True).alias("_marker"))
+        )
         sessions = (
             rows.withWatermark("ts", self.gap)
             .groupBy("user_name", F.session_window("ts", self.gap).alias("s"))
-            .agg(F.count(F.lit(1)).alias("clicks"))
+            .agg(F.count(F.lit(1)).alias("clicks"), F.max("_marker").alias("_marker"))
         )
-        return sessions.where(F.col("user_name").isNotNull()).select(
+        # The marker's session is removed by a filter on an aggregate, which
+        # Catalyst cannot push below the aggregate into the scan (a filter on
+        # the key would be, and would stop the marker moving the watermark).
+        return sessions.where(~F.col("_marker")).select(
             "user_name",
             F.col("s.start").alias("session_start"),
             F.col("s.end").alias("session_end"),
@@ -244,14 +248,24 @@ class SessionStream:
             self.checkpoint, "append", path=self.out, available_now=available_now,
         )
 
-    def close_input(self, spark: SparkSession) -> None:
-        """Land the end-of-input marker (once; repeating it changes nothing)."""
+    def close_input(self, spark: SparkSession, clean_table: str) -> None:
+        """Emit every open session of a bounded input that has fully landed.
+
+        A watermark moved by a micro-batch only takes effect in the next one,
+        so two markers land one after the other, each followed by a run: the
+        first moves the watermark past every real session, the second batch
+        applies it.  Repeating the call changes nothing.
+        """
         from pyspark.sql.types import StructType
 
-        marker = spark.createDataFrame(
-            [(None, None, None, END_OF_INPUT, None, None)], StructType.fromDDL(CLEAN_CLICKS)
-        )
-        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.control, "end-of-input"))
+        for i, when in enumerate((END_OF_INPUT, END_OF_INPUT + dt.timedelta(days=1))):
+            marker = spark.createDataFrame(
+                [(None, None, None, when, None, None)], StructType.fromDDL(CLEAN_CLICKS)
+            )
+            marker.coalesce(1).write.mode("overwrite").parquet(
+                os.path.join(self.control, f"end-of-input-{i}")
+            )
+            self.run(spark, clean_table)
 
     def current(self, spark: SparkSession) -> DataFrame:
         try:

@@ -19,6 +19,7 @@ from clicktide.streaming import sinks, sources
 
 DEFAULT_ARRIVAL_HORIZON = "10 minutes"
 DEFAULT_SEQ_HORIZON = 1_000_000
+_SEQ_CLOCK_OFFSET = 1 << 40
 
 
 def drop_repeated_deliveries(
@@ -39,7 +40,12 @@ def drop_repeated_deliveries(
         with_clock = stream.withColumn(clock, F.timestamp_millis(arrival_ms))
         delay = horizon
     else:
-        with_clock = stream.withColumn(clock, F.timestamp_micros(F.col(key)))
+        # Spark treats a row at or before the watermark as late, and the
+        # watermark starts at the epoch; the offset keeps arrival number 0
+        # after it.
+        with_clock = stream.withColumn(
+            clock, F.timestamp_micros(F.col(key) + F.lit(_SEQ_CLOCK_OFFSET))
+        )
         delay = f"{int(seq_horizon)} microseconds"
     return (
         with_clock.withWatermark(clock, delay)

@@ -205,8 +205,8 @@ class UserWindowClicks(_CleanClicks):
 class SessionClicks(_CleanClicks):
     """Click files -> per-user sessions with a 5-second gap.
 
-    Call ``close_input`` when a bounded input has fully landed, then ``run``
-    once more, to report the sessions that are still open.
+    Call ``close_input`` when a bounded input has fully landed and been
+    run, to report the sessions that are still open.
     """
 
     def __init__(self, workdir: str, gap: str = "5 seconds"):
@@ -220,7 +220,7 @@ class SessionClicks(_CleanClicks):
         self.sessions.run(spark, self.path("clean_clicks"), available_now=available_now)
 
     def close_input(self, spark):
-        self.sessions.close_input(spark)
+        self.sessions.close_input(spark, self.path("clean_clicks"))
 
     def result(self, spark):
         return self.sessions.current(spark)
