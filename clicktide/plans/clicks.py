@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.reports import click_line, top_urls_board, visit_sentence
-from clicktide.functions.timefmt import ts_text
+from clicktide.functions.timefmt import hour_bucket, ts_text
 from clicktide.operators import transforms
 from clicktide.operators.dedup import one_per_seq
 from clicktide.operators.ranking import top_n
 from clicktide.operators.rolling import DEFAULT_CHUNK_ROWS, Running, count_window as _count_window, running, running_count
 from clicktide.operators.sessions import DEFAULT_BUCKET_MS, sessions
 from clicktide.operators.windows import window_aggregate, window_count, window_distinct_count
+from clicktide.session import work_folder
 from clicktide.sources.tables import read_table
+from clicktide.sources.text_sink import read_bucketed_lines, write_bucketed_lines
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,3 +435,23 @@ def late_rows_audit_of(df: DataFrame, delay_ms: int = 1000, chunk_rows: int = 1
 
 def late_rows_audit(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return late_rows_audit_of(_clicks(spark, data_dir), **kw)
+
+
+def click_lines_of(df: DataFrame) -> DataFrame:
+    """Each click as ``Event {user} url = {url} timestamp= {ms}`` with its arrival
+    hour bucket (``yyyy-MM-dd--HH``): seq, bucket, line."""
+    rows = one_per_seq(df.select("seq", "user_name", "url", "ts_ms", "arrival_ms"))
+    return rows.select("seq", hour_bucket("arrival_ms").alias("bucket"), click_line().alias("line"))
+
+
+def click_text_sink(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_records_per_file: int = 1000
+) -> DataFrame:
+    """Write every click as a text line into hourly bucket folders and read them back.
+
+    ``out_dir`` must not exist yet; by default a new folder under the
+    session's checkpoint folder is used.  Columns: bucket, line.
+    """
+    out = out_dir or work_folder(spark, "click-lines")
+    write_bucketed_lines(click_lines_of(_clicks(spark, data_dir)), out, max_records_per_file=max_records_per_file)
+    return read_bucketed_lines(spark, out)
