@@ -40,3 +40,30 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(
         relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), "value"
     )
+
+
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+def numbered_lines(files: DataFrame, folder: str) -> DataFrame:
+    """Whole files (``binaryFile`` rows) to one row per line: file_name, line_no, line.
+
+    Content is decoded as UTF-8 and split at line feeds; a final line feed
+    ends the last line rather than starting an empty one.  Each file is one
+    value, so this suits files of bounded size such as hourly log shards.
+    """
+    text = F.col("content").cast("string")
+    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    return files.select(
+        relative_name(F.col("path"), folder).alias("file_name"),
+        F.posexplode(lines).alias("pos", "line"),
+    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
+    """Every line of every file under ``folder`` with its 1-based number."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return numbered_lines(reader.load(folder).select("path", "content"), folder)

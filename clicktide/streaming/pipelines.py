@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide import schemas
 from clicktide.functions.text import split_tokens
 from clicktide.streaming import analytics, ingest, sinks, sources
 
@@ -35,6 +36,15 @@ class Pipeline:
         raise NotImplementedError
 
 
+def _ensure_table(spark: SparkSession, path: str, schema) -> None:
+    """Create ``path`` with an empty file if missing, so a stream can start on it.
+
+    The clean tables are file-sink outputs; readers follow the sink's own log
+    and ignore the empty file.
+    """
+    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(path)
+
+
 class _CleanClicks(Pipeline):
     def ingest(self, spark, landing, available_now, max_files_per_trigger):
         ingest.ingest_clicks(
@@ -43,6 +53,7 @@ class _CleanClicks(Pipeline):
         )
 
     def clean(self, spark, max_files_per_trigger=None):
+        _ensure_table(spark, self.path("clean_clicks"), analytics.CLEAN_CLICKS)
         return analytics.clean_click_stream(spark, self.path("clean_clicks"), max_files_per_trigger)
 
 
@@ -54,6 +65,7 @@ class _CleanBehaviors(Pipeline):
         )
 
     def clean(self, spark, max_files_per_trigger=None):
+        _ensure_table(spark, self.path("clean_behaviors"), schemas.USER_BEHAVIOR)
         return analytics.clean_behavior_stream(spark, self.path("clean_behaviors"), max_files_per_trigger)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktide import schemas
-from clicktide.sources.text_files import relative_name
+from clicktide.sources.text_files import BINARY_FILE, numbered_lines, relative_name
 
 
 def _reader(spark: SparkSession, max_files_per_trigger: int | None):
@@ -48,24 +48,13 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return df.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), "value")
 
 
-BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-
 def numbered_line_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """One row per line of text files landing in ``folder``: file_name, line_no, line.
 
     Line numbers need the whole file, so each file is read whole (the
-    ``binaryFile`` source), decoded as UTF-8 and split at line feeds; a final
-    line feed ends the last line rather than starting an empty one.  Suited
-    to files of bounded size, such as hourly log shards.
+    ``binaryFile`` source) and numbered as in ``read_numbered_lines``.
     """
     df = _reader(spark, max_files_per_trigger).format("binaryFile").schema(BINARY_FILE).load(folder)
-    text = F.col("content").cast("string")
-    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return df.select(
-        relative_name(F.col("path"), folder).alias("file_name"),
-        F.posexplode(lines).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return numbered_lines(df, folder)
