@@ -159,6 +159,7 @@ JOBS = {
     "daily-activity-summary": table_job(behavior.daily_activity_summary),
     "active-users": table_job(behavior.active_users),
     "active-users-approx": table_job(behavior.active_users_approx),
+    "hot-items-approx": table_job(behavior.hot_items_approx),
     "frequent-users": table_job(behavior.frequent_users),
     "tumbling-count": table_job(behavior.tumbling_count),
     "filter-equals": table_job(behavior.filter_equals),

@@ -19,7 +19,7 @@ from clicktide.functions.timefmt import utc_day
 from clicktide.operators.dedup import one_per_seq
 from clicktide.operators.ranking import top_n
 from clicktide.operators.rolling import DEFAULT_CHUNK_ROWS, Running, running
-from clicktide.operators.windows import window_count, window_distinct_count
+from clicktide.operators.windows import duration_us, window_count, window_distinct_count
 from clicktide.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -275,3 +275,64 @@ def out_of_order_pv_of(df: DataFrame, chunk_rows: int = 1 << 18) -> DataFrame:
 
 def out_of_order_pv(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return out_of_order_pv_of(_log(spark, data_dir), **kw)
+
+
+def hot_items_approx_of(
+    df: DataFrame,
+    n: int = 5,
+    size: str = "1 hour",
+    slide: str = "5 minutes",
+    max_items_tracked: int = 10_000,
+) -> DataFrame:
+    """Approximate top ``n`` items per sliding window with fixed memory per window.
+
+    Each pane (one slide long) gets a frequent-items sketch of at most
+    ``max_items_tracked`` entries, built map-side and merged per pane; a
+    window merges the sketches of its panes and reads its heaviest items
+    from the merged sketch.  No per-item state is kept, so memory per window
+    does not grow with the catalogue.  Estimates are exact while a window
+    holds fewer distinct items than the sketch tracks; beyond that an
+    estimate errs by a small fraction of the window's page views.  Ranks
+    follow estimates descending, ties by item id.  Columns: window_end, rank,
+    item_id, view_count_est.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a multiple of slide")
+    panes = size_us // slide_us
+    us = F.unix_micros(F.timestamp_millis("ts_ms"))
+    pv = page_views(df).select("item_id", (us - F.pmod(us, F.lit(slide_us))).alias("pane_us"))
+    per_pane = pv.groupBy("pane_us").agg(
+        F.expr(f"approx_top_k_accumulate(item_id, {int(max_items_tracked)})").alias("sketch")
+    )
+    per_window = per_pane.select(
+        "pane_us",
+        F.explode(F.sequence(F.lit(0), F.lit(panes - 1))).alias("i"),
+        "sketch",
+    ).select((F.col("pane_us") - F.col("i").cast("long") * F.lit(slide_us)).alias("start_us"), "sketch")
+    # Ask for more than n so that every item tied with the n-th is seen before
+    # the tie is broken by item id.
+    wide = n * 4 + 20
+    merged = per_window.groupBy("start_us").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {int(max_items_tracked)}), {wide})").alias("top")
+    )
+    ordered = F.slice(
+        F.array_sort(
+            F.transform("top", lambda x: F.struct((-x["count"]).alias("neg"), x["item"].alias("item"), x["count"].alias("count")))
+        ),
+        1,
+        n,
+    )
+    return merged.select(
+        F.timestamp_micros(F.col("start_us") + F.lit(size_us)).alias("window_end"),
+        F.posexplode(ordered).alias("pos", "e"),
+    ).select(
+        "window_end",
+        (F.col("pos") + 1).cast("long").alias("rank"),
+        F.col("e.item").alias("item_id"),
+        F.col("e.count").cast("long").alias("view_count_est"),
+    )
+
+
+def hot_items_approx(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return hot_items_approx_of(_log(spark, data_dir), **kw)
