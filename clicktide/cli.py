@@ -29,6 +29,7 @@ PIPELINES = {
     "active-users": pipelines.ActiveUsers,
     "unique-visitors": pipelines.UniqueVisitors,
     "frequent-users": pipelines.FrequentUsers,
+    "frequent-users-timed": pipelines.FrequentUsersTimed,
     "user-window-clicks": pipelines.UserWindowClicks,
     "session-clicks": pipelines.SessionClicks,
     "word-counts": pipelines.WordCounts,

@@ -321,3 +321,60 @@ def running_click_count_stream(clicks: DataFrame) -> DataFrame:
             GroupStateTimeout.NoTimeout,
         )
     )
+
+
+# --- frequent users with per-user midnight timers -----------------------------------------------
+
+_DAY_MS = 86_400_000
+
+TIMED_FREQUENT = "user_id string, day date, visit_count long"
+
+
+def _midnight_timer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count a user's records from the first one until the watermark passes
+    the next UTC midnight, then emit the count if it is above the threshold
+    (carried in the rows) and start again."""
+    user = key[0]
+    if state.hasTimedOut:
+        count, deadline_ms, threshold = state.get
+        state.remove()
+        if user is not None and count > threshold:
+            day = pd.Timestamp(deadline_ms - _DAY_MS, unit="ms").date()
+            yield pd.DataFrame({"user_id": [user], "day": [day], "visit_count": [count]})
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if user is None or not len(pdf):
+        return
+    pdf = pdf.sort_values("seq")
+    if state.exists:
+        count, deadline_ms, threshold = state.get
+    else:
+        first_ms = int(pdf["ts_ms"].iloc[0])
+        count, deadline_ms = 0, (first_ms // _DAY_MS + 1) * _DAY_MS
+        threshold = int(pdf["threshold"].iloc[0])
+    count += len(pdf)
+    state.update((count, deadline_ms, threshold))
+    # A deadline already behind the watermark fires at the next advance.
+    state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
+    return
+    yield
+
+
+def midnight_timer_stream(behaviors: DataFrame, delay: str = "1 second", threshold: int = 3) -> DataFrame:
+    """Per-user counts closed by an event-time timer at the next UTC midnight.
+
+    Rows: user_id, day (of the period's first record), visit_count, for
+    periods with more than ``threshold`` records.  Records are counted in
+    the period that is open when they arrive, whatever their own day.  The
+    per-user state is three numbers.
+    """
+    rows = behaviors.select(
+        "seq", "user_id", "ts_ms", "ts", F.lit(int(threshold)).alias("threshold")
+    ).withWatermark("ts", delay)
+    return rows.groupBy("user_id").applyInPandasWithState(
+        _midnight_timer,
+        TIMED_FREQUENT,
+        "count long, deadline_ms long, threshold long",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )

@@ -256,3 +256,47 @@ class WordCounts(Pipeline):
 
     def result(self, spark):
         return self.table.read_latest(spark, ["word"], "word string, count long")
+
+
+class FrequentUsersTimed(_CleanBehaviors):
+    """Behaviour files -> per-user counts closed at the next UTC midnight by an
+    event-time timer, kept when above ``threshold``.
+
+    Call ``close_input`` once a bounded input has landed and been run, to
+    fire the timers that are still pending.
+    """
+
+    def __init__(self, workdir: str, threshold: int = 3, delay: str = "1 second"):
+        super().__init__(workdir)
+        self.threshold, self.delay = threshold, delay
+
+    def _stream(self, spark):
+        _ensure_table(spark, self.path("control"), schemas.USER_BEHAVIOR)
+        marker = analytics.clean_behavior_stream(spark, self.path("control"))
+        rows = self.clean(spark).unionByName(marker)
+        return analytics.midnight_timer_stream(rows, self.delay, self.threshold)
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        self._analyze(spark, available_now)
+
+    def _analyze(self, spark, available_now=True):
+        sinks.run(self._stream(spark), self.path("ckpt", "timers"), "append",
+                  path=self.path("periods"), available_now=available_now)
+
+    def close_input(self, spark):
+        """Land two far-future marker records (null user) and run after each:
+        the first moves the watermark past every pending midnight, the second
+        lets the timers fire."""
+        import datetime as dt
+
+        far = int(dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+        for i in range(2):
+            marker = spark.createDataFrame(
+                [(-1 - i, None, None, None, None, far + i * 86_400_000)], schemas.USER_BEHAVIOR
+            )
+            marker.coalesce(1).write.mode("overwrite").parquet(self.path("control", f"end-of-input-{i}"))
+            self._analyze(spark)
+
+    def result(self, spark):
+        return spark.read.schema(analytics.TIMED_FREQUENT).parquet(self.path("periods"))
