@@ -213,17 +213,19 @@ def window_process(
     keys: Sequence[str],
     ts_col: str,
     size: str,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
+    fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema,
     slide: str | None = None,
 ) -> DataFrame:
-    """Apply ``fn`` to all rows of each (keys, window) group at once.
-
-    ``fn`` receives a pandas DataFrame of the group's rows, with
-    ``window_start`` and ``window_end`` columns, and returns rows matching
-    ``schema``.  The whole window is one group, so prefer
-    ``window_aggregate_with_finisher`` when the result can be built
-    incrementally.
+    """Apply ``fn`` to all rows of each (keys, window) group.
+
+    ``fn`` is annotated ``(batches: Iterator[pd.DataFrame]) ->
+    Iterator[pd.DataFrame]``: it receives the group's rows (with
+    ``window_start`` and ``window_end`` columns) as a stream of Arrow batches
+    and yields rows matching ``schema``.  A window is never materialised as
+    one frame, so a busy window costs only what ``fn`` keeps between
+    batches.  Prefer ``window_aggregate_with_finisher`` when the result can
+    be built from Spark aggregates.
     """
     w = F.window(ts_col, size, slide) if slide else F.window(ts_col, size)
     rows = df.withColumn("_w", w).select(

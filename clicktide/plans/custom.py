@@ -125,21 +125,29 @@ def custom_window_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_PROFILE = "window_start timestamp, window_end timestamp, clicks long, users long, top_url string"
 
 
-def window_profile(pdf: pd.DataFrame) -> pd.DataFrame:
-    """All clicks of one window: count, distinct users and the most clicked url
-    (ties to the smaller url; null urls ignored)."""
-    urls = pdf["url"].dropna()
-    top = None
-    if len(urls):
-        counts = urls.value_counts()
-        best = counts.max()
-        top = min(counts[counts == best].index)
-    return pd.DataFrame(
+def window_profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold the clicks of one window, batch by batch: count, distinct users and
+    the most clicked url (ties to the smaller url; null urls ignored).  Only
+    per-url counts and the user set are kept between batches."""
+    clicks, users, per_url = 0, set(), {}
+    start = end = None
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        start, end = pdf["window_start"].iloc[0], pdf["window_end"].iloc[0]
+        clicks += len(pdf)
+        users.update(pdf["user_name"].dropna().unique())
+        for url, n in pdf["url"].dropna().value_counts().items():
+            per_url[url] = per_url.get(url, 0) + int(n)
+    if start is None:
+        return
+    top = min(per_url, key=lambda u: (-per_url[u], u)) if per_url else None
+    yield pd.DataFrame(
         {
-            "window_start": [pdf["window_start"].iloc[0]],
-            "window_end": [pdf["window_end"].iloc[0]],
-            "clicks": [len(pdf)],
-            "users": [pdf["user_name"].nunique()],
+            "window_start": [start],
+            "window_end": [end],
+            "clicks": [clicks],
+            "users": [len(users)],
             "top_url": [top],
         }
     )
