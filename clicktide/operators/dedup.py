@@ -18,9 +18,12 @@ def one_per_seq(df: DataFrame, key: str = "seq") -> DataFrame:
 
     Copies are identical, so when ``df`` is a projection that contains
     ``key`` this is a plain ``distinct``: a hash aggregate on the projected
-    columns with no aggregate buffers, combined map-side, instead of a sort
-    aggregate that keeps the first value of every other column.
+    columns with no aggregate buffers, instead of a sort aggregate that keeps
+    the first value of every other column.
     """
     if key not in df.columns:
         raise ValueError(f"{key!r} must be among the columns to deduplicate on it")
-    return df.distinct()
+    # Copies are rare, so a map-side hash table would remove almost nothing;
+    # hashing on the key routes every copy to one task, where the distinct
+    # runs without another exchange.
+    return df.repartition(key).distinct()
