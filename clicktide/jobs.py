@@ -165,6 +165,8 @@ JOBS = {
     "filter-equals": table_job(behavior.filter_equals),
     "running-sum": table_job(behavior.running_sum),
     "out-of-order-pv": table_job(behavior.out_of_order_pv),
+    "conversion-funnel": table_job(behavior.conversion_funnel),
+    "item-category-drift": table_job(behavior.item_category_drift),
     "behavior-csv-rejects": table_job(behavior_csv.behavior_csv_rejects),
     "url-view-counts": table_job(clicks.url_view_counts),
     "sliding-count": table_job(clicks.sliding_count),

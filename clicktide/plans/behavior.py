@@ -12,7 +12,7 @@ DataFrame (``seq, user_id, item_id, category_id, behavior, ts_ms``) and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.timefmt import utc_day
@@ -336,3 +336,58 @@ def hot_items_approx_of(
 
 def hot_items_approx(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return hot_items_approx_of(_log(spark, data_dir), **kw)
+
+
+def conversion_funnel_of(df: DataFrame) -> DataFrame:
+    """Distinct users per UTC day at each stage of the shop funnel.
+
+    Per day: viewers (any page view), carters (any ``cart``), buyers (any
+    ``buy``), viewers_who_carted and carters_who_bought (users with both
+    behaviours that day).  Computed as flags per (day, user), combined
+    map-side, then counted per day.  Columns: day, viewers, carters, buyers,
+    viewers_who_carted, carters_who_bought.
+    """
+    rows = one_per_seq(df.select("seq", "user_id", "behavior", "ts_ms"))
+    per_user = rows.groupBy(utc_day("ts_ms").alias("day"), "user_id").agg(
+        F.max((F.col("behavior") == PAGE_VIEW).cast("int")).alias("pv"),
+        F.max((F.col("behavior") == "cart").cast("int")).alias("cart"),
+        F.max((F.col("behavior") == "buy").cast("int")).alias("buy"),
+    )
+    flag = lambda c: F.coalesce(F.col(c), F.lit(0)) == 1
+    return per_user.groupBy("day").agg(
+        F.count(F.when(flag("pv"), 1)).alias("viewers"),
+        F.count(F.when(flag("cart"), 1)).alias("carters"),
+        F.count(F.when(flag("buy"), 1)).alias("buyers"),
+        F.count(F.when(flag("pv") & flag("cart"), 1)).alias("viewers_who_carted"),
+        F.count(F.when(flag("cart") & flag("buy"), 1)).alias("carters_who_bought"),
+    )
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conversion_funnel_of(_log(spark, data_dir))
+
+
+def item_category_drift_of(df: DataFrame) -> DataFrame:
+    """Items whose records name more than one category, with each category's share.
+
+    Counts per (item, category) are combined map-side; the per-item totals
+    come from a window over an item's few categories.  Columns: item_id,
+    category_id, records, share (of the item's records with a category).
+    """
+    rows = one_per_seq(
+        df.where(F.col("item_id").isNotNull() & F.col("category_id").isNotNull()).select(
+            "seq", "item_id", "category_id"
+        )
+    )
+    per_pair = rows.groupBy("item_id", "category_id").agg(F.count(F.lit(1)).alias("records"))
+    w = Window.partitionBy("item_id")
+    out = per_pair.withColumn("_cats", F.count(F.lit(1)).over(w)).withColumn(
+        "_total", F.sum("records").over(w)
+    )
+    return out.where(F.col("_cats") > 1).select(
+        "item_id", "category_id", "records", (F.col("records") / F.col("_total")).alias("share")
+    )
+
+
+def item_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return item_category_drift_of(_log(spark, data_dir))

@@ -17,6 +17,8 @@ JOBS = {
     "filter_equals": behavior.filter_equals,
     "running_sum": behavior.running_sum,
     "out_of_order_pv": behavior.out_of_order_pv,
+    "conversion_funnel": behavior.conversion_funnel,
+    "item_category_drift": behavior.item_category_drift,
     "behavior_csv_scan": behavior_csv.behavior_csv_scan,
     "behavior_csv_rejects": behavior_csv.behavior_csv_rejects,
     "hot_items_report": behavior_csv.hot_items_report,
