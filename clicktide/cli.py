@@ -33,6 +33,7 @@ PIPELINES = {
     "user-window-clicks": pipelines.UserWindowClicks,
     "session-clicks": pipelines.SessionClicks,
     "word-counts": pipelines.WordCounts,
+    "arrival-timers": pipelines.ArrivalTimers,
 }
 
 

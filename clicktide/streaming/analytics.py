@@ -378,3 +378,60 @@ def midnight_timer_stream(behaviors: DataFrame, delay: str = "1 second", thresho
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+# --- processing-time timers --------------------------------------------------------------------
+
+ARRIVAL_NOTICES = "user_name string, kind string, at timestamp, line string"
+
+
+def _notice_text(at: pd.Timestamp) -> str:
+    frac = f"{at.microsecond:06d}".rstrip("0") or "0"
+    return at.strftime("%Y-%m-%d %H:%M:%S") + "." + frac
+
+
+def _arrival_timer(delay_ms: int):
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Notice every arriving click at processing time, and once more when
+        the user's processing-time timer fires."""
+        user = key[0]
+        if state.hasTimedOut:
+            fire_ms = state.get[0]
+            state.remove()
+            at = pd.Timestamp(fire_ms, unit="ms")
+            yield pd.DataFrame({"user_name": [user], "kind": ["timer"], "at": [at],
+                                "line": [f"{user}Triggered: {_notice_text(at)}"]})
+            return
+        n = sum(len(b) for b in batches)
+        if not n:
+            return
+        now_ms = state.getCurrentProcessingTimeMs()
+        at = pd.Timestamp(now_ms, unit="ms")
+        line = f"{user} Data Processing Time: {_notice_text(at)}"
+        state.update((now_ms + delay_ms,))
+        state.setTimeoutDuration(delay_ms)
+        yield pd.DataFrame({"user_name": [user] * n, "kind": ["arrival"] * n, "at": [at] * n, "line": [line] * n})
+
+    return fold
+
+
+def arrival_timer_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame:
+    """Per-user notices on arrival and a processing-time timer ``delay_ms`` later.
+
+    Spark reads the processing time once per micro-batch, so the clicks of a
+    user in one batch share their notice time and their timer (a user's
+    timers from one batch fire once).  A new click moves the user's pending
+    timer to ``delay_ms`` after its own batch.  Columns: user_name, kind, at,
+    line.
+    """
+    return (
+        clicks.select("user_name")
+        .groupBy("user_name")
+        .applyInPandasWithState(
+            _arrival_timer(int(delay_ms)),
+            ARRIVAL_NOTICES,
+            "fire_ms long",
+            "append",
+            GroupStateTimeout.ProcessingTimeTimeout,
+        )
+    )

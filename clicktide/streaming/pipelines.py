@@ -300,3 +300,26 @@ class FrequentUsersTimed(_CleanBehaviors):
 
     def result(self, spark):
         return spark.read.schema(analytics.TIMED_FREQUENT).parquet(self.path("periods"))
+
+
+class ArrivalTimers(Pipeline):
+    """Click files -> arrival notices and processing-time timer notices.
+
+    Timers only fire while the query keeps running, so run it with
+    ``available_now=False`` (a processing-time trigger).
+    """
+
+    def __init__(self, workdir: str, delay_ms: int = 10_000):
+        super().__init__(workdir)
+        self.delay_ms = delay_ms
+
+    def run(self, spark, landing, available_now=False, max_files_per_trigger=None,
+            processing_time: str = "1 second"):
+        clicks = sources.click_stream(spark, landing, max_files_per_trigger)
+        return sinks.run(
+            analytics.arrival_timer_stream(clicks, self.delay_ms), self.path("ckpt", "notices"), "append",
+            path=self.path("notices"), available_now=available_now, processing_time=processing_time,
+        )
+
+    def result(self, spark):
+        return spark.read.schema(analytics.ARRIVAL_NOTICES).parquet(self.path("notices"))
