@@ -30,6 +30,18 @@ def _schema(schema) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
+def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows on ``keys`` into the session's shuffle partitions.
+
+    Grouped Python stages are CPU-bound even when their input is small in
+    bytes; an explicit partition count keeps adaptive execution from
+    coalescing them into a single task.  The grouping that follows reuses
+    this partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 # --- map, filter, key ------------------------------------------------------------------------
 
 
@@ -172,7 +184,7 @@ def reduce_by_key(
         return pd.DataFrame([k + v for k, v in acc.items()], columns=keys + values)
 
     partials = df.select(*keys, *values).mapInPandas(partial, schema)
-    return partials.groupBy(*keys).applyInPandas(final, schema)
+    return _spread(partials, keys).groupBy(*keys).applyInPandas(final, schema)
 
 
 # --- windows -------------------------------------------------------------------------------------
@@ -231,4 +243,5 @@ def window_process(
     rows = df.withColumn("_w", w).select(
         "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
     ).drop("_w")
-    return rows.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, _schema(schema))
+    group = [*keys, "window_start", "window_end"]
+    return _spread(rows, group).groupBy(*group).applyInPandas(fn, _schema(schema))
