@@ -1,4 +1,4 @@
-"""Command line: run any job or continuous pipeline with an input path and parameters.
+"""Command line: run any job or continuous job with an input path and parameters.
 
     python -m clicktide list
     python -m clicktide run hot-items-report --input DATA_DIR --out OUT [--raw] [--set n=5]
@@ -18,22 +18,22 @@ import sys
 
 from clicktide.jobs import JOBS
 from clicktide.session import build_session
-from clicktide.streaming import pipelines
-
-PIPELINES = {
-    "click-ingest": pipelines.ClickIngest,
-    "behavior-csv-ingest": pipelines.BehaviorCsvIngest,
-    "running-click-counts": pipelines.RunningClickCounts,
-    "hot-items": pipelines.HotItems,
-    "top-urls": pipelines.TopUrls,
-    "active-users": pipelines.ActiveUsers,
-    "unique-visitors": pipelines.UniqueVisitors,
-    "frequent-users": pipelines.FrequentUsers,
-    "frequent-users-timed": pipelines.FrequentUsersTimed,
-    "user-window-clicks": pipelines.UserWindowClicks,
-    "session-clicks": pipelines.SessionClicks,
-    "word-counts": pipelines.WordCounts,
-    "arrival-timers": pipelines.ArrivalTimers,
+from clicktide.streaming import continuous
+
+CONTINUOUS = {
+    "click-ingest": continuous.ClickIngest,
+    "behavior-csv-ingest": continuous.BehaviorCsvIngest,
+    "running-click-counts": continuous.RunningClickCounts,
+    "hot-items": continuous.HotItems,
+    "top-urls": continuous.TopUrls,
+    "active-users": continuous.ActiveUsers,
+    "unique-visitors": continuous.UniqueVisitors,
+    "frequent-users": continuous.FrequentUsers,
+    "frequent-users-timed": continuous.FrequentUsersTimed,
+    "user-window-clicks": continuous.UserWindowClicks,
+    "session-clicks": continuous.SessionClicks,
+    "word-counts": continuous.WordCounts,
+    "arrival-timers": continuous.ArrivalTimers,
 }
 
 
@@ -76,7 +76,7 @@ def _conf(items: list[str]) -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clicktide", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    sub.add_parser("list", help="list jobs and pipelines")
+    sub.add_parser("list", help="list jobs and continuous jobs")
 
     run = sub.add_parser("run", help="run a job once")
     run.add_argument("job", choices=sorted(JOBS))
@@ -87,8 +87,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     run.add_argument("--master")
 
-    stream = sub.add_parser("stream", help="run a continuous pipeline")
-    stream.add_argument("pipeline", choices=sorted(PIPELINES))
+    stream = sub.add_parser("stream", help="run a continuous job")
+    stream.add_argument("job_name", metavar="job", choices=sorted(CONTINUOUS))
     stream.add_argument("--landing", required=True)
     stream.add_argument("--workdir", required=True)
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
@@ -100,10 +100,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         print("jobs:", " ".join(sorted(JOBS)))
-        print("pipelines:", " ".join(sorted(PIPELINES)))
+        print("continuous jobs:", " ".join(sorted(CONTINUOUS)))
         return 0
 
-    spark = build_session(f"clicktide-{getattr(args, 'job', None) or args.pipeline}", args.master, **_conf(args.conf))
+    spark = build_session(f"clicktide-{getattr(args, 'job', None) or args.job_name}", args.master, **_conf(args.conf))
     if args.command == "run":
         fn = JOBS[args.job]
         params = _convert(fn, args.set)
@@ -114,14 +114,14 @@ def main(argv: list[str] | None = None) -> int:
         fn(spark, args.input, args.out, **params)
         return 0
 
-    cls = PIPELINES[args.pipeline]
-    pipeline = cls(args.workdir, **_convert(cls.__init__, args.set))
+    cls = CONTINUOUS[args.job_name]
+    job = cls(args.workdir, **_convert(cls.__init__, args.set))
     if args.once:
-        pipeline.run(spark, args.landing, available_now=True)
+        job.run(spark, args.landing, available_now=True)
         if args.out:
-            pipeline.result(spark).write.mode("errorifexists").parquet(args.out)
+            job.result(spark).write.mode("errorifexists").parquet(args.out)
         return 0
-    pipeline.run(spark, args.landing, available_now=False, max_files_per_trigger=None)
+    job.run(spark, args.landing, available_now=False, max_files_per_trigger=None)
     spark.streams.awaitAnyTermination()
     return 0
 

@@ -1,6 +1,6 @@
 """Continuous versions of the jobs on Structured Streaming.
 
-Pipelines have two stages, each its own query with its own checkpoint:
+Continuous jobs have two stages, each its own query with its own checkpoint:
 
 1. Ingest (``ingest``): new files are read with a declared schema, repeated
    deliveries are dropped by ``seq`` within a watermark on arrival order,

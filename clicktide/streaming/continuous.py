@@ -1,6 +1,6 @@
 """Ready-made continuous jobs: landing folder in, current result out.
 
-A pipeline owns a work folder holding its clean tables, outputs and
+A continuous job owns a work folder holding its clean tables, outputs and
 checkpoints.  ``run`` processes whatever has landed (``available_now``) or
 keeps running on a processing-time trigger; it can be stopped and called
 again at any time, and the checkpoints make the next call continue exactly
@@ -19,7 +19,7 @@ from clicktide.functions.text import split_tokens
 from clicktide.streaming import analytics, ingest, sinks, sources
 
 
-class Pipeline:
+class ContinuousJob:
     """Base: paths under one work folder."""
 
     def __init__(self, workdir: str):
@@ -45,7 +45,7 @@ def _ensure_table(spark: SparkSession, path: str, schema) -> None:
     spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(path)
 
 
-class _CleanClicks(Pipeline):
+class _CleanClicks(ContinuousJob):
     def ingest(self, spark, landing, available_now, max_files_per_trigger):
         ingest.ingest_clicks(
             spark, landing, self.path("clean_clicks"), self.path("ckpt", "ingest"),
@@ -57,7 +57,7 @@ class _CleanClicks(Pipeline):
         return analytics.clean_click_stream(spark, self.path("clean_clicks"), max_files_per_trigger)
 
 
-class _CleanBehaviors(Pipeline):
+class _CleanBehaviors(ContinuousJob):
     def ingest(self, spark, landing, available_now, max_files_per_trigger):
         ingest.ingest_behaviors(
             spark, landing, self.path("clean_behaviors"), self.path("ckpt", "ingest"),
@@ -79,7 +79,7 @@ class ClickIngest(_CleanClicks):
         return spark.read.parquet(self.path("clean_clicks")).select("seq", "user_name", "url", "ts")
 
 
-class BehaviorCsvIngest(Pipeline):
+class BehaviorCsvIngest(ContinuousJob):
     """Behaviour CSV files -> typed records and quarantine."""
 
     def __init__(self, workdir: str):
@@ -96,7 +96,7 @@ class BehaviorCsvIngest(Pipeline):
         return self.job.read_quarantine(spark)
 
 
-class RunningClickCounts(Pipeline):
+class RunningClickCounts(ContinuousJob):
     """Click files -> one row per click with the user's running count."""
 
     def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
@@ -142,7 +142,7 @@ class TopUrls(_CleanClicks):
         return analytics.rank_current(self.job.current(spark), "url", self.n)
 
 
-class ActiveUsers(Pipeline):
+class ActiveUsers(ContinuousJob):
     """Behaviour files -> distinct users per 10-minute window (1 second of disorder)."""
 
     def __init__(self, workdir: str, size: str = "10 minutes", delay: str = "1 second"):
@@ -161,7 +161,7 @@ class ActiveUsers(Pipeline):
         return analytics.distinct_members(pairs, "user_id", "active_users")
 
 
-class UniqueVisitors(Pipeline):
+class UniqueVisitors(ContinuousJob):
     """Click files -> distinct users per 10-second window."""
 
     def __init__(self, workdir: str, size: str = "10 seconds", delay: str = "0 seconds"):
@@ -238,7 +238,7 @@ class SessionClicks(_CleanClicks):
         return self.sessions.current(spark)
 
 
-class WordCounts(Pipeline):
+class WordCounts(ContinuousJob):
     """Text files -> total occurrences per word, kept across restarts."""
 
     def __init__(self, workdir: str):
@@ -302,7 +302,7 @@ class FrequentUsersTimed(_CleanBehaviors):
         return spark.read.schema(analytics.TIMED_FREQUENT).parquet(self.path("periods"))
 
 
-class ArrivalTimers(Pipeline):
+class ArrivalTimers(ContinuousJob):
     """Click files -> arrival notices and processing-time timer notices.
 
     Timers only fire while the query keeps running, so run it with
