@@ -110,26 +110,41 @@ def pane_window_count(
 ) -> DataFrame:
     """Sliding-window counts from per-pane counts (``size_us`` a multiple of ``slide_us``)."""
     keys = list(keys)
-    panes_per_window = size_us // slide_us
     us = F.unix_micros(F.col(ts_col))
-    pane = (us - F.pmod(us, F.lit(slide_us))).alias("_pane_us")
+    pane = (us - F.pmod(us, F.lit(slide_us))).alias("pane_us")
     per_pane = (
         df.where(F.col(ts_col).isNotNull())
         .groupBy(*keys, pane)
-        .agg(F.count(F.lit(1)).alias("_pane_n"))
+        .agg(F.count(F.lit(1)).alias("pane_count"))
     )
+    return windows_from_panes(per_pane, keys, size_us, slide_us, count_col)
+
+
+def windows_from_panes(
+    per_pane: DataFrame,
+    keys: Sequence[str],
+    size_us: int,
+    slide_us: int,
+    count_col: str = "count",
+    pane_col: str = "pane_us",
+    pane_count: str = "pane_count",
+) -> DataFrame:
+    """Sum per-pane counts (``pane_col`` = pane start in epoch microseconds)
+    into every sliding window containing the pane."""
+    keys = list(keys)
+    panes_per_window = size_us // slide_us
     expanded = per_pane.select(
         *keys,
-        "_pane_us",
+        pane_col,
         F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("_i"),
-        "_pane_n",
+        pane_count,
     ).select(
         *keys,
-        (F.col("_pane_us") - F.col("_i").cast("long") * F.lit(slide_us)).alias("_start_us"),
-        "_pane_n",
+        (F.col(pane_col) - F.col("_i").cast("long") * F.lit(slide_us)).alias("_start_us"),
+        pane_count,
     )
     counts = expanded.groupBy(*keys, "_start_us").agg(
-        F.sum("_pane_n").cast("long").alias(count_col)
+        F.sum(pane_count).cast("long").alias(count_col)
     )
     return counts.select(
         *keys,

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicktide.operators.ranking import top_n
+from clicktide.operators.windows import duration_us, windows_from_panes
 from clicktide.streaming import sinks, sources
 from clicktide.worker import ship_by_value
 
@@ -95,16 +96,63 @@ class WindowedJob:
 # --- hot items, top urls --------------------------------------------------------------------
 
 
+def pane_count_stream(
+    stream: DataFrame, keys: Sequence[str], size: str, slide: str, delay: str, ts_col: str = "ts"
+) -> DataFrame:
+    """Counts per keys and pane (one slide long) for sliding-window jobs.
+
+    A row lands in one pane instead of ``size / slide`` windows, so state and
+    update volume shrink by that factor; windows are summed from panes when
+    the result is read.  The watermark trails by the allowed delay plus one
+    window minus one slide, so a pane stays open while any window containing
+    it is open, and only rows late for every window are dropped.
+    """
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a multiple of slide")
+    hold_us = duration_us_or_zero(delay)
+    hold = f"{hold_us + size_us - slide_us} microseconds"
+    out = (
+        stream.withWatermark(ts_col, hold)
+        .groupBy(*keys, F.window(ts_col, slide).alias("pane"))
+        .agg(F.count(F.lit(1)).alias("pane_count"))
+    )
+    return out.select(*keys, F.unix_micros(F.col("pane.start")).alias("pane_us"), "pane_count")
+
+
+def duration_us_or_zero(text: str) -> int:
+    """Microseconds in ``text``, where a zero duration such as ``0 seconds`` is 0."""
+    try:
+        return duration_us(text)
+    except ValueError:
+        if text.strip().split()[0] == "0":
+            return 0
+        raise
+
+
+class PaneJob(WindowedJob):
+    """Per-pane counts kept current in a versioned table; windows summed on read."""
+
+    def __init__(self, out: str, checkpoint: str, keys: Sequence[str], size: str, slide: str):
+        super().__init__(
+            out, checkpoint, [*keys, "pane_us"],
+            ", ".join(f"{k} string" for k in keys) + ", pane_us long, pane_count long",
+        )
+        self.item_keys = list(keys)
+        self.size_us, self.slide_us = duration_us(size), duration_us(slide)
+
+    def current_windows(self, spark: SparkSession, count_col: str = "view_count") -> DataFrame:
+        panes = self.current(spark)
+        return windows_from_panes(panes, self.item_keys, self.size_us, self.slide_us, count_col)
+
+
 def item_view_count_stream(behaviors: DataFrame, size="1 hour", slide="5 minutes", delay="0 seconds") -> DataFrame:
     pv = behaviors.where((F.col("behavior") == "pv") & F.col("item_id").isNotNull())
-    return windowed(pv.select("item_id", "ts"), ["item_id"], size, slide, delay, [F.count(F.lit(1)).alias("view_count")])
+    return pane_count_stream(pv.select("item_id", "ts"), ["item_id"], size, slide, delay)
 
 
-def hot_items_job(out: str, checkpoint: str) -> WindowedJob:
-    return WindowedJob(
-        out, checkpoint, ["item_id", "window_start"],
-        "item_id string, window_start timestamp, window_end timestamp, view_count long",
-    )
+def hot_items_job(out: str, checkpoint: str, size="1 hour", slide="5 minutes") -> PaneJob:
+    return PaneJob(out, checkpoint, ["item_id"], size, slide)
 
 
 def rank_current(counts: DataFrame, item_col: str, n: int) -> DataFrame:
@@ -115,14 +163,11 @@ def rank_current(counts: DataFrame, item_col: str, n: int) -> DataFrame:
 
 def url_view_count_stream(clicks: DataFrame, size="20 seconds", slide="5 seconds", delay="0 seconds") -> DataFrame:
     rows = clicks.where(F.col("url").isNotNull()).select("url", "ts")
-    return windowed(rows, ["url"], size, slide, delay, [F.count(F.lit(1)).alias("view_count")])
+    return pane_count_stream(rows, ["url"], size, slide, delay)
 
 
-def top_urls_job(out: str, checkpoint: str) -> WindowedJob:
-    return WindowedJob(
-        out, checkpoint, ["url", "window_start"],
-        "url string, window_start timestamp, window_end timestamp, view_count long",
-    )
+def top_urls_job(out: str, checkpoint: str, size="20 seconds", slide="5 seconds") -> PaneJob:
+    return PaneJob(out, checkpoint, ["url"], size, slide)
 
 
 # --- distinct users ---------------------------------------------------------------------------

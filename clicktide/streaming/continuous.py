@@ -123,7 +123,7 @@ class HotItems(_CleanBehaviors):
         self.job.run(analytics.item_view_count_stream(self.clean(spark), delay=self.delay), available_now)
 
     def result(self, spark):
-        return analytics.rank_current(self.job.current(spark), "item_id", self.n)
+        return analytics.rank_current(self.job.current_windows(spark), "item_id", self.n)
 
 
 class TopUrls(_CleanClicks):
@@ -139,7 +139,7 @@ class TopUrls(_CleanClicks):
         self.job.run(analytics.url_view_count_stream(self.clean(spark), delay=self.delay), available_now)
 
     def result(self, spark):
-        return analytics.rank_current(self.job.current(spark), "url", self.n)
+        return analytics.rank_current(self.job.current_windows(spark), "url", self.n)
 
 
 class ActiveUsers(ContinuousJob):

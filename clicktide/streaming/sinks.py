@@ -6,6 +6,13 @@ batch left there.  A restarted query replays an unfinished batch with the
 same id and the same input, so the table holds every batch exactly once.
 Readers take either all rows (append-style outputs) or, for update-mode
 aggregates, the version with the greatest batch id per key.
+
+A long-running update-mode query adds one small folder per batch.
+``snapshot`` folds the batches up to a given id into one snapshot of the
+latest row per key (under ``_snapshots``, which table scans skip), and
+``read_latest`` then reads the newest snapshot plus the later batches only.
+Nothing is deleted; old batch folders can be archived once a snapshot
+covers them.
 """
 
 from __future__ import annotations
@@ -38,13 +45,47 @@ class VersionedTable:
 
     def read_latest(self, spark: SparkSession, keys: Sequence[str], schema: str | None = None) -> DataFrame:
         """For each key, the row of the greatest batch id (the current value)."""
-        df = self._read(spark, schema)
+        df = self._with_snapshot(spark, self._read(spark, schema))
+        return self._latest(df, keys)
+
+    @staticmethod
+    def _latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         values = [c for c in df.columns if c not in set(keys) | {"batch_id"}]
         latest = df.groupBy(*keys).agg(
             F.max_by(F.struct(*values), "batch_id").alias("_v")
         )
         return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def _snapshot_ids(self, spark: SparkSession) -> list[int]:
+        """Snapshots recorded in the manifest (one small row per completed snapshot)."""
+        try:
+            rows = spark.read.schema("upto long").parquet(
+                os.path.join(self.path, "_snapshots", "manifest")
+            ).collect()
+        except AnalysisException:
+            return []
+        return sorted(r.upto for r in rows)
+
+    def _with_snapshot(self, spark: SparkSession, batches: DataFrame) -> DataFrame:
+        ids = self._snapshot_ids(spark)
+        if not ids:
+            return batches
+        upto = ids[-1]
+        snap = spark.read.parquet(os.path.join(self.path, "_snapshots", f"upto={upto}"))
+        later = batches.where(F.col("batch_id") > upto)
+        return snap.withColumn("batch_id", F.lit(upto).cast(later.schema["batch_id"].dataType)).unionByName(later)
+
+    def snapshot(self, spark: SparkSession, keys: Sequence[str], upto: int) -> str:
+        """Write the latest row per key over batches up to ``upto``; returns its folder."""
+        batches = self._with_snapshot(spark, self._read(spark, None)).where(F.col("batch_id") <= upto)
+        out = os.path.join(self.path, "_snapshots", f"upto={int(upto)}")
+        self._latest(batches, keys).write.mode("errorifexists").parquet(out)
+        # Recorded only after the snapshot's write has committed.
+        spark.createDataFrame([(int(upto),)], "upto long").coalesce(1).write.mode("append").parquet(
+            os.path.join(self.path, "_snapshots", "manifest")
+        )
+        return out
+
     def _read(self, spark: SparkSession, schema: str | None) -> DataFrame:
         try:
             return spark.read.option("basePath", self.path).parquet(
