@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_CHUNK_ROWS = 1 << 20
 
@@ -47,6 +48,36 @@ class Running:
             raise ValueError(f"unknown running aggregate kind {self.kind!r}")
 
 
+def null_free_keys(df: DataFrame, keys: Sequence[str], prefix: str = "_nk") -> tuple[DataFrame, list[str]]:
+    """Add null-free stand-ins for ``keys``: a value and an is-null flag each.
+
+    Windows and equi-joins on the stand-ins treat a null key as one group, and
+    because a join on them uses the very columns the rows were partitioned by,
+    Spark needs no second shuffle (a null-safe join condition would make it
+    repartition on ``coalesce(key)``).
+    """
+    out, cols = df, []
+    for i, k in enumerate(keys):
+        typ = df.schema[k].dataType
+        if isinstance(typ, T.StringType):
+            default = F.lit("")
+        elif isinstance(typ, T.NumericType):
+            default = F.lit(0).cast(typ)
+        elif isinstance(typ, T.BooleanType):
+            default = F.lit(False)
+        else:
+            default = None
+        if default is None:
+            out = out.withColumn(f"{prefix}{i}", F.col(k))
+            cols.append(f"{prefix}{i}")
+            continue
+        out = out.withColumn(f"{prefix}{i}", F.coalesce(F.col(k), default)).withColumn(
+            f"{prefix}{i}_null", F.col(k).isNull()
+        )
+        cols += [f"{prefix}{i}", f"{prefix}{i}_null"]
+    return out, cols
+
+
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
@@ -72,16 +103,16 @@ def running(
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be positive")
-    keys = list(keys)
     chunk = "_rolling_chunk"
     tmp = [f"_rolling_v{i}" for i in range(len(aggs))]
-    rows = df.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_rows)))
+    rows, nk = null_free_keys(df, list(keys))
+    rows = rows.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_rows)))
     for t, a in zip(tmp, aggs):
         rows = rows.withColumn(t, a.value)
 
     end = Window.currentRow if inclusive else -1
     w_local = (
-        Window.partitionBy(*keys, chunk)
+        Window.partitionBy(*nk, chunk)
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, end)
     )
@@ -89,16 +120,16 @@ def running(
     for t, a in zip(tmp, aggs):
         local = local.withColumn(t + "_local", _AGG[a.kind](t).over(w_local))
 
-    summary = rows.groupBy(*keys, chunk).agg(
+    summary = rows.groupBy(*nk, chunk).agg(
         *[_AGG[a.kind](t).alias(t + "_total") for t, a in zip(tmp, aggs)]
     )
     w_prev = (
-        Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-        if keys
+        Window.partitionBy(*nk).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+        if nk
         else Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     )
     summary = summary.select(
-        *keys,
+        *nk,
         chunk,
         *[
             _AGG[a.kind](t + "_total").over(w_prev).alias(t + "_carry")
@@ -106,17 +137,10 @@ def running(
         ],
     )
 
-    s = summary.alias("s")
-    l = local.alias("l")
-    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys] + [
-        F.col(f"l.{chunk}") == F.col(f"s.{chunk}")
-    ]
-    joined = l.join(s, cond, "inner")
-    out_cols = [F.col(f"l.{c}") for c in df.columns]
+    joined = local.join(summary, [*nk, chunk], "inner")
+    out_cols = [F.col(c) for c in df.columns]
     for t, a in zip(tmp, aggs):
-        out_cols.append(
-            _combine(a.kind, F.col(f"s.{t}_carry"), F.col(f"l.{t}_local")).alias(a.name)
-        )
+        out_cols.append(_combine(a.kind, F.col(f"{t}_carry"), F.col(f"{t}_local")).alias(a.name))
     return joined.select(*out_cols)
 
 
@@ -157,21 +181,16 @@ def count_window(
     numbered = running_count(
         df.select(*keys, order), keys, order, "k", chunk_rows=chunk_rows
     )
+    numbered, nk = null_free_keys(numbered, keys)
     fire = numbered.where(F.pmod(F.col("k"), F.lit(slide)) == 0).select(
         *keys,
+        *nk,
         order,
         "k",
         F.least(F.col("k"), F.lit(size)).cast("long").alias("window_clicks"),
         F.greatest(F.col("k") - F.lit(size - 1), F.lit(1)).alias("_target"),
     )
-    first = numbered.select(
-        *[F.col(k).alias("_fk_" + k) for k in keys],
-        F.col("k").alias("_fk_target"),
-        F.col(order).alias(f"first_{order}"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col("_fk_" + k)) for k in keys] + [
-        F.col("_target") == F.col("_fk_target")
-    ]
-    return fire.join(first, cond, "inner").select(
+    first = numbered.select(*nk, F.col("k").alias("_target"), F.col(order).alias(f"first_{order}"))
+    return fire.join(first, [*nk, "_target"], "inner").select(
         *keys, order, "k", "window_clicks", f"first_{order}"
     )

@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.operators.rolling import null_free_keys
+
 DEFAULT_BUCKET_MS = 3_600_000
 
 
@@ -49,26 +51,24 @@ def session_starts(
         raise ValueError("gap must not be negative")
     if bucket_ms < 1:
         raise ValueError("bucket_ms must be positive")
-    keys = list(keys)
     b = "_sess_bucket"
     order = [ts_ms] + ([tie] if tie else [])
-    rows = df.where(F.col(ts_ms).isNotNull()).withColumn(
-        b, F.floor(F.col(ts_ms) / F.lit(bucket_ms))
-    )
-    w_in = Window.partitionBy(*keys, b).orderBy(*order)
+    rows, nk = null_free_keys(df.where(F.col(ts_ms).isNotNull()), list(keys))
+    rows = rows.withColumn(b, F.floor(F.col(ts_ms) / F.lit(bucket_ms)))
+    w_in = Window.partitionBy(*nk, b).orderBy(*order)
     rows = rows.withColumn("_sess_prev", F.lag(ts_ms).over(w_in))
     inner_start = F.col("_sess_prev").isNotNull() & (
         F.col(ts_ms) - F.col("_sess_prev") > F.lit(gap_ms)
     )
-    summary = rows.groupBy(*keys, b).agg(
+    summary = rows.groupBy(*nk, b).agg(
         F.min(ts_ms).alias("_sess_first"),
         F.max(ts_ms).alias("_sess_last"),
         F.max(F.when(inner_start, F.col(ts_ms))).alias("_sess_inner_start"),
     )
-    w_key = Window.partitionBy(*keys).orderBy(b)
+    w_key = Window.partitionBy(*nk).orderBy(b)
     prev_last = F.lag("_sess_last").over(w_key)
     summary = summary.select(
-        *keys,
+        *nk,
         b,
         (prev_last.isNull() | (F.col("_sess_first") - prev_last > F.lit(gap_ms))).alias(
             "_sess_first_starts"
@@ -87,26 +87,16 @@ def session_starts(
         F.last("_sess_chunk_last_start", ignorenulls=True).over(
             w_key.rowsBetween(Window.unboundedPreceding, -1)
         ),
-    )
+    ).select(*nk, b, "_sess_first_starts", "_sess_carry")
 
-    r = rows.alias("r")
-    s = summary.alias("s")
-    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys] + [
-        F.col(f"r.{b}") == F.col(f"s.{b}")
-    ]
-    joined = r.join(s, cond, "inner").select(
-        *[F.col(f"r.{c}") for c in rows.columns],
-        F.col("s._sess_first_starts"),
-        F.col("s._sess_carry"),
-    )
+    joined = rows.join(summary, [*nk, b], "inner")
     is_start = F.when(
         F.col("_sess_prev").isNull(), F.col("_sess_first_starts")
     ).otherwise(F.col(ts_ms) - F.col("_sess_prev") > F.lit(gap_ms))
     w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_start = F.last(F.when(is_start, F.col(ts_ms)), ignorenulls=True).over(w_run)
-    return joined.withColumn(
-        "session_start_ms", F.coalesce(local_start, F.col("_sess_carry"))
-    ).drop(b, "_sess_prev", "_sess_first_starts", "_sess_carry")
+    out = joined.withColumn("session_start_ms", F.coalesce(local_start, F.col("_sess_carry")))
+    return out.select(*df.columns, "session_start_ms")
 
 
 def sessions(
