@@ -1,6 +1,6 @@
 """Splitting text the way line-oriented log code splits it.
 
-``java_split`` reproduces the classic ``String.split(sep)`` contract: every
+``java_split`` reproduces the classic ``String.split(sep)`` rule: every
 occurrence of the separator splits, leading and inner empty fields are
 kept, trailing empty fields are dropped, an empty string gives one empty
 field and a string made only of separators gives none.  Spark's ``split``

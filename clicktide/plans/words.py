@@ -1,6 +1,6 @@
 """Word counting over text lines (``text_lines`` or a folder of text files).
 
-Lines are split at single spaces with the classic split contract
+Lines are split at single spaces with the classic split rule
 (``clicktide.functions.text``).  Counting is a ``groupBy(word)``, which
 combines map-side, so the empty token and other very common words cost one
 partial row per task.

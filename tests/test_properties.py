@@ -18,7 +18,7 @@ CLICK_SCHEMA = "seq long, user_name string, url string, ts_ms long, arrival_ms l
 
 
 def split_model(s: str, sep: str) -> list[str]:
-    """The classic split contract: trailing empty fields dropped, '' -> ['']."""
+    """The classic split rule: trailing empty fields dropped, '' -> ['']."""
     if s == "":
         return [""]
     parts = s.split(sep)
