@@ -126,6 +126,15 @@ def click_text_sink_job(spark, input_path, out, max_records_per_file=100_000):
     clicks.click_text_sink(spark, input_path, out, max_records_per_file)
 
 
+def word_count_view_filter_job(spark, input_path, out, min_count=1, raw_text=False):
+    """Register the running word count as a view and write the filter twice:
+    by the expression API (``by_expression``) and by SQL text (``by_sql``)."""
+    lines = read_text_folder(spark, input_path) if raw_text else read_table(spark, input_path, "text_lines")
+    words.register_running_view(words.word_count_running_of(lines))
+    write_table(words.filter_by_expression(spark, words.VIEW_NAME, min_count), os.path.join(out, "by_expression"))
+    write_table(words.filter_by_sql(spark, words.VIEW_NAME, min_count), os.path.join(out, "by_sql"))
+
+
 def word_count_from_files_job(spark, input_path, out):
     """Word counts over a folder of text files."""
     lines = read_text_folder(spark, input_path)
@@ -198,7 +207,7 @@ JOBS = {
     "token-pairs": table_job(words.token_pairs),
     "word-count-final": table_job(words.word_count_final),
     "word-count-running": table_job(words.word_count_running),
-    "word-count-view-filter": table_job(words.word_count_view_filter),
+    "word-count-view-filter": word_count_view_filter_job,
     "word-count-changelog": table_job(words.word_count_changelog),
     "replicate-by-value": table_job(misc.replicate_by_value),
     "filter-minors": table_job(misc.filter_minors),
