@@ -45,11 +45,15 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def spark_rows(df) -> pd.DataFrame:
-    rows = df.collect()
+    """Collect a Spark result; timestamps become naive UTC whatever the time zones."""
+    from pyspark.sql import functions as F
+
+    ts_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"]
+    collected = df.select(*[F.unix_micros(c).alias(c) if c in ts_cols else F.col(c) for c in df.columns])
+    rows = collected.collect()
     pdf = pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
-    for f in df.schema.fields:
-        if f.dataType.typeName() in ("timestamp", "timestamp_ntz"):
-            pdf[f.name] = pd.to_datetime(pdf[f.name])
+    for c in ts_cols:
+        pdf[c] = pd.to_datetime(pdf[c], unit="us")
     return pdf
 
 
