@@ -7,9 +7,9 @@ before the shuffle and a hot key costs one partial row per task.  Session
 windows live in ``clicktide.operators.sessions``, count windows in
 ``clicktide.operators.rolling``.
 
-Sliding counts are computed over panes: when the slide divides the size,
-every window is the union of ``size / slide`` consecutive panes of one
-slide each.  Rows are counted per ``(keys, pane)`` first (combined
+Sliding counts with many overlapping windows are computed over panes: when
+the slide divides the size, every window is the union of ``size / slide``
+consecutive panes of one slide each.  Rows are counted per ``(keys, pane)`` first (combined
 map-side), and only the pane counts are expanded into the windows that
 contain them.  A row is therefore touched once instead of once per
 overlapping window, which matters most where the scan side is the
@@ -24,6 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Pane counting pays one extra shuffle of pane counts to avoid expanding every
+# row into size/slide windows; measured, it wins from about 8 panes per window
+# (1 hour by 5 minutes: 12; 60 s by 2 s: 30) and loses at 4 (20 s by 5 s).
+MIN_PANES = 8
+
 _UNIT_US = {
     "microsecond": 1,
     "millisecond": 1_000,
@@ -93,7 +98,7 @@ def window_count(
     """Rows per ``keys`` and window: keys, window_start, window_end, count."""
     if slide:
         size_us, slide_us = duration_us(size), duration_us(slide)
-        if size_us % slide_us == 0 and size_us > slide_us:
+        if size_us % slide_us == 0 and size_us // slide_us >= MIN_PANES:
             return pane_window_count(df, keys, ts_col, size_us, slide_us, count_col)
     return window_aggregate(
         df, keys, ts_col, size, [F.count(F.lit(1)).alias(count_col)], slide
