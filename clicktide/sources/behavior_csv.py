@@ -76,28 +76,54 @@ def good_records(df: DataFrame, on_bad: str = "skip") -> DataFrame:
     """Typed records of the good lines of a ``file_name, line_no, line`` DataFrame.
 
     ``on_bad="skip"`` drops bad lines (see ``rejects`` for the quarantine);
-    ``on_bad="fail"`` raises an error at the first bad line instead.
+    ``on_bad="fail"`` raises an error at the first bad line instead.  The
+    good-line test is one pattern and one cast on the fifth field, so the
+    filter Spark pushes below the projection stays cheap.
     """
     if on_bad not in ("skip", "fail"):
         raise ValueError("on_bad must be 'skip' or 'fail'")
-    parsed = parse_lines(df)
+    p = F.split(F.col("line"), ",", 6)
+    fields = df.select(
+        "file_name",
+        "line_no",
+        F.get(p, 0).alias("user_id"),
+        F.get(p, 1).alias("item_id"),
+        F.get(p, 2).alias("category_id"),
+        F.get(p, 3).alias("behavior"),
+        F.get(p, 4).alias("_f5"),
+        *(["line"] if on_bad == "fail" else []),
+    )
+    good = F.col("_f5").rlike(r"\A-?[0-9]+\z") & F.col("_f5").try_cast("long").isNotNull()
     if on_bad == "fail":
-        parsed = parsed.where(
+        fields = fields.where(
             F.when(
-                F.col("reason").isNotNull(),
+                ~F.coalesce(good, F.lit(False)),
                 F.raise_error(
                     F.format_string(
                         "bad behaviour line %s:%s (%s)",
                         F.col("file_name"),
                         F.col("line_no"),
-                        F.col("reason"),
+                        _reason(F.col("line"), F.col("_f5")),
                     )
                 ),
             ).otherwise(F.lit(True))
         )
     else:
-        parsed = parsed.where(F.col("reason").isNull())
-    return parsed.select(*RECORD_COLUMNS)
+        fields = fields.where(good)
+    seconds = F.col("_f5").try_cast("long")
+    ts = F.when(F.abs(seconds) <= F.lit(_MAX_TS_SECONDS), F.timestamp_seconds(seconds))
+    return fields.select(
+        "file_name", "line_no", "user_id", "item_id", "category_id", "behavior", ts.alias("ts")
+    )
+
+
+def _reason(line: Column, fifth: Column) -> Column:
+    seconds = F.when(fifth.rlike(r"\A-?[0-9]+\z"), fifth.try_cast("long"))
+    return (
+        F.when(seconds.isNotNull(), F.lit(None).cast("string"))
+        .when(F.size(_fields(line)) < 5, F.lit(TOO_FEW_FIELDS))
+        .otherwise(F.lit(BAD_TIME))
+    )
 
 
 def rejects(df: DataFrame) -> DataFrame:
