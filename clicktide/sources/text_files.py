@@ -19,10 +19,14 @@ def _folder_marker(folder: str) -> str:
     return path.rstrip("/") + "/"
 
 
-def relative_name(file_path: Column, folder: str) -> Column:
-    """Path of a scanned file relative to ``folder`` (decoded from its URI form)."""
+def relative_name(file_path: Column, folder: str, encoded: bool = True) -> Column:
+    """Path of a scanned file relative to ``folder``.
+
+    ``_metadata.file_path`` is URI-encoded (``encoded=True``); the ``path``
+    column of the ``binaryFile`` source is not.
+    """
     marker = _folder_marker(folder)
-    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
+    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B")) if encoded else file_path
     pos = F.instr(decoded, marker)
     return F.when(pos > 0, decoded.substr(pos + F.lit(len(marker)), F.length(decoded))).otherwise(
         decoded
@@ -56,7 +60,7 @@ def numbered_lines(files: DataFrame, folder: str) -> DataFrame:
     body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
     lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     return files.select(
-        relative_name(F.col("path"), folder).alias("file_name"),
+        relative_name(F.col("path"), folder, encoded=False).alias("file_name"),
         F.posexplode(lines).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 

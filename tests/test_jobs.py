@@ -71,3 +71,11 @@ def test_cli_table_job_with_parameter(spark, small_dir):
     exp = behavior.frequent_users(spark, small_dir, threshold=5)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
     assert got.agg(F.min("visit_count")).first()[0] > 5
+
+
+def test_file_names_with_special_characters(spark):
+    folder = tempfile.mkdtemp(prefix="names-")
+    files = {"sub dir/a b+c%20é.txt": ["x"], "plain.txt": ["y"]}
+    _write_files(folder, files)
+    assert sorted(r.file_name for r in read_text_folder(spark, folder).collect()) == sorted(files)
+    assert sorted(r.file_name for r in read_numbered_lines(spark, folder).collect()) == sorted(files)
