@@ -237,3 +237,40 @@ def test_csv_active_and_frequent_users(spark):
     assert hour == {(ts(86400), 3), (ts(90000), 1), (ts(169200), 1), (ts(172800), 1)}
     freq = [tuple(r) for r in behavior_csv.frequent_users_from_records(records).collect()]
     assert freq == [("u1", dt.date(1970, 1, 2), 4)]
+
+
+VARIANT_A = [
+    ("Mary", "/home"), ("Tom", "/cart"), ("Bob", "/fav"), ("Mary", "/home"),
+    ("Bob", "/home"), ("Mary", "/home"), ("Bob", "/cart"), ("Tom", "/home"),
+]
+
+
+def test_visits_filters_and_fanout(spark):
+    df = click_df(spark, VARIANT_A)
+    text = {r.seq: r.text for r in clicks.describe_visits_of(df).collect()}
+    assert text[1] == "Mary visited /home"
+    fan = clicks.visit_fanout_of(df, "Tom", "Bob").collect()
+    by_label = {}
+    for r in fan:
+        by_label.setdefault(r.label, set()).add(r.seq)
+    assert by_label == {"mapped": set(range(1, 9)), "first": {2, 8}, "second": {3, 5, 7}}
+    line = [r.text for r in fan if r.label == "first" and r.seq == 2][0]
+    assert line == "Event Tom url = /cart timestamp= 2000"
+    pairs = sorted(tuple(r) for r in clicks.project_fields_of(df).collect())
+    assert pairs == sorted((u, 1) for _, u in VARIANT_A)
+
+
+def test_small_record_jobs(spark):
+    from clicktide.plans import misc
+
+    colors = spark.createDataFrame([("white",), ("blue",), ("red",), (None,), ("White",)], "value string")
+    assert sorted(r.value for r in misc.replicate_by_value_of(colors).collect()) == ["blue"] * 2 + ["white"] * 3
+    persons = spark.createDataFrame([("Tom", 30), ("Jerry", 32), ("Bob", 2), ("Ann", None), ("Eve", -1)], "name string, age int")
+    assert sorted(tuple(r) for r in misc.filter_minors_of(persons).collect()) == [
+        ("Bob", 2, "Bob age : 2"), ("Eve", -1, "Eve age : -1")
+    ]
+    ints = spark.createDataFrame([(i,) for i in range(1, 7)], "value int")
+    longs = spark.createDataFrame([(i,) for i in range(4, 7)] + [(-(2 ** 63),)], "value long")
+    merged = sorted(r.value for r in misc.typed_feed_merge_of(ints, longs).collect())
+    assert len(merged) == 10 and "Integer: 1" in merged and "Long: -9223372036854775808" in merged
+    assert misc.sequence_scan(spark, 10, 20).count() == 11
