@@ -154,16 +154,21 @@ def map_partitions_with_lifecycle(
 def reduce_by_key(
     df: DataFrame,
     keys: Sequence[str],
-    values: Sequence[str],
-    fn: Callable[[tuple, tuple], tuple],
+    values: Sequence[str] | Sequence[Column],
+    fn: Callable[[tuple, tuple], tuple] | None = None,
 ) -> DataFrame:
-    """Fold ``values`` per key with an associative ``fn(acc, row) -> acc``.
-
-    Values are tuples in ``values`` order; the result has the key columns
-    and the folded ``values``.  Tasks fold their own rows first (map-side
-    combine); the partials of a key, at most one per task, are then folded
-    in one small group.
+    """Fold rows per key.
+
+    With ``fn=None``, ``values`` are Spark aggregate Columns (``F.sum``,
+    ``F.max_by`` ...) and the fold is a plain ``groupBy(keys).agg`` in the
+    JVM.  Otherwise ``values`` are column names and ``fn(acc, row) -> acc``
+    is an associative Python fold over tuples in ``values`` order: tasks fold
+    their own rows first (map-side combine), and the partials of a key, at
+    most one per task, are folded in one small group.  The result has the key
+    columns and the folded values.
     """
+    if fn is None:
+        return df.groupBy(*keys).agg(*values)
     keys, values = list(keys), list(values)
     schema = StructType([df.schema[c] for c in keys + values])
 

@@ -102,3 +102,12 @@ def test_rebalance_and_random_shuffle_keep_rows(spark, sf_dir):
     assert sorted_rows(a) == base
     place = lambda df: sorted(df.rdd.mapPartitionsWithIndex(lambda i, it: [(tuple(r), i) for r in it]).collect())
     assert place(a) == place(b)
+
+
+def test_reduce_with_spark_aggregates_matches_python_fold(spark, sf_dir):
+    from clicktide.operators.custom import reduce_by_key
+
+    df = _clicks(spark, sf_dir)
+    lead = F.max_by(F.struct("ts_ms", "seq", "url"), F.struct(F.col("ts_ms"), -F.col("seq"))).alias("l")
+    native = reduce_by_key(df, ["user_name"], [lead]).select("user_name", "l.ts_ms", "l.seq", "l.url")
+    assert sorted_rows(native) == sorted_rows(custom.custom_reduce_of(df))
