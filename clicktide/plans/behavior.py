@@ -310,8 +310,9 @@ def hot_items_approx_of(
         F.explode(F.sequence(F.lit(0), F.lit(panes - 1))).alias("i"),
         "sketch",
     ).select((F.col("pane_us") - F.col("i").cast("long") * F.lit(slide_us)).alias("start_us"), "sketch")
-    # Ask for more than n so that every item tied with the n-th is seen before
-    # the tie is broken by item id.
+    # Ask for more than n so that items tied with the n-th are normally all
+    # seen before the tie is broken by item id; a larger tie group yields some
+    # of its items, each with the same estimate.
     wide = n * 4 + 20
     merged = per_window.groupBy("start_us").agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {int(max_items_tracked)}), {wide})").alias("top")
