@@ -75,9 +75,10 @@ def windowed(
 class WindowedJob:
     """A windowed aggregate kept current in a versioned table.
 
-    ``build`` turns the input stream into the aggregate stream; ``keys``
-    identify a row of the aggregate.  ``run`` processes what has landed;
-    ``current`` reads the latest value of every key.
+    ``keys`` identify a row of the aggregate.  ``run`` starts the aggregate
+    stream in update mode (processing what has landed, or continuously);
+    ``current`` reads the latest value of every key; ``compact`` writes a
+    snapshot so readers can skip the batches it covers.
     """
 
     def __init__(self, out: str, checkpoint: str, keys: Sequence[str], schema: str):
@@ -92,6 +93,9 @@ class WindowedJob:
     def current(self, spark: SparkSession) -> DataFrame:
         return self.table.read_latest(spark, self.keys, self.schema)
 
+    def compact(self, spark: SparkSession, upto: int) -> str:
+        return self.table.snapshot(spark, self.keys, upto)
+
 
 # --- hot items, top urls --------------------------------------------------------------------
 
