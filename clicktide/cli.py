@@ -34,6 +34,7 @@ CONTINUOUS = {
     "session-clicks": continuous.SessionClicks,
     "word-counts": continuous.WordCounts,
     "arrival-timers": continuous.ArrivalTimers,
+    "count-windows": continuous.CountWindows,
 }
 
 

@@ -484,3 +484,57 @@ def arrival_timer_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame
             GroupStateTimeout.ProcessingTimeTimeout,
         )
     )
+
+
+# --- count windows -----------------------------------------------------------------------------
+
+COUNT_WINDOWS = "user_name string, seq long, k long, window_clicks long, first_seq long"
+
+
+def _count_window(size: int, slide: int):
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Number a user's clicks across batches and fire on every ``slide``-th,
+        keeping only the counter and the last ``size - 1`` seqs as state."""
+        if state.exists:
+            count, recent = state.get
+            recent = list(recent or [])
+        else:
+            count, recent = 0, []
+        pdf = pd.concat(list(batches), ignore_index=True)
+        last = recent[-1] if recent else None
+        if last is not None:
+            pdf = pdf[pdf["seq"] > last]
+        seqs = pdf.drop_duplicates("seq").sort_values("seq")["seq"].tolist()
+        out = []
+        for s in seqs:
+            count += 1
+            window = (recent + [s])[-size:]
+            if count % slide == 0:
+                out.append((key[0], s, count, len(window), window[0]))
+            recent = window[-(size - 1):] if size > 1 else [s]
+        if seqs:
+            state.update((count, recent))
+        if out:
+            yield pd.DataFrame(out, columns=["user_name", "seq", "k", "window_clicks", "first_seq"])
+
+    return fold
+
+
+def count_window_stream(clicks: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
+    """Per-user count windows on a click stream: on every ``slide``-th click,
+    the last ``size`` clicks (append mode).
+
+    Clicks must arrive in seq order across micro-batches.  Columns:
+    user_name, seq, k, window_clicks, first_seq.
+    """
+    return (
+        clicks.select("seq", "user_name")
+        .groupBy("user_name")
+        .applyInPandasWithState(
+            _count_window(int(size), int(slide)),
+            COUNT_WINDOWS,
+            "count long, recent array<long>",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )

@@ -323,3 +323,21 @@ class ArrivalTimers(ContinuousJob):
 
     def result(self, spark):
         return spark.read.schema(analytics.ARRIVAL_NOTICES).parquet(self.path("notices"))
+
+
+class CountWindows(ContinuousJob):
+    """Click files -> per-user count windows (every ``slide``-th click, last ``size``)."""
+
+    def __init__(self, workdir: str, size: int = 5, slide: int = 2):
+        super().__init__(workdir)
+        self.size, self.slide = size, slide
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        clicks = sources.click_stream(spark, landing, max_files_per_trigger)
+        sinks.run(
+            analytics.count_window_stream(clicks, self.size, self.slide), self.path("ckpt", "windows"),
+            "append", path=self.path("windows"), available_now=available_now,
+        )
+
+    def result(self, spark):
+        return spark.read.schema(analytics.COUNT_WINDOWS).parquet(self.path("windows"))
