@@ -35,6 +35,7 @@ CONTINUOUS = {
     "word-counts": continuous.WordCounts,
     "arrival-timers": continuous.ArrivalTimers,
     "count-windows": continuous.CountWindows,
+    "running-word-counts": continuous.RunningWordCounts,
 }
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clicktide.functions.text import split_tokens
 from clicktide.operators.ranking import top_n
 from clicktide.operators.windows import duration_us, windows_from_panes
 from clicktide.streaming import sinks, sources
@@ -538,3 +539,27 @@ def count_window_stream(clicks: DataFrame, size: int = 5, slide: int = 2) -> Dat
             GroupStateTimeout.NoTimeout,
         )
     )
+
+
+# --- running word counts ---------------------------------------------------------------------------
+
+
+def _running_word_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Number the occurrences of one word in this micro-batch after those seen before."""
+    seen = state.get[0] if state.exists else 0
+    n = sum(len(b) for b in batches)
+    if n:
+        state.update((seen + n,))
+        yield pd.DataFrame({"word": [key[0]] * n, "count1": range(seen + 1, seen + n + 1)})
+
+
+def running_word_count_stream(lines: DataFrame) -> DataFrame:
+    """Running word count on a stream of text lines: one row per token
+    occurrence with the number of times its word has been seen so far.
+
+    The state per word is one counter.  Columns: word, count1.
+    """
+    tokens = lines.select(F.explode(split_tokens("value")).alias("word"))
+    return tokens.groupBy("word").applyInPandasWithState(
+        _running_word_count, "word string, count1 long", "seen long", "append", GroupStateTimeout.NoTimeout
+    )

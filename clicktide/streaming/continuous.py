@@ -341,3 +341,17 @@ class CountWindows(ContinuousJob):
 
     def result(self, spark):
         return spark.read.schema(analytics.COUNT_WINDOWS).parquet(self.path("windows"))
+
+
+class RunningWordCounts(ContinuousJob):
+    """Text files -> one row per token occurrence with its word's running count."""
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        lines = sources.text_line_stream(spark, landing, max_files_per_trigger)
+        sinks.run(
+            analytics.running_word_count_stream(lines), self.path("ckpt", "running"), "append",
+            path=self.path("running"), available_now=available_now,
+        )
+
+    def result(self, spark):
+        return spark.read.schema("word string, count1 long").parquet(self.path("running"))
