@@ -94,14 +94,15 @@ def frequent_users_report_job(spark, input_path, out, raw=False, threshold=3):
 
 
 def behavior_csv_scan_job(spark, input_path, out, raw=False, on_bad="skip"):
-    """Typed records and, when skipping, the quarantine."""
+    """Typed records and, when skipping, the quarantine; ``on_bad=fail`` stops
+    at the first bad line instead."""
+    if on_bad == "fail":
+        write_table(csv.good_records(behavior_lines(spark, input_path, raw), "fail"), os.path.join(out, "records"))
+        return
     parsed, good, bad = _parsed(spark, input_path, raw)
     try:
-        if on_bad == "fail":
-            write_table(csv.good_records(behavior_lines(spark, input_path, raw), "fail"), os.path.join(out, "records"))
-        else:
-            write_table(good, os.path.join(out, "records"))
-            write_table(bad, os.path.join(out, "quarantine"))
+        write_table(good, os.path.join(out, "records"))
+        write_table(bad, os.path.join(out, "quarantine"))
     finally:
         parsed.unpersist()
 
