@@ -36,6 +36,7 @@ CONTINUOUS = {
     "arrival-timers": continuous.ArrivalTimers,
     "count-windows": continuous.CountWindows,
     "running-word-counts": continuous.RunningWordCounts,
+    "click-text-sink": continuous.ClickTextSink,
 }
 
 

@@ -355,3 +355,34 @@ class RunningWordCounts(ContinuousJob):
 
     def result(self, spark):
         return spark.read.schema("word string, count1 long").parquet(self.path("running"))
+
+
+class ClickTextSink(_CleanClicks):
+    """Click files -> one text line per click under hourly bucket folders.
+
+    The file sink publishes a micro-batch's part files only when the batch
+    commits, and its log makes a restart repeat and lose nothing.
+    """
+
+    def __init__(self, workdir: str, max_records_per_file: int = 100_000):
+        super().__init__(workdir)
+        self.max_records_per_file = max_records_per_file
+
+    def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
+        from clicktide.functions.reports import click_line
+        from clicktide.functions.timefmt import hour_bucket
+        from clicktide.sources.text_sink import stream_bucketed_lines
+
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        lines = self.clean(spark).select(
+            hour_bucket("arrival_ms").alias("bucket"), click_line().alias("line")
+        )
+        stream_bucketed_lines(
+            lines, self.path("lines"), self.path("ckpt", "lines"),
+            max_records_per_file=self.max_records_per_file, available_now=available_now,
+        )
+
+    def result(self, spark):
+        from clicktide.sources.text_sink import read_bucketed_lines
+
+        return read_bucketed_lines(spark, self.path("lines"))
