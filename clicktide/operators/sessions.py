@@ -41,11 +41,16 @@ def session_starts(
     gap_ms: int,
     tie: str | None = None,
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Add ``session_start_ms``, the epoch-ms start of each row's session.
 
     ``tie`` orders rows with equal times (for example ``seq``); it does not
-    change which session a row belongs to.
+    change which session a row belongs to.  With ``rows_per_bucket``, a
+    (key, bucket) holding more rows is cut into equal-width sub-buckets sized
+    for that many rows, so even a key holding a large share of all rows in
+    one bucket is sorted in pieces; the bucket row counts are a map-side
+    combined aggregate joined back on (key, bucket).
     """
     if gap_ms < 0:
         raise ValueError("gap must not be negative")
@@ -54,7 +59,36 @@ def session_starts(
     b = "_sess_bucket"
     order = [ts_ms] + ([tie] if tie else [])
     rows, nk = null_free_keys(df.where(F.col(ts_ms).isNotNull()), list(keys))
-    rows = rows.withColumn(b, F.floor(F.col(ts_ms) / F.lit(bucket_ms)))
+    coarse = F.floor(F.col(ts_ms) / F.lit(bucket_ms))
+    if rows_per_bucket:
+        # Only busy (key, bucket) pairs get a narrower width; there are at most
+        # rows / rows_per_bucket of them, so the left join below is small on
+        # its right side and adaptive execution can broadcast it.
+        rows = rows.withColumn("_sess_coarse", coarse)
+        busy = (
+            rows.groupBy(*nk, "_sess_coarse")
+            .agg(F.count(F.lit(1)).alias("_sess_n"))
+            .where(F.col("_sess_n") > F.lit(int(rows_per_bucket)))
+            .select(
+                *nk,
+                "_sess_coarse",
+                F.greatest(
+                    F.lit(1).cast("long"),
+                    F.floor(
+                        F.lit(bucket_ms).cast("long") * F.lit(int(rows_per_bucket)).cast("long")
+                        / F.col("_sess_n")
+                    ),
+                ).alias("_sess_width"),
+            )
+        )
+        rows = rows.join(busy, [*nk, "_sess_coarse"], "left")
+        width = F.coalesce(F.col("_sess_width"), F.lit(bucket_ms).cast("long"))
+        offset = F.col(ts_ms) - F.col("_sess_coarse") * F.lit(bucket_ms).cast("long")
+        rows = rows.withColumn(
+            b, F.col("_sess_coarse") * F.lit(bucket_ms).cast("long") + F.floor(offset / width)
+        ).drop("_sess_coarse", "_sess_width")
+    else:
+        rows = rows.withColumn(b, coarse)
     w_in = Window.partitionBy(*nk, b).orderBy(*order)
     rows = rows.withColumn("_sess_prev", F.lag(ts_ms).over(w_in))
     inner_start = F.col("_sess_prev").isNotNull() & (
@@ -106,9 +140,12 @@ def sessions(
     gap_ms: int,
     count_col: str = "count",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """One row per session: keys, ``session_start``, ``session_end``, row count."""
-    starts = session_starts(df.select(*keys, ts_ms), keys, ts_ms, gap_ms, bucket_ms=bucket_ms)
+    starts = session_starts(
+        df.select(*keys, ts_ms), keys, ts_ms, gap_ms, bucket_ms=bucket_ms, rows_per_bucket=rows_per_bucket
+    )
     out = starts.groupBy(*keys, "session_start_ms").agg(
         F.max(ts_ms).alias("_last"), F.count(F.lit(1)).alias(count_col)
     )

@@ -195,13 +195,23 @@ def unique_visitors_approx(spark: SparkSession, data_dir: str, **kw) -> DataFram
     return unique_visitors_approx_of(_clicks(spark, data_dir), **kw)
 
 
-def session_clicks_of(df: DataFrame, gap_ms: int = 5000, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def session_clicks_of(
+    df: DataFrame,
+    gap_ms: int = 5000,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+    rows_per_bucket: int | None = 1_000_000,
+) -> DataFrame:
     """Clicks per user session (a session ends after ``gap_ms`` without a click).
 
+    A user-hour with more than ``rows_per_bucket`` clicks (a monitor or a
+    load test) is cut into smaller time pieces, so no task sorts more than
+    about that many clicks of one user.
     Columns: user_name, session_start, session_end, clicks.
     """
     rows = one_per_seq(df.select("seq", "user_name", "ts_ms"))
-    return sessions(rows, ["user_name"], "ts_ms", gap_ms, "clicks", bucket_ms=bucket_ms)
+    return sessions(
+        rows, ["user_name"], "ts_ms", gap_ms, "clicks", bucket_ms=bucket_ms, rows_per_bucket=rows_per_bucket
+    )
 
 
 def session_clicks(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

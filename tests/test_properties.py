@@ -110,3 +110,15 @@ def test_bucketed_sessions_match_brute_force(spark, seed, bucket_ms):
         for r in clicks.session_clicks_of(df, 2_000, bucket_ms).collect()
     }
     assert got == brute_sessions(pdf, 2_000)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=1, max_value=30))
+def test_adaptive_session_buckets_match_brute_force(spark, seed, rows_per_bucket):
+    pdf = random_clicks(random.Random(seed), 300)
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), CLICK_SCHEMA)
+    got = {
+        (r.user_name, ms(r.session_start), ms(r.session_end), r.clicks)
+        for r in clicks.session_clicks_of(df, 2_000, 20_000, rows_per_bucket).collect()
+    }
+    assert got == brute_sessions(pdf, 2_000)
