@@ -79,3 +79,17 @@ def test_file_names_with_special_characters(spark):
     _write_files(folder, files)
     assert sorted(r.file_name for r in read_text_folder(spark, folder).collect()) == sorted(files)
     assert sorted(r.file_name for r in read_numbered_lines(spark, folder).collect()) == sorted(files)
+
+
+def test_cli_continuous_job_once(spark, small_dir):
+    from clicktide.plans import clicks
+
+    base = tempfile.mkdtemp(prefix="cli-stream-")
+    landing = os.path.join(base, "landing")
+    clicks._clicks(spark, small_dir).coalesce(1).write.parquet(os.path.join(landing, "part-1"))
+    out = os.path.join(base, "out")
+    argv = ["stream", "top-urls", "--landing", landing, "--workdir", os.path.join(base, "work"), "--once", "--out", out]
+    assert main(argv) == 0
+    got = spark.read.parquet(out)
+    exp = clicks.top_urls_report(spark, small_dir)
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
