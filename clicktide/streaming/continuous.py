@@ -37,12 +37,16 @@ class ContinuousJob:
 
 
 def _ensure_table(spark: SparkSession, path: str, schema) -> None:
-    """Create ``path`` with an empty file if missing, so a stream can start on it.
+    """Create the folder ``path`` if missing, so a stream can start on it.
 
-    The clean tables are file-sink outputs; readers follow the sink's own log
-    and ignore the empty file.
+    The clean tables are file-sink outputs written by a concurrent ingest
+    query.  Only a hidden ``_created`` sub-folder is written here: a file
+    stream that finds no visible file waits for the sink's log instead of
+    taking the folder for plain files.
     """
-    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(path)
+    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(
+        os.path.join(path, "_created")
+    )
 
 
 class _CleanClicks(ContinuousJob):
