@@ -16,6 +16,10 @@ import re
 import numpy as np
 from pyspark.sql import SparkSession
 
+from clicktide.worker import ship_by_value
+
+ship_by_value(__name__)
+
 #: A word with its leading space, then punctuation, then a line break and the next line's first word.
 _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]+)?(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]+)?)?")
 _PART = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,!?;:]+|\n")
@@ -38,6 +42,25 @@ class TextEncoder:
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
 
+    @classmethod
+    def of_worker(cls, tokenizer_json) -> TextEncoder:
+        """The encoder for a broadcast tokenizer in this Python worker.
+
+        It is kept on the class, which outlives a task, so that later tasks of
+        the same worker find the words of earlier ones.
+        """
+        made = getattr(cls, "made", None)
+        if made is None or made[0] != hash(tokenizer_json.value):
+            made = cls.made = (hash(tokenizer_json.value), cls(tokenizer_json.value))
+        return made[1]
+
+    def ids_ending_in(self, ends: tuple[str, ...]) -> np.ndarray:
+        """Whether each id's own text ends in one of ``ends``, as an array over the vocabulary."""
+        vocabulary = self._tokenizer.get_vocab()
+        found = np.zeros(max(vocabulary.values()) + 1, bool)
+        found[[i for token, i in vocabulary.items() if token.removesuffix("</w>").endswith(ends)]] = True
+        return found
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
@@ -100,22 +123,10 @@ class TextEncoder:
         return out
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
-
-
-def worker_encoder(tokenizer_json) -> TextEncoder:
-    """The encoder of this Python worker for a broadcast tokenizer; made once per worker."""
-    key = tokenizer_json.value[1]
-    if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(tokenizer_json.value[0])
-    return _ENCODERS[key]
-
-
 def broadcast_tokenizer(spark: SparkSession, path: str):
     """Read a tokenizer file (a few MB) on the driver and share it with the executors."""
     with open(path, encoding="utf-8") as f:
-        text = f.read()
-    return spark.sparkContext.broadcast((text, hash(text)))
+        return spark.sparkContext.broadcast(f.read())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
