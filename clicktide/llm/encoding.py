@@ -32,7 +32,7 @@ class TextEncoder:
     starts afresh, which costs time and never changes an id.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 700_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
