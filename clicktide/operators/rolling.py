@@ -106,7 +106,9 @@ def running(
     chunk = "_rolling_chunk"
     tmp = [f"_rolling_v{i}" for i in range(len(aggs))]
     rows, nk = null_free_keys(df, list(keys))
-    rows = rows.withColumn(chunk, F.floor(F.col(order) / F.lit(chunk_rows)))
+    # Never null: else the join below filters nulls on one side only, and the
+    # input is read and shuffled once for each side.
+    rows = rows.withColumn(chunk, F.coalesce(F.floor(F.col(order) / F.lit(chunk_rows)), F.lit(-1).cast("long")))
     for t, a in zip(tmp, aggs):
         rows = rows.withColumn(t, a.value)
 

@@ -55,7 +55,7 @@ def parse_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     with_parts = df.withColumn("_csv_parts", p)
     p = F.col("_csv_parts")
     ts = F.when(
-        F.abs(seconds) <= F.lit(_MAX_TS_SECONDS), F.timestamp_seconds(seconds)
+        seconds.between(-_MAX_TS_SECONDS, _MAX_TS_SECONDS), F.timestamp_seconds(seconds)
     )
     return (
         with_parts.withColumn("user_id", F.get(p, 0))
@@ -111,7 +111,7 @@ def good_records(df: DataFrame, on_bad: str = "skip") -> DataFrame:
     else:
         fields = fields.where(good)
     seconds = F.col("_f5").try_cast("long")
-    ts = F.when(F.abs(seconds) <= F.lit(_MAX_TS_SECONDS), F.timestamp_seconds(seconds))
+    ts = F.when(seconds.between(-_MAX_TS_SECONDS, _MAX_TS_SECONDS), F.timestamp_seconds(seconds))
     return fields.select(
         "file_name", "line_no", "user_id", "item_id", "category_id", "behavior", ts.alias("ts")
     )

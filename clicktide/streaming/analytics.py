@@ -318,47 +318,32 @@ class SessionStream:
             self.run(spark, clean_table)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.parquet(self.out)
-        except Exception:
-            return spark.createDataFrame(
-                [], "user_name string, session_start timestamp, session_end timestamp, clicks long"
-            )
+        return sinks.read_or_empty(
+            spark, self.out, "user_name string, session_start timestamp, session_end timestamp, clicks long"
+        )
 
 
 # --- running counts ------------------------------------------------------------------------------
 
 
 def _running_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one user's rows of a micro-batch into its running count.
-
-    A user's rows may come in several chunks; they are combined and ordered
-    by seq.  Seqs at or below the last one counted were already counted.
-    """
-    count, last_seq = state.get if state.exists else (0, None)
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if last_seq is not None:
-        pdf = pdf[pdf["seq"] > last_seq]
-    pdf = pdf.drop_duplicates("seq").sort_values("seq")
-    if len(pdf):
-        n = len(pdf)
-        out = pd.DataFrame(
-            {
-                "seq": pdf["seq"].to_numpy(),
-                "user_name": key[0],
-                "clicks_so_far": range(count + 1, count + n + 1),
-            }
+    """Number one user's rows of a micro-batch, by seq, after those counted before."""
+    count = state.get[0] if state.exists else 0
+    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    n = len(pdf)
+    if n:
+        state.update((count + n,))
+        yield pd.DataFrame(
+            {"seq": pdf["seq"].to_numpy(), "user_name": key[0], "clicks_so_far": range(count + 1, count + n + 1)}
         )
-        state.update((count + n, int(pdf["seq"].iloc[-1])))
-        yield out
 
 
 def running_click_count_stream(clicks: DataFrame) -> DataFrame:
     """One row per click with the user's running click count (append mode).
 
-    The per-user state is two numbers: the count and the last seq counted.
-    Clicks must arrive in seq order across micro-batches, as files written
-    in arrival order do.
+    The per-user state is the count.  Clicks are numbered in the order in which
+    they reach the stream, by seq within a micro-batch; one that lands after
+    later clicks takes the next number.
     """
     return (
         clicks.select("seq", "user_name")
@@ -366,7 +351,7 @@ def running_click_count_stream(clicks: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             _running_count,
             "seq long, user_name string, clicks_so_far long",
-            "count long, last_seq long",
+            "count long",
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -383,7 +368,8 @@ TIMED_FREQUENT = "user_id string, day date, visit_count long"
 def _midnight_timer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Count a user's records from the first one until the watermark passes
     the next UTC midnight, then emit the count if it is above the threshold
-    (carried in the rows) and start again."""
+    (carried in the rows) and start again.  A user with rows in a batch gets no
+    timeout call, so a deadline that has passed is settled before they count."""
     user = key[0]
     if state.hasTimedOut:
         count, deadline_ms, threshold = state.get
@@ -396,9 +382,14 @@ def _midnight_timer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     if user is None or not len(pdf):
         return
     pdf = pdf.sort_values("seq")
+    going = False
     if state.exists:
         count, deadline_ms, threshold = state.get
-    else:
+        going = state.getCurrentWatermarkMs() < deadline_ms
+        if not going and count > threshold:
+            day = pd.Timestamp(deadline_ms - _DAY_MS, unit="ms").date()
+            yield pd.DataFrame({"user_id": [user], "day": [day], "visit_count": [count]})
+    if not going:
         first_ms = int(pdf["ts_ms"].iloc[0])
         count, deadline_ms = 0, (first_ms // _DAY_MS + 1) * _DAY_MS
         threshold = int(pdf["threshold"].iloc[0])
@@ -406,8 +397,6 @@ def _midnight_timer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     state.update((count, deadline_ms, threshold))
     # A deadline already behind the watermark fires at the next advance.
     state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-    return
-    yield
 
 
 def midnight_timer_stream(behaviors: DataFrame, delay: str = "1 second", threshold: int = 3) -> DataFrame:
@@ -442,25 +431,25 @@ def _notice_text(at: pd.Timestamp) -> str:
 
 def _arrival_timer(delay_ms: int):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Notice every arriving click at processing time, and once more when
-        the user's processing-time timer fires."""
-        user = key[0]
-        if state.hasTimedOut:
-            fire_ms = state.get[0]
+        """Notice every arriving click at processing time, and once more for
+        each pending timer of the user that is due."""
+        user, now_ms = key[0], state.getCurrentProcessingTimeMs()
+        pending = list(state.get[0]) if state.exists else []
+        notices = [("timer", t, "Triggered") for t in pending if t <= now_ms]
+        pending = [t for t in pending if t > now_ms]
+        n = 0 if state.hasTimedOut else sum(len(b) for b in batches)
+        if n:
+            notices += [("arrival", now_ms, " Data Processing Time")] * n
+            pending.append(now_ms + delay_ms)
+        if pending:
+            state.update((pending,))
+            state.setTimeoutDuration(max(1, pending[0] - now_ms))
+        elif state.exists:
             state.remove()
-            at = pd.Timestamp(fire_ms, unit="ms")
-            yield pd.DataFrame({"user_name": [user], "kind": ["timer"], "at": [at],
-                                "line": [f"{user}Triggered: {_notice_text(at)}"]})
-            return
-        n = sum(len(b) for b in batches)
-        if not n:
-            return
-        now_ms = state.getCurrentProcessingTimeMs()
-        at = pd.Timestamp(now_ms, unit="ms")
-        line = f"{user} Data Processing Time: {_notice_text(at)}"
-        state.update((now_ms + delay_ms,))
-        state.setTimeoutDuration(delay_ms)
-        yield pd.DataFrame({"user_name": [user] * n, "kind": ["arrival"] * n, "at": [at] * n, "line": [line] * n})
+        if notices:
+            at = [pd.Timestamp(t, unit="ms") for _, t, _ in notices]
+            lines = [f"{user}{text}: {_notice_text(t)}" for t, (_, _, text) in zip(at, notices)]
+            yield pd.DataFrame({"user_name": user, "kind": [k for k, _, _ in notices], "at": at, "line": lines})
 
     return fold
 
@@ -470,8 +459,8 @@ def arrival_timer_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame
 
     Spark reads the processing time once per micro-batch, so the clicks of a
     user in one batch share their notice time and their timer (a user's
-    timers from one batch fire once).  A new click moves the user's pending
-    timer to ``delay_ms`` after its own batch.  Columns: user_name, kind, at,
+    timers from one batch fire once).  Any number of timers can be pending
+    per user, one for each batch.  Columns: user_name, kind, at,
     line.
     """
     return (
@@ -480,7 +469,7 @@ def arrival_timer_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame
         .applyInPandasWithState(
             _arrival_timer(int(delay_ms)),
             ARRIVAL_NOTICES,
-            "fire_ms long",
+            "pending array<long>",
             "append",
             GroupStateTimeout.ProcessingTimeTimeout,
         )
@@ -502,9 +491,6 @@ def _count_window(size: int, slide: int):
         else:
             count, recent = 0, []
         pdf = pd.concat(list(batches), ignore_index=True)
-        last = recent[-1] if recent else None
-        if last is not None:
-            pdf = pdf[pdf["seq"] > last]
         seqs = pdf.drop_duplicates("seq").sort_values("seq")["seq"].tolist()
         out = []
         for s in seqs:
@@ -525,8 +511,8 @@ def count_window_stream(clicks: DataFrame, size: int = 5, slide: int = 2) -> Dat
     """Per-user count windows on a click stream: on every ``slide``-th click,
     the last ``size`` clicks (append mode).
 
-    Clicks must arrive in seq order across micro-batches.  Columns:
-    user_name, seq, k, window_clicks, first_seq.
+    Clicks count in the order in which they reach the stream, by seq within a
+    micro-batch.  Columns: user_name, seq, k, window_clicks, first_seq.
     """
     return (
         clicks.select("seq", "user_name")

@@ -1,11 +1,11 @@
 """Ingest stage: landing files to clean, deduplicated tables.
 
-A record delivered twice keeps its ``seq``, and the two deliveries arrive
-next to each other.  Deduplication therefore only has to remember the seqs
-of a recent stretch of arrivals: ``dropDuplicatesWithinWatermark`` with a
-watermark on an arrival clock (the collector's arrival time for clicks; the
-arrival number itself for the behaviour log).  Late *event* times are never
-dropped here, only repeated deliveries.
+A record delivered twice keeps its ``seq``.  By default every seq is
+remembered in the stream's state store (RocksDB keeps it on disk), so a new
+record is kept however late it lands.  A caller who knows how late files can be
+may bound the state with a horizon on an arrival clock (the collector's arrival
+time for clicks; the arrival number itself for the behaviour log); records that
+land later than that are then lost, repeated or not.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktide.sources import behavior_csv as csv
 from clicktide.streaming import sinks, sources
 
-DEFAULT_ARRIVAL_HORIZON = "10 minutes"
-DEFAULT_SEQ_HORIZON = 1_000_000
 _SEQ_CLOCK_OFFSET = 1 << 40
 
 
@@ -26,17 +24,19 @@ def drop_repeated_deliveries(
     stream: DataFrame,
     key: str = "seq",
     arrival_ms: str | None = None,
-    horizon: str = DEFAULT_ARRIVAL_HORIZON,
-    seq_horizon: int = DEFAULT_SEQ_HORIZON,
+    horizon: str | None = None,
+    seq_horizon: int | None = None,
 ) -> DataFrame:
-    """Keep the first delivery of every ``key`` seen within the horizon.
+    """Keep the first delivery of every ``key``.
 
-    With ``arrival_ms`` the watermark is on arrival time (``horizon``),
-    otherwise on the arrival number ``key`` itself, read as microseconds
-    (``seq_horizon`` arrivals).
+    With a horizon, keys are remembered that long only: ``horizon`` is on
+    the arrival time ``arrival_ms``, ``seq_horizon`` on the arrival number
+    ``key`` itself, read as microseconds.
     """
+    if horizon is None and seq_horizon is None:
+        return stream.dropDuplicates([key])
     clock = "_arrival_clock"
-    if arrival_ms:
+    if horizon is not None:
         with_clock = stream.withColumn(clock, F.timestamp_millis(arrival_ms))
         delay = horizon
     else:
@@ -54,7 +54,7 @@ def drop_repeated_deliveries(
     )
 
 
-def clean_clicks(stream: DataFrame, horizon: str = DEFAULT_ARRIVAL_HORIZON) -> DataFrame:
+def clean_clicks(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Deduplicated clicks projected to seq, user_name, url, ts (plus ts_ms, arrival_ms)."""
     once = drop_repeated_deliveries(stream, "seq", "arrival_ms", horizon)
     return once.select(
@@ -68,7 +68,7 @@ def ingest_clicks(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    horizon: str = DEFAULT_ARRIVAL_HORIZON,
+    horizon: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Landing click files -> clean click table (parquet, exactly once)."""
@@ -84,7 +84,7 @@ def ingest_behaviors(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    seq_horizon: int = DEFAULT_SEQ_HORIZON,
+    seq_horizon: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Landing typed behaviour files -> clean behaviour table, one row per seq."""

@@ -26,6 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str, base: str | None = None) -> DataFrame:
+    """The parquet data at ``path``; an empty table if nothing has been written there yet.
+
+    Any other failure to read is raised.
+    """
+    reader = spark.read.schema(schema)
+    try:
+        return (reader.option("basePath", base) if base else reader).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A table of micro-batch outputs, one folder per batch id."""
 
@@ -58,12 +72,7 @@ class VersionedTable:
 
     def _snapshot_ids(self, spark: SparkSession) -> list[int]:
         """Snapshots recorded in the manifest (one small row per completed snapshot)."""
-        try:
-            rows = spark.read.schema("upto long").parquet(
-                os.path.join(self.path, "_snapshots", "manifest")
-            ).collect()
-        except AnalysisException:
-            return []
+        rows = read_or_empty(spark, os.path.join(self.path, "_snapshots", "manifest"), "upto long").collect()
         return sorted(r.upto for r in rows)
 
     def _with_snapshot(self, spark: SparkSession, batches: DataFrame) -> DataFrame:
@@ -87,14 +96,10 @@ class VersionedTable:
         return out
 
     def _read(self, spark: SparkSession, schema: str | None) -> DataFrame:
-        try:
-            return spark.read.option("basePath", self.path).parquet(
-                os.path.join(self.path, "batch_id=*")
-            )
-        except AnalysisException:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema + ", batch_id long")
+        batches = os.path.join(self.path, "batch_id=*")
+        if schema is None:
+            return spark.read.option("basePath", self.path).parquet(batches)
+        return read_or_empty(spark, batches, schema + ", batch_id long", base=self.path)
 
 
 def run(
@@ -109,7 +114,7 @@ def run(
     name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    timeout_s: float | None = 600,
+    timeout_s: float | None = None,
     options: dict | None = None,
 ) -> StreamingQuery:
     """Start a streaming query and, with ``available_now``, wait for it to finish.
@@ -118,6 +123,10 @@ def run(
     ``path`` (Spark's exactly-once file sink in format ``fmt``).  Without
     ``available_now`` the query keeps running on ``processing_time``
     triggers and is returned at once.
+
+    A run that is still going after ``timeout_s`` seconds is stopped and
+    raises ``TimeoutError``: what it has written so far is committed, and a
+    new run on the same checkpoint goes on from there.
     """
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
@@ -139,8 +148,9 @@ def run(
     query = w.start()
     if available_now:
         finished = query.awaitTermination(timeout_s)
-        if not finished:
-            query.stop()
         if query.exception() is not None:
             raise query.exception()
+        if timeout_s is not None and not finished:
+            query.stop()
+            raise TimeoutError(f"stream {name or query.id} did not finish within {timeout_s} seconds")
     return query

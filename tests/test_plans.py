@@ -75,3 +75,14 @@ def test_hot_items_scan_is_pruned_and_filtered(spark, sf_dir):
 def test_top_n_limits_before_the_shuffle(spark, sf_dir):
     text = plan_text(behavior.hot_items(spark, sf_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize(
+    "job", [behavior.running_sum, clicks.running_max, clicks.running_max_by, clicks.click_rolling_counts]
+)
+def test_running_aggregates_share_one_scan(spark, sf_dir, job):
+    result = job(spark, sf_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    final = plan[: plan.index("== Initial Plan ==")] if "== Initial Plan ==" in plan else plan
+    assert final.count("FileScan parquet") - final.count("ReusedExchange") <= 1

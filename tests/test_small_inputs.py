@@ -1,7 +1,7 @@
-"""Jobs on small hand-built inputs with known answers.
+"""Jobs on small hand-built inputs with answers worked out by hand.
 
-The click, text and CSV rows below are made up for the tests; times are
-seconds after the epoch unless noted.
+All rows are made up for the tests: visitors of a museum's pages, and
+behaviour lines on window edges.  Times are seconds after the epoch.
 """
 
 import datetime as dt
@@ -11,31 +11,22 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.text import split_tokens
 from clicktide.functions.timefmt import ts_text
-from clicktide.plans import behavior_csv, clicks, words
+from clicktide.plans import behavior_csv, clicks, misc, words
 from clicktide.sources import behavior_csv as csv
 
 CLICK_SCHEMA = "seq long, user_name string, url string, ts_ms long, arrival_ms long"
 
-VARIANT_B = [
-    ("Mary", "/home"), ("Tom", "/cart"), ("Bob", "/fav"), ("Mary", "/home"),
-    ("Bob", "/home"), ("Mary", "/home"), ("Bob", "/cart"), ("Mary", "/home"),
-]
-VARIANT_C = [
-    ("Mary", "/home"), ("Tom", "/cart"), ("Bob", "/fav"), ("Mary", "/fav"),
-    ("Bob", "/home"), ("Mary", "/cart"), ("Bob", "/cart"), ("Tom", "/home"),
-]
-SIXTEEN = VARIANT_B + [
-    ("Mary", "/home", 9), ("Tom", "/cart", 10), ("Bob", "/fav", 11), ("Mary", "/home", 14),
-    ("Bob", "/home", 15), ("Mary", "/home", 16), ("Bob", "/cart", 17), ("Mary", "/home", 18),
+# In arrival order; the fifth click happened before the others of its visitor.
+MUSEUM = [
+    ("ravi", "/tickets", 3), ("ines", "/maps", 4), ("ravi", "/maps", 4), ("ines", "/maps", 12),
+    ("ravi", "/cafe", 2), ("odo", "/tickets", 13), ("ravi", "/tickets", 21), ("ines", "/cafe", 17),
+    ("ravi", "/maps", 21), ("ines", "/tickets", 30), ("ravi", "/cafe", 33),
 ]
 
 
 def click_df(spark, rows):
-    out = []
-    for i, r in enumerate(rows, start=1):
-        sec = r[2] if len(r) > 2 else i
-        out.append((i, r[0], r[1], sec * 1000, sec * 1000))
-    return spark.createDataFrame(out, CLICK_SCHEMA)
+    data = [(i, user, url, sec * 1000, sec * 1000) for i, (user, url, sec) in enumerate(rows, start=1)]
+    return spark.createDataFrame(data, CLICK_SCHEMA)
 
 
 def ts(sec):
@@ -44,14 +35,16 @@ def ts(sec):
 
 @pytest.mark.parametrize("chunk", [1, 2, 3, 1 << 20])
 def test_rolling_counts_and_maxima(spark, chunk):
-    df = click_df(spark, VARIANT_C)
-    counts = {r.seq: r.clicks_so_far for r in clicks.click_rolling_counts_of(df, chunk).collect()}
-    assert [counts[i] for i in range(1, 9)] == [1, 1, 1, 2, 2, 3, 3, 2]
-    mx = {r.seq: (r.first_url, r.max_ts) for r in clicks.running_max_of(df, chunk).collect()}
-    assert [mx[i][0] for i in range(1, 9)] == ["/home", "/cart", "/fav", "/home", "/fav", "/home", "/fav", "/cart"]
-    assert [mx[i][1] for i in range(1, 9)] == [ts(i) for i in range(1, 9)]
-    mb = {r.seq: r.max_url for r in clicks.running_max_by_of(df, chunk).collect()}
-    assert [mb[i] for i in range(1, 9)] == ["/home", "/cart", "/fav", "/fav", "/home", "/cart", "/cart", "/home"]
+    df = click_df(spark, MUSEUM)
+    counts = sorted((r.seq, r.clicks_so_far) for r in clicks.click_rolling_counts_of(df, chunk).collect())
+    assert [n for _, n in counts] == [1, 1, 2, 2, 3, 1, 4, 3, 5, 4, 6]
+    latest = sorted((r.seq, r.first_url, r.max_ts) for r in clicks.running_max_of(df, chunk).collect())
+    assert [u for _, u, _ in latest] == [
+        {"ravi": "/tickets", "ines": "/maps", "odo": "/tickets"}[user] for user, _, _ in MUSEUM
+    ]
+    assert [t for _, _, t in latest] == [ts(t) for t in (3, 4, 4, 12, 4, 13, 21, 17, 21, 30, 33)]
+    holding = sorted((r.seq, r.max_seq) for r in clicks.running_max_by_of(df, chunk).collect())
+    assert [s for _, s in holding] == [1, 2, 3, 4, 3, 6, 7, 8, 7, 10, 11]
 
 
 @pytest.mark.parametrize("chunk", [1, 2, 1 << 20])
@@ -66,104 +59,95 @@ def test_running_max_ties(spark, chunk):
     assert [r.max_seq for r in mb] == [1, 2, 2, 2]
 
 
-def test_top_click_user_tie_goes_to_first(spark):
-    df = click_df(spark, VARIANT_C)
-    assert [tuple(r) for r in clicks.top_click_user_of(df).collect()] == [("Mary", 3)]
+def test_top_click_user(spark):
+    df = click_df(spark, MUSEUM)
+    assert [tuple(r) for r in clicks.top_click_user_of(df).collect()] == [("ravi", 6)]
+    # Without two of ravi's clicks both have four, and ravi had them first.
+    tied = df.where(~F.col("seq").isin(9, 11))
+    assert [tuple(r) for r in clicks.top_click_user_of(tied).collect()] == [("ravi", 4)]
 
 
 def test_duplicate_deliveries_count_once(spark):
-    df = click_df(spark, VARIANT_C)
-    doubled = df.unionByName(df.where(F.col("seq").isin(1, 4)))
-    counts = {r.seq: r.clicks_so_far for r in clicks.click_rolling_counts_of(doubled).collect()}
-    assert [counts[i] for i in range(1, 9)] == [1, 1, 1, 2, 2, 3, 3, 2]
-    assert doubled.count() == 10
+    df = click_df(spark, MUSEUM)
+    doubled = df.unionByName(df.where("seq in (3, 10)"))
+    assert sorted(map(tuple, clicks.click_rolling_counts_of(doubled).collect())) == sorted(
+        map(tuple, clicks.click_rolling_counts_of(df).collect())
+    )
 
 
 @pytest.mark.parametrize("bucket_ms", [1000, 3000, 7000, 3_600_000])
-def test_sessions_of_sixteen_clicks(spark, bucket_ms):
-    df = click_df(spark, SIXTEEN)
-    got = {
-        (r.user_name, r.session_start, r.session_end, r.clicks)
-        for r in clicks.session_clicks_of(df, 5000, bucket_ms).collect()
-    }
-    assert got == {
-        ("Mary", ts(1), ts(23), 8),
-        ("Bob", ts(3), ts(22), 6),
-        ("Tom", ts(2), ts(7), 1),
-        ("Tom", ts(10), ts(15), 1),
+def test_sessions(spark, bucket_ms):
+    sessions = clicks.session_clicks_of(click_df(spark, MUSEUM), 5000, bucket_ms).collect()
+    assert {(r.user_name, r.session_start, r.session_end, r.clicks) for r in sessions} == {
+        ("ravi", ts(2), ts(9), 3),
+        ("ravi", ts(21), ts(26), 2),
+        ("ravi", ts(33), ts(38), 1),
+        ("ines", ts(4), ts(9), 1),
+        ("ines", ts(12), ts(22), 2),
+        ("ines", ts(30), ts(35), 1),
+        ("odo", ts(13), ts(18), 1),
     }
 
 
 @pytest.mark.parametrize("chunk", [1, 3, 1 << 20])
 def test_count_window(spark, chunk):
-    df = click_df(spark, SIXTEEN)
-    got = {}
-    for r in clicks.count_window_of(df, 5, 2, chunk).collect():
-        got.setdefault(r.user_name, []).append((r.k, r.window_clicks))
-    assert sorted(got["Mary"]) == [(2, 2), (4, 4), (6, 5), (8, 5)]
-    assert sorted(got["Bob"]) == [(2, 2), (4, 4), (6, 5)]
-    assert sorted(got["Tom"]) == [(2, 2)]
+    windows = clicks.count_window_of(click_df(spark, MUSEUM), 5, 2, chunk).collect()
+    assert sorted((r.user_name, r.k, r.window_clicks) for r in windows) == [
+        ("ines", 2, 2), ("ines", 4, 4), ("ravi", 2, 2), ("ravi", 4, 4), ("ravi", 6, 5),
+    ]
 
 
 def test_user_window_clicks_last_arrival(spark):
-    df = click_df(spark, SIXTEEN)
-    got = {
-        (r.user_name, r.window_start, r.clicks, r.last_ts)
-        for r in clicks.user_window_clicks_of(df, "10 seconds").collect()
-    }
-    assert got == {
-        ("Mary", ts(0), 5, ts(9)), ("Bob", ts(0), 3, ts(7)), ("Tom", ts(0), 1, ts(2)),
-        ("Mary", ts(10), 3, ts(18)), ("Bob", ts(10), 3, ts(17)), ("Tom", ts(10), 1, ts(10)),
+    windows = clicks.user_window_clicks_of(click_df(spark, MUSEUM), "10 seconds")
+    assert {(r.user_name, r.window_start, r.clicks, r.last_ts) for r in windows.collect()} == {
+        ("ravi", ts(0), 3, ts(2)), ("ravi", ts(20), 2, ts(21)), ("ravi", ts(30), 1, ts(33)),
+        ("ines", ts(0), 1, ts(4)), ("ines", ts(10), 2, ts(17)), ("ines", ts(30), 1, ts(30)),
+        ("odo", ts(10), 1, ts(13)),
     }
-    line = clicks.user_window_clicks_line(clicks.user_window_clicks_of(df)).where(
-        "user_name = 'Mary' AND clicks = 5"
-    ).first().line
-    assert line == "User: Mary, EndTime: 1970-01-01 00:00:09.0, Total Click Count: 5"
+    line = clicks.user_window_clicks_line(windows).where("user_name = 'ravi' AND clicks = 3").first().line
+    assert line == "User: ravi, EndTime: 1970-01-01 00:00:02.0, Total Click Count: 3"
 
 
-def test_unique_visitors_two_windows(spark):
-    df = click_df(spark, SIXTEEN)
-    a = {(r.window_start, r.unique_visitors) for r in clicks.unique_visitors_of(df).collect()}
-    b = {(r.window_start, r.unique_visitors) for r in clicks.unique_visitors_incremental_of(df).collect()}
-    assert a == b == {(ts(0), 3), (ts(10), 3)}
+def test_unique_visitors(spark):
+    df = click_df(spark, MUSEUM)
+    want = {(ts(0), 2), (ts(10), 2), (ts(20), 1), (ts(30), 2)}
+    for job in (clicks.unique_visitors_of, clicks.unique_visitors_incremental_of):
+        assert {(r.window_start, r.unique_visitors) for r in job(df).collect()} == want
 
 
 def test_top_urls_sliding(spark):
-    df = click_df(spark, SIXTEEN)
-    rows = clicks.top_urls_of(df).collect()
-    first = {r.window_end: (r.url, r.view_count) for r in rows if r.rank == 1}
-    second = {r.window_end: (r.url, r.view_count) for r in rows if r.rank == 2}
-    ends = [ts(s) for s in range(5, 40, 5)]
-    assert [first[e] for e in ends] == [("/home", n) for n in (2, 6, 7, 10, 8, 4, 3)]
-    assert [second[e] for e in ends] == [("/cart", n) for n in (1, 2, 3, 4, 3, 2, 1)]
-    board = clicks.top_urls_board(clicks.top_urls_of(df)).where(F.col("window_end") == ts(5)).first()
+    top = clicks.top_urls_of(click_df(spark, MUSEUM))
+    ranked = {(r.window_end, r.rank): (r.url, r.view_count) for r in top.collect()}
+    assert {end for end, _ in ranked} == {ts(s) for s in range(5, 55, 5)}
+    assert ranked[ts(5), 1] == ("/maps", 2) and ranked[ts(20), 1] == ("/maps", 3)
+    assert ranked[ts(15), 1] == ("/maps", 3) and ranked[ts(15), 2] == ("/tickets", 2)
+    assert ranked[ts(40), 1] == ("/tickets", 2)
+    board = clicks.top_urls_board(top).where(F.col("window_end") == ts(15)).first()
     assert board.report == (
-        "=" * 25 + "\nWindow End time: 1970-01-01 00:00:05.0\n"
-        "No. 1 Url: /home ViewCount: 2 \nNo. 2 Url: /cart ViewCount: 1 \n" + "=" * 25 + "\n"
+        "=" * 25 + "\nWindow End time: 1970-01-01 00:00:15.0\n"
+        "No. 1 Url: /maps ViewCount: 3 \nNo. 2 Url: /tickets ViewCount: 2 \n" + "=" * 25 + "\n"
     )
 
 
-def test_java_split_edge_cases(spark):
-    cases = ["", "  ", " a", "a  b  ", "a\tb", "Hello Everyone"]
-    df = spark.createDataFrame([(c,) for c in cases], "value string")
-    got = {r.value: list(r.t) for r in df.select("value", split_tokens("value").alias("t")).collect()}
-    assert got == {
-        "": [""], "  ": [], " a": ["", "a"], "a  b  ": ["a", "", "b"], "a\tb": ["a\tb"],
-        "Hello Everyone": ["Hello", "Everyone"],
+def test_split_keeps_inner_empty_tokens(spark):
+    want = {
+        "": [""], "   ": [], " x": ["", "x"], "x   y ": ["x", "", "", "y"], "x\ty": ["x\ty"],
+        "night train": ["night", "train"],
     }
+    df = spark.createDataFrame([(c,) for c in want], "value string")
+    assert {r.value: list(r.t) for r in df.select("value", split_tokens("value").alias("t")).collect()} == want
 
 
-def test_word_counts_of_one_line(spark):
-    df = spark.createDataFrame([("f", 1, " ".join(["cat", "dog"] * 6))], "file_name string, line_no long, value string")
-    final = {r.word: r["count"] for r in words.word_count_final_of(df).collect()}
-    assert final == {"cat": 6, "dog": 6}
+def test_word_counts(spark):
+    lines = [("f", 1, "reed otter reed"), ("f", 2, "heron reed")]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, value string")
+    assert {r.word: r["count"] for r in words.word_count_final_of(df).collect()} == {"reed": 3, "otter": 1, "heron": 1}
     for chunk in (1, 4, 1 << 20):
         running = sorted((r.word, r.count1) for r in words.word_count_running_of(df, chunk).collect())
-        assert running == sorted([("cat", i) for i in range(1, 7)] + [("dog", i) for i in range(1, 7)])
+        assert running == [("heron", 1), ("otter", 1), ("reed", 1), ("reed", 2), ("reed", 3)]
     words.register_running_view(words.word_count_running_of(df), "wc_test")
-    by_expr = sorted(tuple(r) for r in words.filter_by_expression(spark, "wc_test").collect())
-    by_sql = sorted(tuple(r) for r in words.filter_by_sql(spark, "wc_test").collect())
-    assert by_expr == by_sql and len(by_sql) == 10
+    for repeated in (words.filter_by_expression(spark, "wc_test"), words.filter_by_sql(spark, "wc_test")):
+        assert sorted(tuple(r) for r in repeated.collect()) == [("reed", 2), ("reed", 3)]
     assert {r.is_add for r in words.to_changelog(spark.table("wc_test")).collect()} == {True}
 
 
@@ -239,38 +223,37 @@ def test_csv_active_and_frequent_users(spark):
     assert freq == [("u1", dt.date(1970, 1, 2), 4)]
 
 
-VARIANT_A = [
-    ("Mary", "/home"), ("Tom", "/cart"), ("Bob", "/fav"), ("Mary", "/home"),
-    ("Bob", "/home"), ("Mary", "/home"), ("Bob", "/cart"), ("Tom", "/home"),
-]
+def test_csv_times_at_both_ends_of_64_bits(spark):
+    lines = [f"u1,i1,c1,pv,{t}" for t in (-(2**63), 2**63 - 1, 2**63)]
+    df = csv_df(spark, lines)
+    good = csv.good_records(df).collect()
+    assert [(r.line_no, r.ts) for r in sorted(good)] == [(1, None), (2, None)]
+    assert [(r.line_no, r.reason) for r in csv.parse_lines(df).orderBy("line_no").collect()] == [
+        (1, None), (2, None), (3, "bad_time"),
+    ]
 
 
-def test_visits_filters_and_fanout(spark):
-    df = click_df(spark, VARIANT_A)
-    text = {r.seq: r.text for r in clicks.describe_visits_of(df).collect()}
-    assert text[1] == "Mary visited /home"
-    fan = clicks.visit_fanout_of(df, "Tom", "Bob").collect()
-    by_label = {}
-    for r in fan:
-        by_label.setdefault(r.label, set()).add(r.seq)
-    assert by_label == {"mapped": set(range(1, 9)), "first": {2, 8}, "second": {3, 5, 7}}
-    line = [r.text for r in fan if r.label == "first" and r.seq == 2][0]
-    assert line == "Event Tom url = /cart timestamp= 2000"
-    pairs = sorted(tuple(r) for r in clicks.project_fields_of(df).collect())
-    assert pairs == sorted((u, 1) for _, u in VARIANT_A)
+def test_visits_and_fanout(spark):
+    df = click_df(spark, MUSEUM)
+    assert clicks.describe_visits_of(df).where("seq = 8").first().text == "ines visited /cafe"
+    fan = clicks.visit_fanout_of(df, "odo", "ines").collect()
+    by_label = {label: {r.seq for r in fan if r.label == label} for label in ("mapped", "first", "second")}
+    assert by_label == {"mapped": set(range(1, 12)), "first": {6}, "second": {2, 4, 8, 10}}
+    assert [r.text for r in fan if r.label == "first"] == ["Event odo url = /tickets timestamp= 13000"]
+    assert sorted(map(tuple, clicks.project_fields_of(df).collect())) == sorted((url, 1) for _, url, _ in MUSEUM)
 
 
 def test_small_record_jobs(spark):
-    from clicktide.plans import misc
-
-    colors = spark.createDataFrame([("white",), ("blue",), ("red",), (None,), ("White",)], "value string")
+    colors = spark.createDataFrame([("blue",), ("white",), ("green",), (None,), ("White",)], "value string")
     assert sorted(r.value for r in misc.replicate_by_value_of(colors).collect()) == ["blue"] * 2 + ["white"] * 3
-    persons = spark.createDataFrame([("Tom", 30), ("Jerry", 32), ("Bob", 2), ("Ann", None), ("Eve", -1)], "name string, age int")
+    people = [("Ilse", 15), ("Marek", 16), ("Oona", 3), ("Pia", None), ("Quim", -1)]
+    persons = spark.createDataFrame(people, "name string, age int")
     assert sorted(tuple(r) for r in misc.filter_minors_of(persons).collect()) == [
-        ("Bob", 2, "Bob age : 2"), ("Eve", -1, "Eve age : -1")
+        ("Ilse", 15, "Ilse age : 15"), ("Oona", 3, "Oona age : 3"), ("Quim", -1, "Quim age : -1"),
+    ]
+    ints = spark.createDataFrame([(7,), (7,), (300,)], "value int")
+    longs = spark.createDataFrame([(5_000_000_000,), (-(2**63),)], "value long")
+    assert sorted(r.value for r in misc.typed_feed_merge_of(ints, longs).collect()) == [
+        "Integer: 300", "Integer: 7", "Integer: 7", "Long: -9223372036854775808", "Long: 5000000000",
     ]
-    ints = spark.createDataFrame([(i,) for i in range(1, 7)], "value int")
-    longs = spark.createDataFrame([(i,) for i in range(4, 7)] + [(-(2 ** 63),)], "value long")
-    merged = sorted(r.value for r in misc.typed_feed_merge_of(ints, longs).collect())
-    assert len(merged) == 10 and "Integer: 1" in merged and "Long: -9223372036854775808" in merged
-    assert misc.sequence_scan(spark, 10, 20).count() == 11
+    assert sorted(r[0] for r in misc.sequence_scan(spark, 40, 44).collect()) == [40, 41, 42, 43, 44]
