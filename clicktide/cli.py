@@ -95,6 +95,9 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--workdir", required=True)
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument(
+        "--input-complete", action="store_true", help="with --once: no more files will land, so report what is still open"
+    )
     stream.add_argument("--out", help="write the current result here after an --once run")
     stream.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     stream.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
@@ -121,6 +124,8 @@ def main(argv: list[str] | None = None) -> int:
     job = cls(args.workdir, **_convert(cls.__init__, args.set))
     if args.once:
         job.run(spark, args.landing, available_now=True)
+        if args.input_complete and hasattr(job, "close_input"):
+            job.close_input(spark)
         if args.out:
             job.result(spark).write.mode("errorifexists").parquet(args.out)
         return 0

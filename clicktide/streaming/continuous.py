@@ -100,11 +100,12 @@ class BehaviorCsvIngest(ContinuousJob):
         return self.job.read_quarantine(spark)
 
 
-class RunningClickCounts(ContinuousJob):
+class RunningClickCounts(_CleanClicks):
     """Click files -> one row per click with the user's running count."""
 
     def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
-        clicks = sources.click_stream(spark, landing, max_files_per_trigger)
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        clicks = self.clean(spark)
         sinks.run(
             analytics.running_click_count_stream(clicks), self.path("ckpt", "counts"), "append",
             path=self.path("counts"), available_now=available_now,
@@ -329,7 +330,7 @@ class ArrivalTimers(ContinuousJob):
         return spark.read.schema(analytics.ARRIVAL_NOTICES).parquet(self.path("notices"))
 
 
-class CountWindows(ContinuousJob):
+class CountWindows(_CleanClicks):
     """Click files -> per-user count windows (every ``slide``-th click, last ``size``)."""
 
     def __init__(self, workdir: str, size: int = 5, slide: int = 2):
@@ -337,7 +338,8 @@ class CountWindows(ContinuousJob):
         self.size, self.slide = size, slide
 
     def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
-        clicks = sources.click_stream(spark, landing, max_files_per_trigger)
+        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        clicks = self.clean(spark)
         sinks.run(
             analytics.count_window_stream(clicks, self.size, self.slide), self.path("ckpt", "windows"),
             "append", path=self.path("windows"), available_now=available_now,
