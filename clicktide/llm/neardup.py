@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.llm.decontaminate import words
+from clicktide.llm.joins import small_side
 from clicktide.session import work_folder
 from clicktide.worker import ship_by_value
 
@@ -89,6 +90,47 @@ def sketch(hashes: np.ndarray) -> tuple[np.ndarray, bytes]:
     return _mixed(values), (low >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
+def _aligned(a: list[int], b: list[int], band: int) -> int:
+    """Most elements of ``a`` and ``b`` that align in order, each at most ``band`` places off.
+
+    A row of the alignment is one integer whose zero bits mark where the
+    longest alignment with a beginning of ``b`` grows, so a step over all
+    columns is a few operations.  The row holds the columns of the band and is
+    moved along every ``step`` elements; columns left behind never change.
+    """
+    places: dict[int, list[int]] = {}
+    for j, x in enumerate(b):
+        places.setdefault(x, []).append(j)
+    columns = {}  # of repeated elements: bit j is set where b[j] is the element
+    for x, at in places.items():
+        if len(at) > 1:
+            bits = np.zeros(len(b), np.uint8)
+            bits[at] = 1
+            columns[x] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    near = (1 << (2 * band + 1)) - 1
+    found, low, high, row, step = 0, 0, 0, 0, 256
+    for i, x in enumerate(a):
+        if i % step == 0:
+            passed = min(max(i - band - low, 0), high - low)
+            found += passed - (row & ((1 << passed) - 1)).bit_count()
+            row, low = row >> passed, low + passed
+            reach = max(high, min(len(b), i + step + band))
+            row |= ((1 << (reach - high)) - 1) << (high - low)
+            high = reach
+        at = places.get(x)
+        if at is None:
+            continue
+        if len(at) == 1:
+            match = 1 << (at[0] - low) if abs(i - at[0]) <= band else 0
+        else:
+            start = i - band - low
+            match = (columns[x] >> low) & (near << start if start >= 0 else near >> -start)
+        match &= row
+        if match:
+            row = ((row + match) | (row - match)) & ((1 << (high - low)) - 1)
+    return found + high - low - row.bit_count()
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles aligned in order over all shingles of both; 0.0 where that is surely below ``least``."""
     total = len(a) + len(b)
@@ -103,19 +145,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     tail = int(differ[0]) if len(differ) else n
     a, b = a[: len(a) - tail], b[: len(b) - tail]
     aligned = head + tail
-    if len(a) and len(b):
-        # row[k]: longest alignment of a[:i] with b[:i - band + k]
-        padded = np.concatenate([np.zeros(band, b.dtype), b, np.zeros(len(a) + band + 1, b.dtype)])
-        inside = np.zeros(len(padded), bool)
-        inside[band : band + len(b)] = True
-        row = np.zeros(2 * band + 2, np.int64)
-        for i, x in enumerate(a):
-            window = slice(i, i + 2 * band + 1)
-            match = row[:-1] + ((padded[window] == x) & inside[window])
-            row[:-1] = np.maximum.accumulate(np.maximum(match, row[1:]))
-            row[-1] = 0
-        # b ends at k = len(b) - len(a) + band
-        aligned += int(row[len(b) - len(a) + band])
+    aligned += _aligned(a.tolist(), b.tolist(), band)
     return aligned / (total - aligned)
 
 
@@ -165,12 +195,10 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts align well enough."""
     spark = docs.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    if ends.count() <= max_broadcast:
-        ends = F.broadcast(ends)
+    ends = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     folder = work_folder(spark, "candidate-texts")
     texts = docs.select(_node(F.col("text")).alias("node"), F.col("text").cast("binary").alias("text"))
     texts.join(ends, "node", "left_semi").dropDuplicates(["node"]).write.parquet(folder)
@@ -243,7 +271,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows with a null doc_id stay; so do rows that repeat the doc_id of one that stays.
     """
     gone = near_duplicates(docs).where("doc_id != group_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    return docs.join(small_side(gone), docs["doc_id"] == F.col("gone"), "left_anti")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
