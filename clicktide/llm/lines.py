@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktide.llm.joins import small_side
 from clicktide.session import work_folder
 
 MIN_WORDS = 50
@@ -104,8 +105,12 @@ def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     firsts = shared.groupBy(F.col("first.doc_id").alias("first_doc")).agg(
         F.collect_list(F.struct("h", F.col("first.code").alias("code"))).alias("chunks")
     )
+    firsts_folder = work_folder(docs.sparkSession, "first-chunks")
+    firsts.write.parquet(firsts_folder)
+    firsts = docs.sparkSession.read.parquet(firsts_folder)
+    is_first = F.col("first_doc").eqNullSafe(F.col("doc_id"))
     originals = (
-        firsts.join(text, F.col("first_doc").eqNullSafe(F.col("doc_id")))
+        firsts.join(text.join(small_side(firsts.select("first_doc")), is_first, "left_semi"), is_first)
         .select("first_doc", "chunks", "text", _lines(F.col("text")).alias("lines"))
         .select(
             "first_doc",
