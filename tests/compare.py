@@ -37,7 +37,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             s = pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
             s = s.astype("datetime64[us]").astype(str)
         elif s.dtype == object:
-            s = s.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else str(v))
+            s = s.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else str(getattr(v, "tolist", lambda: v)()))
         else:
             s = s.astype(object).map(lambda v: None if pd.isna(v) else str(int(v)) if float(v).is_integer() else str(v))
         out[c] = s.fillna("\u2400NULL")

@@ -2,11 +2,16 @@
 
 import pytest
 
-from clicktide.plans import behavior, behavior_csv, clicks, misc, words
+from clicktide.plans import behavior, behavior_csv, clicks, journeys, misc, words
 from clicktide.plans.reference_sql import jobs_with_reference_sql, reference_sql
 from compare import assert_same_rows
 
 JOBS = {
+    "abandoned_carts": journeys.abandoned_carts,
+    "ordered_conversion_funnel": journeys.ordered_conversion_funnel,
+    "user_retention": journeys.user_retention,
+    "session_page_paths": journeys.session_page_paths,
+    "late_rows_by_source": journeys.late_rows_by_source,
     "item_view_counts": behavior.item_view_counts,
     "hot_items": behavior.hot_items,
     "category_hot_items": behavior.category_hot_items,
