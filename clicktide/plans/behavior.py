@@ -177,38 +177,25 @@ def daily_activity_summary_of(df: DataFrame, threshold: int = 3) -> DataFrame:
     """One row per UTC day: records, page_views, active_users, frequent_users,
     items_viewed.
 
-    Per-user daily counts are aggregated once and rolled up to the day, and
-    the distinct viewed items come from a second aggregate over page views;
-    both day-level results have one row per day.
+    Each record gives one row for its user and, if it is a page view, one for
+    its item.  Counting these per key and then per day answers everything in
+    one pass over the log.
     """
     rows = one_per_seq(df.select("seq", "user_id", "item_id", "behavior", "ts_ms"))
-    rows = rows.withColumn("day", utc_day("ts_ms"))
-    is_pv = F.col("behavior") == PAGE_VIEW
-    per_user = rows.groupBy("day", "user_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(is_pv, F.lit(1))).alias("pv"),
+    is_pv = F.coalesce(F.col("behavior") == PAGE_VIEW, F.lit(False))
+    user = F.struct(F.lit(True).alias("is_user"), F.col("user_id").alias("key"), is_pv.alias("is_pv"))
+    item = F.struct(F.lit(False).alias("is_user"), F.when(is_pv, F.col("item_id")).alias("key"), is_pv.alias("is_pv"))
+    keys = rows.select(utc_day("ts_ms").alias("day"), F.inline(F.array(user, item)))
+    per_key = keys.where("is_user OR key IS NOT NULL").groupBy("day", "is_user", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_pv").alias("pv")
     )
-    per_day = per_user.groupBy("day").agg(
-        F.sum("n").cast("long").alias("records"),
-        F.sum("pv").cast("long").alias("page_views"),
-        F.count(F.lit(1)).alias("active_users"),
-        F.count(F.when(F.col("n") > threshold, F.lit(1))).alias("frequent_users"),
-    )
-    items = (
-        rows.where(is_pv & F.col("item_id").isNotNull())
-        .select("day", "item_id")
-        .distinct()
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("items_viewed"))
-    )
-    out = per_day.join(items, "day", "left")
-    return out.select(
-        "day",
-        "records",
-        "page_views",
-        "active_users",
-        "frequent_users",
-        F.coalesce(F.col("items_viewed"), F.lit(0)).cast("long").alias("items_viewed"),
+    is_user = F.col("is_user")
+    return per_key.groupBy("day").agg(
+        F.sum(F.when(is_user, F.col("n"))).alias("records"),
+        F.sum(F.when(is_user, F.col("pv"))).alias("page_views"),
+        F.count_if(is_user).alias("active_users"),
+        F.count_if(is_user & (F.col("n") > threshold)).alias("frequent_users"),
+        F.count_if(~is_user).alias("items_viewed"),
     )
 
 
@@ -282,7 +269,7 @@ def hot_items_approx_of(
     n: int = 5,
     size: str = "1 hour",
     slide: str = "5 minutes",
-    max_items_tracked: int = 10_000,
+    max_items_tracked: int = 100_000,
 ) -> DataFrame:
     """Approximate top ``n`` items per sliding window with fixed memory per window.
 

@@ -6,6 +6,7 @@ traffic; each has a built-in equivalent it is tested against.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -177,7 +178,18 @@ def name_lengths(pdf: pd.DataFrame, resource, task_index: int) -> pd.DataFrame:
     )
 
 
-def name_length_map_of(df: DataFrame, setup=None, teardown=None) -> DataFrame:
+def log_start(task_index: int) -> logging.Logger:
+    """Open the task's log, which the mapping and ``log_end`` share."""
+    log = logging.getLogger(f"clicktide.name_lengths.{task_index}")
+    log.info("task %d starts", task_index)
+    return log
+
+
+def log_end(log: logging.Logger, task_index: int) -> None:
+    log.info("task %d ends", task_index)
+
+
+def name_length_map_of(df: DataFrame, setup=log_start, teardown=log_end) -> DataFrame:
     """Map each click to its user name's length with per-task setup and teardown.
 
     Columns: seq, name_length, task_index.

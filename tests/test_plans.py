@@ -78,9 +78,9 @@ def test_top_n_limits_before_the_shuffle(spark, sf_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [behavior.running_sum, clicks.running_max, clicks.running_max_by, clicks.click_rolling_counts]
+    "job", [behavior.running_sum, behavior.daily_activity_summary, clicks.running_max, clicks.running_max_by, clicks.click_rolling_counts]
 )
-def test_running_aggregates_share_one_scan(spark, sf_dir, job):
+def test_the_log_is_scanned_once(spark, sf_dir, job):
     result = job(spark, sf_dir)
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
