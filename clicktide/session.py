@@ -10,6 +10,7 @@ on a laptop or in tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,8 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  If
-    neither is set, a fresh local folder is created and registered; that only
-    suits single-machine runs.
+    neither is set, a fresh local folder is created and registered for a
+    single-machine session; on a cluster, where executors would not share it,
+    that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -52,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="clicktide-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:
