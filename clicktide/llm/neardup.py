@@ -10,6 +10,11 @@ the shingles then verifies every candidate: aligned shingles over all shingles
 of both texts must be ``SIMILARITY`` or more.  Groups are the connected
 components of the verified links.
 
+Where more texts agree than the nearest ones, all are compared with the few
+that have the most links, as copies are often alike only through their
+original.  Texts that agree and are still in different groups after that are
+compared each with each, in blocks that are spread over tasks.
+
 Exact copies are one node from the start.  Null texts and texts of white space
 stand alone.  A text of under five words is one shingle.  Rows with a null
 doc_id take part and never name a group that has another id.
@@ -36,6 +41,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TABLES = 12
 NEIGHBOURS = 4
+#: Texts of a run of equal values that all others in it are compared with, and how often new ones are chosen.
+PIVOTS = 4
+PIVOT_ROUNDS = 2
+#: Texts of a run that one task compares with as many others at a time.
+BLOCK = 1024
 SIGNATURE = 64
 #: Candidates whose signatures agree in a smaller share are not aligned: three standard errors below SIMILARITY.
 SIGNATURE_SHARE = 0.65
@@ -169,30 +179,128 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return made.dropDuplicates(["node"])
 
 
+def _tables(sketches: DataFrame) -> DataFrame:
+    """One row per text and table: value, next (the next table's value), node and signature."""
+    return sketches.select(
+        "node", "signature", F.posexplode("values").alias("t", "value"), F.col("values")
+    ).select("value", F.get("values", (F.col("t") + 1) % TABLES).alias("next"), "node", "signature")
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+
+
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs of nodes (a < b) that lie close together in a table and have like signatures."""
+    """Pairs of nodes (a < b) that lie close together in a table and have like signatures.
+
+    Rows with ``run`` instead name a value whose texts were not all compared
+    with each other: too many have it, or they may lie in two tasks.
+    """
+
+    def rows(a: np.ndarray, b: np.ndarray, runs: np.ndarray) -> pa.RecordBatch:
+        columns = [np.concatenate([x, np.zeros(len(runs), np.int64)]) for x in (a, b)]
+        is_run = np.arange(len(a) + len(runs)) >= len(a)
+        run = pa.array(np.concatenate([np.zeros(len(a), np.int64), runs]), mask=~is_run)
+        return pa.RecordBatch.from_arrays([*(pa.array(x, mask=is_run) for x in columns), run], ["a", "b", "run"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, nodes = np.empty(0, np.int64), np.empty(0, np.int64)
+        reach, none = NEIGHBOURS + 1, np.empty(0, np.int64)
+        values, nodes = none, none
         signatures = np.empty((0, SIGNATURE), np.uint8)
         for batch in batches:
-            new = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-            values = np.concatenate([values[-NEIGHBOURS:], batch["value"].to_numpy()])
-            nodes = np.concatenate([nodes[-NEIGHBOURS:], batch["node"].to_numpy()])
-            signatures = np.concatenate([signatures[-NEIGHBOURS:], new])
+            if not len(batch):
+                continue
+            at_edge = batch["value"].to_numpy()[:1] if not len(values) else none
+            values = np.concatenate([values[-reach:], batch["value"].to_numpy()])
+            nodes = np.concatenate([nodes[-reach:], batch["node"].to_numpy()])
+            signatures = np.concatenate([signatures[-reach:], _signatures(batch["signature"])])
             pairs = []
             for k in range(1, NEIGHBOURS + 1):
                 i = np.flatnonzero(values[k:] == values[:-k])
                 like = (signatures[i] == signatures[i + k]).mean(axis=1) >= SIGNATURE_SHARE
                 pairs.append(np.sort(np.stack([nodes[i[like]], nodes[i[like] + k]]), axis=0))
             a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+            long = values[reach:][values[reach:] == values[:-reach]]
+            yield rows(a[a != b], b[a != b], np.unique(np.concatenate([at_edge, long])))
+        yield rows(none, none, values[-1:])
+
+    ordered = _tables(sketches).repartitionByRange("value", "next", "node").sortWithinPartitions("value", "next", "node")
+    return ordered.mapInArrow(run, "a long, b long, run long").distinct()
+
+
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
 
-    tables = sketches.select(
-        "node", "signature", F.posexplode("values").alias("t", "value"), F.col("values")
-    ).select("value", F.get("values", (F.col("t") + 1) % TABLES).alias("next"), "node", "signature")
-    ordered = tables.repartitionByRange("value", "next", "node").sortWithinPartitions("value", "next", "node")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of runs that hold several groups, with root (the group) and parts (blocks of the run)."""
+    rooted = members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = _written(rooted, "run-members")
+    runs = rooted.groupBy("value").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(F.count("*") / BLOCK).alias("parts")
+    )
+    return rooted.join(small_side(runs.where("least != most").select("value", "parts")), "value")
+
+
+def _pivot_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a < b) of the members and the texts with the most links in their run, where groups differ."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            like = (_signatures(batch["signature"]) == _signatures(batch["other"])).mean(axis=1) >= SIGNATURE_SHARE
+            yield batch.select(["a", "b"]).filter(pa.array(like))
+
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    pivot = F.struct(F.coalesce("links", F.lit(0)).alias("links"), "node", "root", "signature")
+    pivots = members.join(degrees, "node", "left").groupBy("value", F.pmod(F.xxhash64("node"), F.lit(PIVOTS)).alias("nth"))
+    pivots = _written(pivots.agg(F.max(pivot).alias("pivot")).select("value", "pivot"), "pivots")
+    both = members.join(small_side(pivots), "value").where("root != pivot.root")
+    ends = [f("node", "pivot.node").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
+    pairs = both.select(*ends, "signature", F.col("pivot.signature").alias("other"))
+    return pairs.mapInArrow(run, "a long, b long").distinct()
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """All pairs (a < b) of members of a run that are in different groups and have like signatures."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sides in batch["sides"]:
+                left, right = ([side.field(c) for c in ("node", "root", "signature")] for side in (sides[0].values, sides[-1].values))
+                (a, a_root, x), (b, b_root, y) = ((n.to_numpy(), r.to_numpy(), _signatures(s)) for n, r, s in (left, right))
+                equal = np.zeros((len(a), len(b)), np.uint8)
+                for k in range(SIGNATURE):
+                    equal += x[:, k, None] == y[None, :, k]
+                i, j = np.nonzero((equal >= SIGNATURE_SHARE * SIGNATURE) & (a_root[:, None] != b_root))
+                low, high = np.minimum(a[i], b[j]), np.maximum(a[i], b[j])
+                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+
+    block = F.pmod(F.xxhash64("node"), F.col("parts"))
+    blocks = members.groupBy("value", "parts", block.alias("block")).agg(
+        F.collect_list(F.struct("node", "root", "signature")).alias("side")
+    )
+    dealt = blocks.select("value", "block", "side", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    met = dealt.groupBy("value", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    sides = met.agg(F.collect_list("side").alias("sides")).select("sides")
+    return sides.mapInArrow(run, "a long, b long").distinct()
+
+
+def _links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Verified pairs that connect all texts which agree in a table and are alike."""
+    found = _written(_candidates(sketches), "candidates")
+    links = _written(_verified(docs, found.where("run is null").select("a", "b")), "verified")
+    runs = small_side(found.where("run is not null").select(F.col("run").alias("value")).distinct())
+    members = _written(_tables(sketches).select("value", "node", "signature").join(runs, "value", "left_semi"), "runs")
+    for nth in range(PIVOT_ROUNDS + 1):
+        rest = _written(_unsettled(members, links), "unsettled")
+        if rest.isEmpty():
+            break
+        pairs = _written(_pivot_pairs(rest, links) if nth < PIVOT_ROUNDS else _block_pairs(rest), "candidates")
+        links = links.union(_written(_verified(docs, pairs), "verified"))
+        members = rest.select("value", "node", "signature")
+    return links
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -225,12 +333,9 @@ def components(links: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps until nothing moves; each step
     is written to the shared folder, so lineage stays short.
     """
-    spark = links.sparkSession
 
     def written(edges: DataFrame) -> DataFrame:
-        folder = work_folder(spark, "links")
-        edges.write.parquet(folder)
-        return spark.read.parquet(folder)
+        return _written(edges, "links")
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
@@ -251,12 +356,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, group_id (the group's smallest doc_id) and node (equal for equal texts)."""
-    spark = docs.sparkSession
-    folder = work_folder(spark, "sketches")
-    _sketches(docs).write.parquet(folder)
-    pairs_folder = work_folder(spark, "candidates")
-    _candidates(spark.read.parquet(folder)).write.parquet(pairs_folder)
-    roots = components(_verified(docs, spark.read.parquet(pairs_folder)))
+    roots = components(_links(docs, _written(_sketches(docs), "sketches")))
     rows = docs.select("doc_id", _node(F.col("text")).alias("node"))
     firsts = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     rooted = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
