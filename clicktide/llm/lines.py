@@ -34,14 +34,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """Lines with a word: hash, number of words (runs between single spaces), and index among all lines."""
+    """Lines with a word: hash, number of words (runs without white space), and index among all lines."""
 
     def line(x: Column, i: Column) -> Column:
-        spaces = F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit("")))
-        return F.struct(F.xxhash64(x).alias("h"), (spaces + 1).alias("w"), i.alias("i"), F.trim(x).alias("t"))
+        return F.struct(F.xxhash64(x).alias("h"), F.regexp_count(x, F.lit("[^ \\t-\\r]+")).alias("w"), i.alias("i"))
 
-    found = F.filter(F.transform(F.split(text, "\n"), line), lambda s: s["t"] != "")
-    return F.transform(found, lambda s: F.struct(s["h"], s["w"], s["i"]))
+    return F.filter(F.transform(F.split(text, "\n"), line), lambda s: s["w"] > 0)
 
 
 def _chunk_codes(lines: Column, min_words: int) -> Column:

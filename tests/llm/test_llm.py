@@ -82,6 +82,14 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert lines.remove_repeated(frame(spark, [])).count() == 0
 
 
+def test_white_space_does_not_count_as_words(spark):
+    closing = "\n".join(" " * (8 * k) + "}" for k in range(6, 0, -1))
+    table = "\n".join("\t".join(prose(20 + k, 30).split()) for k in range(2))
+    texts = [f"one\n{closing}\n{table}", f"two\n{closing}\nend", f"three\n{table}\nend"]
+    got = {r.doc_id: r.text for r in lines.remove_repeated(frame(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: "three\nend"}
+
+
 def test_near_duplicates(spark):
     base = prose(21, 300).split()
     near = base[:100] + ["changed"] + base[101:]
