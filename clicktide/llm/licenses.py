@@ -4,7 +4,8 @@ Words that occur once in a stretch of text and once in a template are anchors.
 The longest run of anchors in the same order on both sides is kept, and the
 gaps between them are aligned the same way.  A notice is reported when the
 aligned words cover ``min_coverage`` of the template, so changed names, years
-and line breaks do not matter.
+and line breaks do not matter.  The words that tell licenses apart (names,
+versions, conditions such as NC) must be the template's, with none added.
 
 Stretches start and end one template length around the words that every notice
 has one of, so the whole text is searched and only a little of it aligned.
@@ -26,6 +27,15 @@ from clicktide.worker import ship_by_value
 
 ship_by_value(__name__)
 
+_GNU = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+_CC = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Wording of common notices, by SPDX identifier or, where a notice names no license, by its claim.
 TEMPLATES = {
     "Apache-2.0": (
@@ -38,22 +48,50 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted",
     ),
     "BSD": (
+        "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", "Released under the 2-Clause BSD License."),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", "Released under the 3-Clause BSD License."),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
+    "CC0-1.0": ("Licensed under CC0 1.0.", "This work is licensed under a Creative Commons Zero 1.0 Universal License."),
     "all-rights-reserved": ("All rights reserved.",),
 }
+TEMPLATES |= {
+    name: (
+        f"This work is licensed under the GNU {kind}General Public License, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General "
+        f"Public License as published by the Free Software Foundation, either version {version} of the License",
+    )
+    for name, (kind, version) in _GNU.items()
+}
+TEMPLATES |= {
+    f"CC-{short}-{version}": (
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {long} {version} {scope} License.",
+    )
+    for short, long in _CC.items()
+    for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+}
+#: Words that tell licenses apart, besides version numbers.
+NAMES = frozenset(
+    "apache mit isc bsd mozilla eclipse gnu general lesser library affero cc cc0 creative commons zero "
+    "attribution nc sa nd noncommercial commercial sharealike alike noderivatives noderivs derivatives".split()
+)
 #: Every template has one of these words.
 SIGNS = frozenset("licensed license permission redistribution redistribute released reserved".split())
 _WORD = re.compile(r"\w+(?:\.\d+)*")
+_VERSION = re.compile(r"\d{1,2}(?:\.\d+)*")
 _SIGN = re.compile(r"\b(?:licensed?|permission|redistribut(?:e|ion)|released|reserved)\b", re.IGNORECASE)
 
 
@@ -98,25 +136,46 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _words(spans: list[str]) -> list[str]:
+    """In lower case, and version 3.0 as 3."""
+    return [w[:-2] if w.endswith(".0") else w.lower() for w in spans]
+
+
+def _names(tokens: list[str]) -> list[str]:
+    """The words that tell licenses apart, in order."""
+    return [w for w in tokens if w in NAMES or _VERSION.fullmatch(w)]
+
+
 def notices(text: str, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, min_coverage: float = 0.8) -> list[dict]:
     """License, coverage, and start and end (in characters) of each notice; of overlapping ones the longest."""
     if not _SIGN.search(text):
         return []
     spans = [m.span() for m in _WORD.finditer(text)]
-    tokens = [text[a:b].lower() for a, b in spans]
+    tokens = _words([text[a:b] for a, b in spans])
+    present = set(tokens)
     signs = [i for i, w in enumerate(tokens) if w in SIGNS]
     found = []
     for name, wordings in templates.items():
         for wording in wordings:
-            template = [w.lower() for w in _WORD.findall(wording)]
+            template = _words(_WORD.findall(wording))
+            names = _names(template)
+            if not present.issuperset(names):
+                continue
             done = 0
             for sign in signs:
-                start, end = max(done, sign - len(template)), sign + len(template)
-                pairs = align(tokens[start:end], template) if sign >= done else []
-                if len(pairs) >= min_coverage * len(template):
+                if sign < done:
+                    continue
+                # around the sign, then from where the template would start: the first may reach into another notice
+                starts = [sign - len(template)] + [sign - i for i, w in enumerate(template) if w == tokens[sign]]
+                for start in (max(done, x) for x in starts):
+                    pairs = align(tokens[start : sign + len(template)], template)
+                    if len(pairs) < min_coverage * len(template):
+                        continue
                     first, last = start + pairs[0][0], start + pairs[-1][0]
-                    found.append((len(pairs), len(pairs) / len(template), name, first, last))
-                    done = last + 1
+                    if _names(tokens[first : last + 1]) == names:
+                        found.append((len(pairs), len(pairs) / len(template), name, first, last))
+                        done = last + 1
+                        break
     kept: list[tuple] = []
     for notice in sorted(found, key=lambda x: (-x[0], -x[1], x[3])):
         if all(notice[3] > other[4] or notice[4] < other[3] for other in kept):

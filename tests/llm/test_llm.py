@@ -231,6 +231,30 @@ def test_license_notices():
     assert licenses.notices("") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        ("Released under the BSD License", "BSD"),
+        ("Released under the BSD 3-Clause License", "BSD-3-Clause"),
+        ("Licensed under the Mozilla Public License, Version 2.0", "MPL-2.0"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 3.0.", "GPL-3.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under the GNU Free Documentation License, version 3.", None),
+        ("Licensed under the Example License, Version 2.0", None),
+    ],
+)
+def test_licenses_with_like_notices_are_told_apart(text, license):
+    assert [n["license"] for n in licenses.notices(f"Some words. {text}")] == ([license] if license else [])
+
+
+def test_notices_side_by_side():
+    text = "Licensed under the Apache License, Version 2.0. Released under the MIT License. Licensed under CC BY 4.0."
+    assert [n["license"] for n in licenses.notices(text)] == ["Apache-2.0", "MIT", "CC-BY-4.0"]
+
+
 def test_toxic_texts_of_held_out_rows(spark):
     chance = random.Random(9)
     texts = []
