@@ -10,7 +10,8 @@ The trees learn from the pages themselves: where a page marks its parts with
 elements such as ``article`` and ``nav``, those marks are the labels.  Each
 sampled page is also laid out anew, with plain ``div`` elements under common
 class names and with sidebars, notices, forms and comments around the article,
-so that the model does not lean on one way to write a page.
+so that the model does not lean on one way to write a page.  Where no page has
+such marks, the longer texts of the pages serve as articles for new layouts.
 
 Null pages have an empty text.
 """
@@ -150,6 +151,16 @@ def relaid(page: Page, chance: random.Random, others: list[str]) -> str | None:
     return f"<html><body>{f'<div>{body}</div>' if chance.random() < 0.4 else body}</body></html>"
 
 
+def as_article(page: Page) -> Page | None:
+    """The page's longer texts as a marked article under its first text."""
+    texts = [x for x in blocks(page, [True] * len(page.elements)).split("\n") if x]
+    if not texts:
+        return None
+    usual = sum(map(len, texts)) / len(texts)
+    body = "".join(f"<p>{escape(x)}</p>" for x in texts if len(x) >= usual)
+    return parse(f"<html><body><article><h1>{escape(texts[0][:100])}</h1>{body}</article></body></html>")
+
+
 def _exported(model) -> list[tuple]:
     """Weight, and feature, threshold, children and value of every node, of each tree."""
     out = []
@@ -171,13 +182,20 @@ def _exported(model) -> list[tuple]:
 
 
 def learn(pages: DataFrame, sample_pages: int = 300, trees: int = 12, depth: int = 4, seed: int = 5) -> Model:
-    """Fit the trees on about ``sample_pages`` pages and one new layout of each."""
-    total = pages.count()
-    sample = pages.select("html").where("html is not null").sample(min(1.0, sample_pages / max(1, total)), seed)
-    parsed = [parse(r["html"]) for r in sample.limit(2 * sample_pages).collect()]
+    """Fit the trees on about ``sample_pages`` pages that mark their main text and new layouts of each."""
+
+    def sampled(rows: DataFrame) -> list[Page]:
+        share = min(1.0, sample_pages / max(1, rows.count()))
+        found = rows.sample(share, seed).limit(2 * sample_pages).collect() or rows.limit(sample_pages).collect()
+        return [parse(r["html"]) for r in found]
+
+    filled = pages.select("html").where("html is not null")
+    parsed = sampled(filled.where(F.col("html").rlike("(?i)<(?:article|main)[\\s/>]"))) or sampled(filled)
     chance = random.Random(seed)
     others = [x[:300] for page in parsed for x in blocks(page, [True] * len(page.elements)).split("\n") if x]
     marked = [page for page in parsed if any(n in e.names for e in page.elements for n in MAIN)]
+    if not marked:
+        marked = [article for page in parsed if (article := as_article(page))]
     new = [relaid(page, chance, others) for page in marked for _ in range(2)]
     relabelled = [parse(html) for html in new if html]
     for page in relabelled:  # a main part under a class name is main too
@@ -204,7 +222,9 @@ def learn(pages: DataFrame, sample_pages: int = 300, trees: int = 12, depth: int
 
 
 def log_odds(model: Model, x: np.ndarray) -> np.ndarray:
-    """Log odds of main text for each row of features."""
+    """Log odds of main text for each row of features; without trees all of it is main text."""
+    if not model.trees:
+        return np.ones(len(x))
     total = np.zeros(len(x))
     for weight, feature, threshold, children, value in model.trees:
         at = np.zeros(len(x), int)

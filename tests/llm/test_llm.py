@@ -287,6 +287,26 @@ def test_main_text_of_pages(spark):
     assert got[60] == f"New\n{text} end" and got[61] == ""
 
 
+def test_main_text_of_pages_without_marks(spark):
+    def page(i):
+        menu = "".join(f"<li><a href='/{k}'>{prose(k, 2)}</a></li>" for k in range(5))
+        body = "".join(f"<p>{prose(100 * i + k, 40)}</p>" for k in range(3))
+        return f"<body><div class=menu><ul>{menu}</ul></div><div class=content>{body}</div><div class=footer>(c) Us</div></body>"
+
+    df = spark.createDataFrame([(i, "u", page(i)) for i in range(40)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.main_text(df, html_text.learn(df)).collect()}
+    assert got == {i: "\n".join(prose(100 * i + k, 40) for k in range(3)) for i in range(40)}
+
+
+def test_rare_marked_pages_are_learned_from(spark, monkeypatch):
+    pages = [(f"<div>{prose(i, 30)}</div>",) for i in range(400)] + [(f"<article><p>{prose(9, 30)}</p></article>",)]
+    seen = []
+    monkeypatch.setattr(html_text, "name_evidence", lambda found, answers: seen.extend(found) or {})
+    html_text.learn(spark.createDataFrame(pages, "html string"), sample_pages=5)
+    assert any("<article>" in e.names for page in seen for e in page.elements)
+    assert not any(prose(0, 30) in run[1] for page in seen for run in page.runs)
+
+
 def test_blocks_of_broken_markup():
     page = parse("<ul><li>a<li>b <b>c</b></ul><script>'</p>'</script>x &lt; y<!-- z --><p>q<p>r")
     assert blocks(page, [True] * len(page.elements)) == "a\nb c\nx < y\nq\nr"
