@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.timefmt import utc_day
 from clicktide.operators.dedup import one_per_seq
+from clicktide.operators.rolling import DEFAULT_CHUNK_ROWS, Running, running
 from clicktide.operators.sessions import session_starts
 from clicktide.sources.behavior_csv import parse_lines
 from clicktide.sources.tables import read_table
@@ -126,7 +127,7 @@ def session_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_page_paths_of(read_table(spark, data_dir, "click_events"))
 
 
-def late_rows_by_source_of(df: DataFrame) -> DataFrame:
+def late_rows_by_source_of(df: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """How far lines of each behaviour CSV file lie behind the file's event-time clock, per hour of the clock.
 
     The clock is the greatest event time so far in the file.  Columns:
@@ -134,8 +135,8 @@ def late_rows_by_source_of(df: DataFrame) -> DataFrame:
     hours_share, max_behind_s.
     """
     good = parse_lines(df).where(F.col("reason").isNull() & F.col("epoch_seconds").between(FIRST_SECOND, LAST_SECOND))
-    so_far = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    clocked = good.select("file_name", "epoch_seconds", F.max("epoch_seconds").over(so_far).alias("clock"))
+    clock = Running("clock", F.col("epoch_seconds"), "max")
+    clocked = running(good.select("file_name", "line_no", "epoch_seconds"), ["file_name"], "line_no", [clock], chunk_rows=chunk_rows)
     behind = F.col("clock") - F.col("epoch_seconds")
     hour = F.timestamp_seconds(F.col("clock") - F.pmod(F.col("clock"), F.lit(3600)))
     counts = clocked.groupBy("file_name", hour.alias("hour")).agg(

@@ -4,6 +4,7 @@ import pytest
 
 from clicktide.plans import behavior, behavior_csv, clicks, journeys, misc, words
 from clicktide.plans.reference_sql import jobs_with_reference_sql, reference_sql
+from clicktide.sources.tables import read_table
 from compare import assert_same_rows
 
 JOBS = {
@@ -88,6 +89,7 @@ CHUNKED = {
     "running_max_by": lambda s, d: clicks.running_max_by_of(clicks._clicks(s, d), chunk_rows=1000),
     "count_window": lambda s, d: clicks.count_window_of(clicks._clicks(s, d), chunk_rows=333),
     "late_rows_audit": lambda s, d: clicks.late_rows_audit_of(clicks._clicks(s, d), chunk_rows=1024),
+    "late_rows_by_source": lambda s, d: journeys.late_rows_by_source_of(read_table(s, d, "behavior_csv"), chunk_rows=100),
     "session_clicks": lambda s, d: clicks.session_clicks_of(clicks._clicks(s, d), bucket_ms=60_000),
     "running_sum": lambda s, d: behavior.running_sum_of(behavior._log(s, d), chunk_rows=2000),
     "out_of_order_pv": lambda s, d: behavior.out_of_order_pv_of(behavior._log(s, d), chunk_rows=700),
