@@ -19,6 +19,10 @@ import sys
 from clicktide.jobs import JOBS
 from clicktide.session import build_session
 from clicktide.streaming import continuous
+from clicktide.streaming.click_folds import ClickFolds, SessionFolds
+from clicktide.streaming.click_timers import ClickTimers
+from clicktide.streaming.live_reports import LiveReports
+from clicktide.streaming.user_totals import UserTotals
 
 CONTINUOUS = {
     "click-ingest": continuous.ClickIngest,
@@ -37,6 +41,11 @@ CONTINUOUS = {
     "count-windows": continuous.CountWindows,
     "running-word-counts": continuous.RunningWordCounts,
     "click-text-sink": continuous.ClickTextSink,
+    "live-reports": LiveReports,
+    "click-timers": ClickTimers,
+    "user-totals": UserTotals,
+    "click-folds": ClickFolds,
+    "session-folds": SessionFolds,
 }
 
 

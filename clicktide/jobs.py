@@ -117,7 +117,7 @@ def top_urls_report_job(spark, input_path, out, n=2, size="20 seconds", slide="5
         ranked.unpersist()
 
 
-def visit_fanout_job(spark, input_path, out, first_user="svc_probe", second_user=None):
+def visit_fanout_job(spark, input_path, out, first_user="svc_probe", second_user="SVC_PROBE"):
     """One folder per label (``label=mapped``, ``label=first``, ...) from one scan."""
     fanned = clicks.visit_fanout(spark, input_path, first_user=first_user, second_user=second_user)
     fanned.write.mode("errorifexists").partitionBy("label").parquet(out)

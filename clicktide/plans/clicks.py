@@ -253,7 +253,7 @@ def click_arrival_timers(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return click_arrival_timers_of(_clicks(spark, data_dir), **kw)
 
 
-def visit_fanout_of(df: DataFrame, first_user: str = "svc_probe", second_user: str | None = None) -> DataFrame:
+def visit_fanout_of(df: DataFrame, first_user: str = "svc_probe", second_user: str | None = "SVC_PROBE") -> DataFrame:
     """One input, three labelled outputs, from a single scan.
 
     ``mapped`` holds a visit sentence per click; ``first`` and ``second`` the

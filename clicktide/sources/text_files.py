@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -19,14 +19,10 @@ def _folder_marker(folder: str) -> str:
     return path.rstrip("/") + "/"
 
 
-def relative_name(file_path: Column, folder: str, encoded: bool = True) -> Column:
-    """Path of a scanned file relative to ``folder``.
-
-    ``_metadata.file_path`` is URI-encoded (``encoded=True``); the ``path``
-    column of the ``binaryFile`` source is not.
-    """
+def relative_name(file_path: Column, folder: str) -> Column:
+    """Path of a scanned file (``_metadata.file_path``, URI-encoded) relative to ``folder``."""
     marker = _folder_marker(folder)
-    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B")) if encoded else file_path
+    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
     pos = F.instr(decoded, marker)
     return F.when(pos > 0, decoded.substr(pos + F.lit(len(marker)), F.length(decoded))).otherwise(
         decoded
@@ -46,28 +42,34 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+def split_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Lines of a text scan with their file and part of the file: file_name, split (its first byte), line."""
+    return lines.select(
+        relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
+    )
 
 
-def numbered_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Whole files (``binaryFile`` rows) to one row per line: file_name, line_no, line.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of every file from 1: file_name, line_no, line.
 
-    Content is decoded as UTF-8 and split at line feeds; a final line feed
-    ends the last line rather than starting an empty one.  Each file is one
-    value, so this suits files of bounded size such as hourly log shards.
+    ``lines`` comes from ``split_lines``, directly or as a micro-batch.  Spark
+    reads a large file in splits, by several tasks.  The lines of each split are
+    counted first, and the counts added up along the file say at which number a
+    split starts, so no task reads more than a split.
     """
-    text = F.col("content").cast("string")
-    body = F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
-    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return files.select(
-        relative_name(F.col("path"), folder, encoded=False).alias("file_name"),
-        F.posexplode(lines).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    starts = splits.select("file_name", "split", (before + 1 - F.col("first")).alias("shift"))
+    numbered = placed.join(starts, ["file_name", "split"])
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Every line of every file under ``folder`` with its 1-based number."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = text_reader(spark)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return numbered_lines(reader.load(folder).select("path", "content"), folder)
+    return numbered_lines(split_lines(reader.text(folder), folder))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.sources import behavior_csv as csv
+from clicktide.sources.text_files import numbered_lines
 from clicktide.streaming import sinks, sources
 
 _SEQ_CLOCK_OFFSET = 1 << 40
@@ -107,7 +108,7 @@ class CsvIngest:
         self.quarantine = sinks.VersionedTable(quarantine)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = csv.parse_lines(batch).persist()
+        parsed = csv.parse_lines(numbered_lines(batch)).persist()
         try:
             self.records.write_batch(
                 parsed.where(F.col("reason").isNull()).select(*csv.RECORD_COLUMNS), batch_id
@@ -129,7 +130,7 @@ class CsvIngest:
         max_files_per_trigger: int | None = None,
         available_now: bool = True,
     ) -> StreamingQuery:
-        lines = sources.numbered_line_stream(spark, landing, max_files_per_trigger)
+        lines = sources.split_line_stream(spark, landing, max_files_per_trigger)
         return sinks.run(lines, checkpoint, "append", sink=self, available_now=available_now)
 
     def read_records(self, spark: SparkSession) -> DataFrame:

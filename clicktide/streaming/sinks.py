@@ -57,9 +57,13 @@ class VersionedTable:
         df = self._read(spark, schema)
         return df.drop("batch_id")
 
-    def read_latest(self, spark: SparkSession, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-        """For each key, the row of the greatest batch id (the current value)."""
-        df = self._with_snapshot(spark, self._read(spark, schema))
+    def read_latest(
+        self, spark: SparkSession, keys: Sequence[str], schema: str | None = None, before: int | None = None
+    ) -> DataFrame:
+        """For each key, the row of the greatest batch id (the current value), or of the greatest below ``before``."""
+        df = self._with_snapshot(spark, self._read(spark, schema), before)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
         return self._latest(df, keys)
 
     @staticmethod
@@ -75,8 +79,11 @@ class VersionedTable:
         rows = read_or_empty(spark, os.path.join(self.path, "_snapshots", "manifest"), "upto long").collect()
         return sorted(r.upto for r in rows)
 
-    def _with_snapshot(self, spark: SparkSession, batches: DataFrame) -> DataFrame:
-        ids = self._snapshot_ids(spark)
+    def has_snapshot(self, spark: SparkSession, upto: int) -> bool:
+        return upto in self._snapshot_ids(spark)
+
+    def _with_snapshot(self, spark: SparkSession, batches: DataFrame, before: int | None = None) -> DataFrame:
+        ids = [i for i in self._snapshot_ids(spark) if before is None or i < before]
         if not ids:
             return batches
         upto = ids[-1]

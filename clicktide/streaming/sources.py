@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicktide import schemas
-from clicktide.sources.text_files import BINARY_FILE, numbered_lines, relative_name
+from clicktide.sources.text_files import relative_name, split_lines
 
 
 def _reader(spark: SparkSession, max_files_per_trigger: int | None):
@@ -48,13 +48,12 @@ def text_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return df.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"), "value")
 
 
-def numbered_line_stream(
+def split_line_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One row per line of text files landing in ``folder``: file_name, line_no, line.
+    """One row per line of text files landing in ``folder``: file_name, split, line.
 
-    Line numbers need the whole file, so each file is read whole (the
-    ``binaryFile`` source) and numbered as in ``read_numbered_lines``.
+    ``numbered_lines`` turns a micro-batch of it into numbered lines; a file
+    lies in one micro-batch.
     """
-    df = _reader(spark, max_files_per_trigger).format("binaryFile").schema(BINARY_FILE).load(folder)
-    return numbered_lines(df, folder)
+    return split_lines(_reader(spark, max_files_per_trigger).option("lineSep", "\n").text(folder), folder)
