@@ -13,7 +13,9 @@ components of the verified links.
 Where more texts agree than the nearest ones, all are compared with the few
 that have the most links, as copies are often alike only through their
 original.  Texts that agree and are still in different groups after that are
-compared each with each, in blocks that are spread over tasks.
+compared each with each, in blocks that are spread over tasks.  Blocks compare
+signatures, then count common shingles, which no alignment can exceed, so texts
+that merely share a template or a passage are told apart without becoming rows.
 
 Exact copies are one node from the start.  Null texts and texts of white space
 stand alone.  A text of under five words is one shingle.  Rows with a null
@@ -44,8 +46,9 @@ NEIGHBOURS = 4
 #: Texts of a run of equal values that all others in it are compared with, and how often new ones are chosen.
 PIVOTS = 4
 PIVOT_ROUNDS = 2
-#: Texts of a run that one task compares with as many others at a time.
-BLOCK = 1024
+#: Texts of a run that one task compares with as many others at a time, and the bytes of their shingles.
+BLOCK = 2048
+BLOCK_BYTES = 1 << 23
 SIGNATURE = 64
 #: Candidates whose signatures agree in a smaller share are not aligned: three standard errors below SIMILARITY.
 SIGNATURE_SHARE = 0.65
@@ -92,12 +95,13 @@ def sketch(hashes: np.ndarray) -> tuple[np.ndarray, bytes]:
     low = np.full(SIGNATURE, np.iinfo(np.uint64).max)
     for i in range(0, len(labelled), 2048):
         low = np.minimum(low, np.multiply.outer(_SIGNATURE_FACTORS, labelled[i : i + 2048]).min(axis=1))
-    values = np.empty(TABLES, np.uint64)
-    for t, factor in enumerate(_TABLE_FACTORS):
-        ranks = labelled * factor
-        pair = np.sort(np.argpartition(ranks, 1)[:2]) if len(ranks) > 1 else np.array([0, 0])
-        values[t] = labelled[pair[0]] * np.uint64(3) + labelled[pair[1]] * np.uint64(5) + np.uint64(t)
-    return _mixed(values), (low >> np.uint64(56)).astype(np.uint8).tobytes()
+    pairs = np.zeros((TABLES, 2), np.int64)
+    if len(labelled) > 1:
+        for t, factor in enumerate(_TABLE_FACTORS):
+            pairs[t] = np.sort(np.argpartition(labelled * factor, 1)[:2])
+    first, second = labelled[pairs.T]
+    values = _mixed(first * np.uint64(3) + second * np.uint64(5) + np.arange(TABLES, dtype=np.uint64))
+    return values, (low >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
 def _aligned(a: list[int], b: list[int], band: int) -> int:
@@ -234,17 +238,20 @@ def _written(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
-def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of runs that hold several groups, with root (the group) and parts (blocks of the run)."""
-    rooted = members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rooted = _written(rooted, "run-members")
-    runs = rooted.groupBy("value").agg(
-        F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(F.count("*") / BLOCK).alias("parts")
-    )
-    return rooted.join(small_side(runs.where("least != most").select("value", "parts")), "value")
+def _members(sketches: DataFrame, runs: DataFrame) -> DataFrame:
+    """value, node, signature and values (of all tables) of the texts in ``runs``."""
+    members = sketches.select(F.explode("values").alias("value"), "node", "signature", "values")
+    return _written(members.join(runs, "value", "left_semi"), "runs")
+
 
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of runs that hold several groups, with root (the group)."""
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("value").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    return rooted.join(small_side(_written(several.select("value"), "several-groups")), "value")
 
-def _pivot_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+
+def _pivot_pairs(docs: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
     """Pairs (a < b) of the members and the texts with the most links in their run, where groups differ."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,55 +269,104 @@ def _pivot_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long").distinct()
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """All pairs (a < b) of members of a run that are in different groups and have like signatures."""
+class _Side:
+    """One block of a run: its texts' nodes, groups, signatures, table values and sorted shingles."""
+
+    def __init__(self, texts: pa.StructArray):
+        self.node, self.root = (texts.field(c).to_numpy() for c in ("node", "root"))
+        self.signature = _signatures(texts.field("signature"))
+        self.values = np.array(texts.field("values").to_pylist(), np.int64)
+        shingle_bytes = texts.field("shingles").to_pylist()
+        self.length = np.array([len(b) // 4 for b in shingle_bytes])
+        self.start = np.cumsum(self.length) - self.length
+        self.shingles = np.frombuffer(b"".join(shingle_bytes), np.uint32)
+
+    def alike(self, k: int, other: _Side, near: np.ndarray) -> np.ndarray:
+        """Those of the other side's texts ``near`` that share enough shingles with text ``k``."""
+        own = self.shingles[self.start[k] : self.start[k] + self.length[k]]
+        length = other.length[near]
+        first = np.cumsum(length) - length
+        theirs = other.shingles[np.repeat(other.start[near] - first, length) + np.arange(length.sum())]
+        common = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        shared = np.add.reduceat(common, first, dtype=np.int64)
+        return near[shared >= SIMILARITY * (len(own) + length - shared)]
+
+
+def _block_pairs(docs: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs (a < b) of members of a run that are in different groups and share enough shingles."""
+
+    def sorted_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [np.sort((_labelled(shingles(t)) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(made, pa.binary())], ["node", "shingles"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sides in batch["sides"]:
-                left, right = ([side.field(c) for c in ("node", "root", "signature")] for side in (sides[0].values, sides[-1].values))
-                (a, a_root, x), (b, b_root, y) = ((n.to_numpy(), r.to_numpy(), _signatures(s)) for n, r, s in (left, right))
-                equal = np.zeros((len(a), len(b)), np.uint8)
+            for value, sides in zip(batch["value"].to_pylist(), batch["sides"]):
+                left, right = _Side(sides[0].values), _Side(sides[-1].values)
+                table = int(np.flatnonzero(left.values[0] == value)[0])
+                equal = np.zeros((len(left.node), len(right.node)), np.uint8)
                 for k in range(SIGNATURE):
-                    equal += x[:, k, None] == y[None, :, k]
-                i, j = np.nonzero((equal >= SIGNATURE_SHARE * SIGNATURE) & (a_root[:, None] != b_root))
-                low, high = np.minimum(a[i], b[j]), np.maximum(a[i], b[j])
-                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
-
+                    equal += left.signature[:, k, None] == right.signature[None, :, k]
+                low, high = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+                for k, node in enumerate(left.node):
+                    wanted = (equal[k] >= SIGNATURE_SHARE * SIGNATURE) & (right.root != left.root[k])
+                    if len(sides) == 1:
+                        wanted[:k] = False
+                    # Texts that agree in an earlier table as well are compared there.
+                    near = np.flatnonzero(wanted)
+                    near = near[~(right.values[near, :table] == left.values[k, :table]).any(axis=1)]
+                    if len(near):
+                        found = right.node[left.alike(k, right, near)]
+                        low.append(np.minimum(found, node))
+                        high.append(np.maximum(found, node))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (low, high)], ["a", "b"])
+
+    long = _texts(docs, members.select("node").distinct()).mapInArrow(sorted_shingles, "node long, shingles binary")
+    members = _written(members.join(long, "node"), "run-shingles")
+    size = F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("shingles")) / BLOCK_BYTES)
+    parts = _written(members.groupBy("value").agg(F.ceil(size).alias("parts")), "run-parts")
+    members = members.join(small_side(parts), "value")
     block = F.pmod(F.xxhash64("node"), F.col("parts"))
     blocks = members.groupBy("value", "parts", block.alias("block")).agg(
-        F.collect_list(F.struct("node", "root", "signature")).alias("side")
+        F.collect_list(F.struct("node", "root", "signature", "values", "shingles")).alias("side")
     )
     dealt = blocks.select("value", "block", "side", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
     met = dealt.groupBy("value", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    sides = met.agg(F.collect_list("side").alias("sides")).select("sides")
+    sides = met.agg(F.collect_list("side").alias("sides")).select("value", "sides")
     return sides.mapInArrow(run, "a long, b long").distinct()
 
 
-def _links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Verified pairs that connect all texts which agree in a table and are alike."""
+def _roots(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """node and root (the group) of the texts that agree in a table with a text that is alike, directly or through others."""
     found = _written(_candidates(sketches), "candidates")
     links = _written(_verified(docs, found.where("run is null").select("a", "b")), "verified")
+    roots = components(links)
     runs = small_side(found.where("run is not null").select(F.col("run").alias("value")).distinct())
-    members = _written(_tables(sketches).select("value", "node", "signature").join(runs, "value", "left_semi"), "runs")
-    for nth in range(PIVOT_ROUNDS + 1):
-        rest = _written(_unsettled(members, links), "unsettled")
-        if rest.isEmpty():
-            break
-        pairs = _written(_pivot_pairs(rest, links) if nth < PIVOT_ROUNDS else _block_pairs(rest), "candidates")
-        links = links.union(_written(_verified(docs, pairs), "verified"))
-        members = rest.select("value", "node", "signature")
-    return links
+    members = _members(sketches, runs)
+    rest, in_vain = None, None
+    for find in (_pivot_pairs, _pivot_pairs, _block_pairs):
+        if find is in_vain:
+            continue
+        rest = rest or _written(_unsettled(members, roots), "unsettled")
+        new = _written(_verified(docs, _written(find(docs, rest, links), "candidates")), "verified")
+        if new.isEmpty():
+            in_vain = find
+            continue
+        links, rest = links.union(new), None
+        roots = components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).union(new))
+    return roots
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and text (UTF-8) of the different texts among ``nodes``."""
+    texts = docs.select(_node(F.col("text")).alias("node"), F.col("text").cast("binary").alias("text"))
+    return texts.join(small_side(nodes), "node", "left_semi").dropDuplicates(["node"])
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts align well enough."""
-    spark = docs.sparkSession
-    ends = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    folder = work_folder(spark, "candidate-texts")
-    texts = docs.select(_node(F.col("text")).alias("node"), F.col("text").cast("binary").alias("text"))
-    texts.join(ends, "node", "left_semi").dropDuplicates(["node"]).write.parquet(folder)
-    texts = spark.read.parquet(folder)
+    texts = _written(_texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "candidate-texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -356,7 +412,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, group_id (the group's smallest doc_id) and node (equal for equal texts)."""
-    roots = components(_links(docs, _written(_sketches(docs), "sketches")))
+    roots = _roots(docs, _written(_sketches(docs), "sketches"))
     rows = docs.select("doc_id", _node(F.col("text")).alias("node"))
     firsts = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     rooted = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -370,8 +426,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Rows with a null doc_id stay; so do rows that repeat the doc_id of one that stays.
     """
-    gone = near_duplicates(docs).where("doc_id != group_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(small_side(gone), docs["doc_id"] == F.col("gone"), "left_anti")
+    gone = near_duplicates(docs).where("doc_id != group_id").select("doc_id").distinct()
+    return docs.join(small_side(_written(gone, "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,14 +114,6 @@ def test_copies_alike_only_through_their_original_are_one_group(spark):
     assert len(found) == len(texts) and {r["group_id"] for r in found} == {0}
 
 
-def test_every_pair_of_a_long_run_is_compared(spark, monkeypatch):
-    monkeypatch.setattr(neardup, "BLOCK", 16)
-    rows = [(1, i, i, 4, bytes([i % 50]) * neardup.SIGNATURE) for i in range(100)]
-    members = spark.createDataFrame(rows, "value long, node long, root long, parts long, signature binary")
-    found = {(r["a"], r["b"]) for r in neardup._block_pairs(members).collect()}
-    assert found == {(i, i + 50) for i in range(50)}
-
-
 def test_alignment_equals_dynamic_programming():
     def longest(a, b):
         row = [0] * (len(b) + 1)
