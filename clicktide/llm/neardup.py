@@ -165,7 +165,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 def _node(text: Column) -> Column:
     """Equal for equal texts; null for texts that stand alone."""
-    return F.when(F.length(F.trim(F.translate(text, "\t\n\x0b\f\r", "     "))) > 0, F.xxhash64(text))
+    return F.when(F.ltrim(text, F.lit(" \t\n\x0b\f\r")) != "", F.xxhash64(text))
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
