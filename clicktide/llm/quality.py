@@ -81,16 +81,16 @@ def repeated_words(words: Column) -> Column:
     return _let(words, windows)
 
 
-#: What the rules look at: measures of a non-null text.
-MEASURES: dict[str, Callable[[Column], Column]] = {
-    "n_chars": F.char_length,
-    "n_words": lambda t: F.size(words_of(t)),
-    "word_chars": lambda t: F.char_length(F.array_join(words_of(t), "")),
-    "n_symbols": symbol_count,
-    "n_upper": lambda t: F.regexp_count(t, F.lit("\\p{Lu}")),
-    "n_dup_lines": duplicate_lines,
-    "n_lines": lambda t: F.size(F.split(t, "\n")),
-    "n_repeat_words": lambda t: repeated_words(words_of(t)),
+#: What the rules look at: measures of a non-null text and its words.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_chars": lambda t, w: F.char_length(t),
+    "n_words": lambda t, w: F.size(w),
+    "word_chars": lambda t, w: F.char_length(F.array_join(w, "")),
+    "n_symbols": lambda t, w: symbol_count(t),
+    "n_upper": lambda t, w: F.regexp_count(t, F.lit("\\p{Lu}")),
+    "n_dup_lines": lambda t, w: duplicate_lines(t),
+    "n_lines": lambda t, w: F.size(F.split(t, "\n")),
+    "n_repeat_words": lambda t, w: repeated_words(w),
 }
 
 
@@ -116,14 +116,14 @@ STYLE_RULES = (
 
 
 class _OfText(dict):
-    """Measures built from a text column when a rule asks for them."""
+    """Measures of a text that are built when a rule asks for them, so a cascade computes no more than it needs."""
 
-    def __init__(self, text: Column):
-        super().__init__()
-        self._text = text
+    def __init__(self, text: Column, words: Column, known: Mapping[str, Column] | None = None):
+        super().__init__(known or {})
+        self._text, self._words = text, words
 
     def __missing__(self, name: str) -> Column:
-        return MEASURES[name](self._text)
+        return MEASURES[name](self._text, self._words).cast("long")
 
 
 def order_rules(
@@ -137,14 +137,24 @@ def order_rules(
     if not total:
         return list(rules)
     share = min(1.0, sample_rows / total)
-    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).sample(share, seed).persist()
+    words = words_of(F.coalesce("text", F.lit("")))
+    sample = docs.select(F.coalesce("text", F.lit("")).alias("text"), words.alias("words")).sample(share, seed).persist()
+
+    def run(rejects: Column) -> tuple[int, float]:
+        """Rows rejected, and seconds: the shorter of two runs, as the first one also compiles."""
+        seconds = []
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = sample.select(F.count_if(rejects)).first()[0]
+            seconds.append(time.perf_counter() - began)
+        return rejected, min(seconds)
+
     try:
-        sample.count()
+        idle = run(F.col("text").isNull())[1]
         rate = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.select(F.count_if(rule.rejects(_OfText(F.col("text"))))).first()[0]
-            rate[rule.name] = rejected / (time.perf_counter() - began)
+            rejected, seconds = run(rule.rejects(_OfText(F.col("text"), F.col("words"))))
+            rate[rule.name] = rejected / max(seconds - idle, 1e-3)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda rule: -rate[rule.name])
@@ -161,8 +171,8 @@ def failed_rule(measures: Mapping[str, Column], rules: Sequence[Rule]) -> Column
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + STYLE_RULES) -> DataFrame:
     """The documents that pass every rule, all columns unchanged."""
-    text = F.coalesce(docs["text"], F.lit(""))
-    return docs.where(failed_rule(_OfText(text), order_rules(docs, rules)).isNull())
+    text, ordered = F.coalesce(docs["text"], F.lit("")), order_rules(docs, rules)
+    return docs.where(_let(words_of(text), lambda words: failed_rule(_OfText(text, words), ordered)).isNull())
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = STYLE_RULES) -> DataFrame:
@@ -173,20 +183,13 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = STYLE_RULES) -> DataFrame:
     """
     rules = order_rules(docs, rules)
     of_words = ("n_words", "word_chars", "n_repeat_words")
-    of_text = ("n_symbols", "n_dup_lines", "n_upper", "n_lines", "n_chars")
-
-    def word_measures(words: Column) -> Column:
-        return F.struct(
-            F.size(words).alias("n_words"),
-            F.char_length(F.array_join(words, "")).alias("word_chars"),
-            repeated_words(words).alias("n_repeat_words"),
-        )
-
     text = F.coalesce("text", F.lit(""))
+    counted = _let(words_of(text), lambda words: F.struct(*(MEASURES[m](text, words).cast("long").alias(m) for m in of_words)))
     measured = docs.select(
-        "doc_id", _let(words_of(text), word_measures).alias("w"), *(MEASURES[m](text).alias(m) for m in of_text)
+        "doc_id", text.alias("text"), counted.alias("w"), symbol_count(text).alias("n_symbols"), duplicate_lines(text).alias("n_dup_lines")
     )
-    measures = {m: F.col(f"w.{m}") for m in of_words} | {m: F.col(m) for m in of_text}
+    known = {m: F.col(f"w.{m}") for m in of_words} | {m: F.col(m).cast("long") for m in ("n_symbols", "n_dup_lines")}
+    measures = _OfText(F.col("text"), words_of(F.col("text")), known)
     base = failed_rule(measures, BASE_RULES)
     reason = F.coalesce(base, failed_rule(measures, rules))
     reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
