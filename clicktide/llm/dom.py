@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -27,14 +28,18 @@ CLOSES = {
     "td": (("td", "th"), ("tr", "table")),
     "th": (("td", "th"), ("tr", "table")),
 }
+#: A tag ends before the next ``<`` outside quotes, so that each character is read once however many tags stay open.
+_REST = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>"
-    r"|<[!?/][^>]*>",
+    rf"|<({'|'.join(HIDDEN)})\b{_REST}>.*?(?:</\1\s*>|(?=<body\b)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/<>]*+)({_REST})>"
+    r"|<[!?/][^<>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Parts of an article whose ids are often made from their words and say nothing about their role.
+_CONTENT = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th tr table figure blockquote pre span a".split())
+_NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
 
 
@@ -61,6 +66,7 @@ class Page:
 def parse(html: str) -> Page:
     page = Page()
     elements, at, position, fresh = page.elements, 0, 0, True
+    opened: Counter[str] = Counter()
 
     def text(piece: str) -> None:
         nonlocal fresh
@@ -70,10 +76,12 @@ def parse(html: str) -> Page:
 
     def close(tags: tuple[str, ...], stop: tuple[str, ...]) -> None:
         nonlocal at
-        k = at
+        k = at if any(opened[tag] for tag in tags) else 0
         while k > 0 and elements[k].tag not in stop:
             if elements[k].tag in tags:
-                at = elements[k].parent
+                while at != elements[k].parent:
+                    opened[elements[at].tag] -= 1
+                    at = elements[at].parent
                 return
             k = elements[k].parent
 
@@ -94,10 +102,12 @@ def parse(html: str) -> Page:
                 close(*CLOSES[tag])
             elif tag in BLOCKS:
                 close(("p",), ("td", "th", "li", "div", "section", "article"))
-            names = [w for m in _NAMES.findall(token[4]) for w in _PARTS.findall("".join(m).lower())]
+            given = [m[1:] for m in _NAMES.findall(token[4]) if tag not in _CONTENT or m[0].lower() != "id"]
+            names = [w for m in given for w in _PARTS.findall("".join(m).lower())]
             parent = elements[at]
             elements.append(Element(tag, at, parent.depth + 1, (f"<{tag}>", *names), 0, parent.children))
             parent.children += 1
+            opened[tag] += 1
             at = len(elements) - 1
             if tag in ("td", "th"):
                 text(" ")

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -124,6 +125,29 @@ def features(page: Page, names: dict[str, float]) -> np.ndarray:
     return np.array(out, np.float64)
 
 
+def content_part(text: str, chance: random.Random) -> str:
+    """``text`` as one part of an article: mostly a paragraph, else a heading, a list, links or a table."""
+    text, kind = escape(text), chance.random()
+    if kind < 0.7:
+        return f"<p>{text}</p>"
+    if kind < 0.8:
+        return f'<h2 id="{chance.choice(sorted(BOILERPLATE)).strip("<>")}">{text[:60]}</h2>'
+    if kind < 0.9:
+        return "<ul>" + "".join(f'<li><a href="/x">{text[i : i + 30]}</a></li>' for i in (0, 30, 60)[: chance.randint(1, 3)]) + "</ul>"
+    if kind < 0.95:
+        return f"<ol><li>{text}</li><li>{text[:80]}</li></ol>"
+    return f"<table><tr><th>{text[:20]}</th><td>{text[:40]}</td></tr><tr><td>1</td><td>{text[20:50]}</td></tr></table>"
+
+
+def enriched(html: str, chance: random.Random, others: list[str]) -> str:
+    """The page with a few more parts between the paragraphs of its article."""
+    article = re.search(r"(?is)<(article|main)[\s>].*</\1>", html)
+    places = [m.end() for m in re.finditer(r"(?i)</(?:p|h1)>", html) if article and article.start() < m.start() < article.end()]
+    for at in sorted(chance.sample(places, min(3, len(places))), reverse=True):
+        html = html[:at] + "".join(content_part(chance.choice(others), chance) for _ in range(3)) + html[at:]
+    return html
+
+
 def relaid(page: Page, chance: random.Random, others: list[str]) -> str | None:
     """The page's main text in another layout, amid parts filled with short texts of ``others``."""
     main = blocks(page, labels(page)).split("\n")
@@ -144,8 +168,7 @@ def relaid(page: Page, chance: random.Random, others: list[str]) -> str | None:
 
     around = [k for k in PARTS if k != "main" and chance.random() < 0.6]
     split = [k for k in around if k not in ("footer", "comments") and chance.random() < 0.6]
-    title = f"<h1>{escape(main[0])}</h1>"
-    article = part("main", title + "".join(f"<p>{escape(x)}</p>" for x in main[1:]))
+    article = part("main", f"<h1>{escape(main[0])}</h1>" + "".join(content_part(x, chance) for x in main[1:]))
     rest = [part(k, filler(k)) for k in around if k not in split]
     body = "".join([*(part(k, filler(k)) for k in split), article, *rest])
     return f"<html><body>{f'<div>{body}</div>' if chance.random() < 0.4 else body}</body></html>"
@@ -184,19 +207,22 @@ def _exported(model) -> list[tuple]:
 def learn(pages: DataFrame, sample_pages: int = 300, trees: int = 12, depth: int = 4, seed: int = 5) -> Model:
     """Fit the trees on about ``sample_pages`` pages that mark their main text and new layouts of each."""
 
-    def sampled(rows: DataFrame) -> list[Page]:
+    def sampled(rows: DataFrame) -> list[str]:
         share = min(1.0, sample_pages / max(1, rows.count()))
         found = rows.sample(share, seed).limit(2 * sample_pages).collect() or rows.limit(sample_pages).collect()
-        return [parse(r["html"]) for r in found]
+        return [r["html"] for r in found]
 
     filled = pages.select("html").where("html is not null")
-    parsed = sampled(filled.where(F.col("html").rlike("(?i)<(?:article|main)[\\s/>]"))) or sampled(filled)
+    found = sampled(filled.where(F.col("html").rlike("(?i)<(?:article|main)[\\s/>]"))) or sampled(filled)
+    parsed = [parse(html) for html in found]
     chance = random.Random(seed)
     others = [x[:300] for page in parsed for x in blocks(page, [True] * len(page.elements)).split("\n") if x]
-    marked = [page for page in parsed if any(n in e.names for e in page.elements for n in MAIN)]
+    own_marks = [any(n in e.names for e in page.elements for n in MAIN) for page in parsed]
+    marked = [page for page, own in zip(parsed, own_marks) if own]
     if not marked:
         marked = [article for page in parsed if (article := as_article(page))]
     new = [relaid(page, chance, others) for page in marked for _ in range(2)]
+    marked += [parse(enriched(html, chance, others)) for html, own in zip(found, own_marks) if own and others]
     relabelled = [parse(html) for html in new if html]
     for page in relabelled:  # a main part under a class name is main too
         for e in page.elements:

@@ -7,6 +7,7 @@ control strings and broken markup included.
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -212,6 +213,11 @@ def test_attachments_become_placeholders():
     assert attached == [{"kind": "image", "ref": "cat.png", "tokens": 768}, {"kind": "audio", "ref": "purr.ogg", "tokens": 25}]
 
 
+def test_parts_without_a_known_type_are_text():
+    parts = [None, {"type": None, "text": "a", "ref": None, "units": None}, {"type": "video", "text": None, "ref": "v", "units": 1}]
+    assert chat.format_turn("user", parts)[0] == "<|im_start|>user\na<|im_end|>\n"
+
+
 def test_license_notices():
     text = "Intro. Licensed under the\nApache License, version 2.0 by us. All rights reserved. A driving license."
     found = licenses.notices(text)
@@ -299,6 +305,33 @@ def test_rare_marked_pages_are_learned_from(spark, monkeypatch):
     assert not any(prose(0, 30) in run[1] for page in seen for run in page.runs)
 
 
+@pytest.mark.parametrize("piece", ["<a", "<a ", "<script", "<!", '<a ="', "</b>", "<a href='x"])
+def test_unclosed_tags_take_linear_time(piece):
+    began = time.process_time()
+    parse(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 10
+
+
+def test_parts_of_an_article_stay(spark):
+    def page(i, extra=""):
+        menu = "".join(f'<li><a href="/{k}">{prose(k, 2)}</a></li>' for k in range(5))
+        body = "".join(f"<p>{prose(100 * i + k, 40)}</p>{extra if k == 1 else ''}" for k in range(4))
+        comments = f'<section id="comments"><p>{prose(i + 7, 12)}</p></section>'
+        return f"<html><body><nav><ul>{menu}</ul></nav><article><h1>{prose(i, 5)}</h1>{body}</article>{comments}</body></html>"
+
+    model = html_text.learn(spark.createDataFrame([(i, "u", page(i)) for i in range(60)], "page_id long, url string, html string"))
+    extras = {
+        '<h2 id="related">Ends</h2>': "Ends",
+        '<ul><li><a href="/a">First one</a></li><li><a href="/b">Next</a></li></ul>': "First one\nNext",
+        '<table id="links"><tr><td>Sum</td><td>9</td></tr></table>': "Sum 9",
+    }
+    rows = [(i, None, page(70 + i, extra)) for i, extra in enumerate(extras)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), model).orderBy("page_id").collect()
+    for i, (r, text) in enumerate(zip(found, extras.values())):
+        want = [prose(70 + i, 5)] + [prose(100 * (70 + i) + k, 40) for k in range(4)]
+        assert r.text == "\n".join([*want[:3], text, *want[3:]])
+
+
 def test_blocks_of_broken_markup():
     page = parse("<ul><li>a<li>b <b>c</b></ul><script>'</p>'</script>x &lt; y<!-- z --><p>q<p>r")
     assert blocks(page, [True] * len(page.elements)) == "a\nb c\nx < y\nq\nr"
