@@ -9,7 +9,8 @@ marked as ``<|im_start|>role``, a line break, the content and ``<|im_end|>``.
 Escaping is reversible: ``<|`` becomes ``<\\|``, and each ``<\\..\\|`` gets one
 more backslash, so no text can hold a marker and ``parse`` gets every text back.
 
-Null roles and texts count as empty.  Turns are ordered by turn (null first)
+Null roles and texts count as empty, null parts are left out, and a part of a
+null or unknown type counts as its text.  Turns are ordered by turn (null first)
 and then by their formatted text.  A null conv_id is a conversation too.
 """
 
@@ -57,14 +58,13 @@ class PartVisitor:
         self.pieces: list[str] = []
         self.attachments: list[dict] = []
 
-    def visit(self, part: Mapping) -> None:
-        kind = part["type"]
-        if kind == "text":
-            self.visit_text(part)
-        elif kind in self.tokens_per_unit:
+    def visit(self, part: Mapping | None) -> None:
+        if part is None:
+            return
+        if part["type"] in self.tokens_per_unit:
             self.visit_attachment(part)
         else:
-            raise ValueError(f"unknown content type {kind!r}")
+            self.visit_text(part)
 
     def visit_text(self, part: Mapping) -> None:
         self.pieces.append(escape(part["text"] or ""))
