@@ -34,14 +34,20 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """Lines with a word: hash, number of words (runs without white space), and index among all lines."""
+    """Lines with a word: hash and number of words (runs without white space)."""
 
-    def line(x: Column, i: Column) -> Column:
-        return F.struct(F.xxhash64(x).alias("h"), F.regexp_count(x, F.lit("[^ \\t-\\r]+")).alias("w"), i.alias("i"))
+    def line(x: Column) -> Column:
+        return F.struct(F.xxhash64(x).alias("h"), F.regexp_count(x, F.lit("[^ \\t-\\r]+")).alias("w"))
 
     return F.filter(F.transform(F.split(text, "\n"), line), lambda s: s["w"] > 0)
 
 
+def _line_texts(text: Column) -> Column:
+    """The same lines: text and index among all lines."""
+    lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(x.alias("t"), i.alias("i")))
+    return F.filter(lines, lambda s: s["t"].rlike("[^ \\t-\\r]"))
+
+
 def _chunk_codes(lines: Column, min_words: int) -> Column:
     """Each chunk once, as (first line * (min_words + 1) + number of lines)."""
     base = min_words + 1
@@ -76,11 +82,9 @@ def _of_code(lines: Column, code: Column, min_words: int) -> Column:
     return F.slice(lines, (F.floor(code / base) + 1).cast("int"), (code % base).cast("int"))
 
 
-def _chunk_text(text: Column, lines: Column, code: Column, min_words: int) -> Column:
-    every = F.split(text, "\n")
-    return _let(
-        every, lambda x: F.array_join(F.transform(_of_code(lines, code, min_words), lambda s: F.get(x, s["i"])), "\n")
-    )
+def _chunk_text(lines: Column, code: Column, min_words: int) -> Column:
+    """The text of a chunk, from ``_line_texts``."""
+    return F.array_join(F.transform(_of_code(lines, code, min_words), lambda s: s["t"]), "\n")
 
 
 def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -106,21 +110,14 @@ def repeated_chunks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     firsts_folder = work_folder(docs.sparkSession, "first-chunks")
     firsts.write.parquet(firsts_folder)
     firsts = docs.sparkSession.read.parquet(firsts_folder)
+
+    def texts(lines: Column) -> Column:
+        return F.transform("chunks", lambda c: F.struct(c["h"].alias("h"), _chunk_text(lines, c["code"], min_words).alias("chunk")))
+
     is_first = F.col("first_doc").eqNullSafe(F.col("doc_id"))
     originals = (
         firsts.join(text.join(small_side(firsts.select("first_doc")), is_first, "left_semi"), is_first)
-        .select("first_doc", "chunks", "text", _lines(F.col("text")).alias("lines"))
-        .select(
-            "first_doc",
-            F.inline(
-                F.transform(
-                    "chunks",
-                    lambda c: F.struct(
-                        c["h"].alias("h"), _chunk_text(F.col("text"), F.col("lines"), c["code"], min_words).alias("chunk")
-                    ),
-                )
-            ),
-        )
+        .select("first_doc", F.inline(_let(_line_texts(F.col("text")), texts)))
     )
     return (
         chunks.join(originals, "h")
@@ -139,7 +136,7 @@ def remove_repeated(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     text = F.col("doc.text")
 
     def cut(lines: Column) -> Column:
-        equal = F.filter("repeated", lambda r: _chunk_text(text, lines, r["code"], min_words) == r["chunk"])
+        equal = F.filter("repeated", lambda r: _chunk_text(lines, r["code"], min_words) == r["chunk"])
         gone = F.flatten(F.transform(equal, lambda r: F.transform(_of_code(lines, r["code"], min_words), lambda s: s["i"])))
         every = F.split(text, "\n")
         left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone)
@@ -148,7 +145,7 @@ def remove_repeated(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     joined = docs.select(F.struct("*").alias("doc")).join(
         repeated, F.col("doc.doc_id").eqNullSafe(F.col("in_doc")), "left"
     )
-    cleaned = joined.select("doc", "repeated", F.when(F.col("repeated").isNull(), text).otherwise(_let(_lines(text), cut)).alias("left"))
+    cleaned = joined.select("doc", "repeated", F.when(F.col("repeated").isNull(), text).otherwise(_let(_line_texts(text), cut)).alias("left"))
     kept = cleaned.where(F.col("repeated").isNull() | F.col("left").rlike("[^ \\t-\\r]") | (F.coalesce(F.length(text), F.lit(0)) == 0))
     columns = {c: F.col(f"doc.`{c}`") for c in docs.columns} | {"text": F.col("left")}
     if "n_chars" in columns:

@@ -83,6 +83,14 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert lines.remove_repeated(frame(spark, [])).count() == 0
 
 
+def test_long_repeated_texts_take_linear_time(spark):
+    text = "\n".join(prose(i, 8) for i in range(20_000))
+    began = time.monotonic()
+    got = lines.remove_repeated(frame(spark, [text, f"own line\n{text}", "other"])).collect()
+    assert {r.doc_id: r.text for r in got} == {0: text, 1: "own line", 2: "other"}
+    assert time.monotonic() - began < 60
+
+
 def test_white_space_does_not_count_as_words(spark):
     closing = "\n".join(" " * (8 * k) + "}" for k in range(6, 0, -1))
     table = "\n".join("\t".join(prose(20 + k, 30).split()) for k in range(2))
