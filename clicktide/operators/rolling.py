@@ -4,16 +4,19 @@ A keyed stream reduced row by row emits the updated aggregate after every
 row.  In a table the same result is a running window frame over the rows of
 a key in arrival order.  A plain ``Window.partitionBy(key)`` would put every
 row of a hot key (a load-test account, a monitoring probe) into one task, so
-the frame is computed in two levels instead:
+busy keys are split:
 
-1. Rows are cut into chunks of consecutive ``order`` values
-   (``floor(order / chunk_rows)``).  Inside a ``(key, chunk)`` partition the
-   running value is an ordinary window frame.
-2. Each ``(key, chunk)`` is summarised to one row, and a window over the
-   summaries of a key carries the aggregate of all earlier chunks.  A key
-   has at most ``range(order) / chunk_rows`` summaries, however hot it is.
-3. The carry joins back on ``(key, chunk)``, the partitioning the rows
-   already have, and is combined with the in-chunk value.
+1. Rows are counted per key.  A key with more than ``chunk_rows`` rows is busy
+   and is cut into chunks of consecutive ``order`` values; any other key is one
+   chunk.  Inside a ``(key, chunk)`` partition the running value is an ordinary
+   window frame.
+2. Each chunk of a busy key is summarised to one row, and a window over the
+   summaries of a key carries the aggregate of all earlier chunks.
+3. The carry is joined on and combined with the in-chunk value.
+
+So the rows are shuffled once.  The busy keys are broadcast, the ``MAX_BUSY``
+busiest of them at any size of the input; a key beyond those holds less than
+1 / ``MAX_BUSY`` of all rows and stays whole.
 
 Every aggregate is described by its kind: ``sum`` (counts are sums of 1),
 ``max`` or ``min``.  Structs compare field by field, so "the url of the first
@@ -31,6 +34,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CHUNK_ROWS = 1 << 20
+MAX_BUSY = 100_000
+
+_CHUNK = "_rolling_chunk"
+_BUSY = "_rolling_busy"
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -103,18 +110,15 @@ def running(
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be positive")
-    chunk = "_rolling_chunk"
     tmp = [f"_rolling_v{i}" for i in range(len(aggs))]
     rows, nk = null_free_keys(df, list(keys))
-    # Never null: else the join below filters nulls on one side only, and the
-    # input is read and shuffled once for each side.
-    rows = rows.withColumn(chunk, F.coalesce(F.floor(F.col(order) / F.lit(chunk_rows)), F.lit(-1).cast("long")))
+    rows = _chunked(rows, nk, order, chunk_rows)
     for t, a in zip(tmp, aggs):
         rows = rows.withColumn(t, a.value)
 
     end = Window.currentRow if inclusive else -1
     w_local = (
-        Window.partitionBy(*nk, chunk)
+        Window.partitionBy(*nk, _CHUNK)
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, end)
     )
@@ -122,30 +126,45 @@ def running(
     for t, a in zip(tmp, aggs):
         local = local.withColumn(t + "_local", _AGG[a.kind](t).over(w_local))
 
-    summary = rows.groupBy(*nk, chunk).agg(
+    summary = rows.where(_BUSY).groupBy(*nk, _CHUNK).agg(
         *[_AGG[a.kind](t).alias(t + "_total") for t, a in zip(tmp, aggs)]
     )
-    w_prev = (
-        Window.partitionBy(*nk).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-        if nk
-        else Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    summary = summary.select(
-        *nk,
-        chunk,
-        *[
-            _AGG[a.kind](t + "_total").over(w_prev).alias(t + "_carry")
-            for t, a in zip(tmp, aggs)
-        ],
+    w_prev = Window.partitionBy(*nk).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carries = summary.select(
+        *nk, _CHUNK, *[_AGG[a.kind](t + "_total").over(w_prev).alias(t + "_carry") for t, a in zip(tmp, aggs)]
     )
 
-    joined = local.join(summary, [*nk, chunk], "inner")
+    joined = local.join(carries, [*nk, _CHUNK], "left")
     out_cols = [F.col(c) for c in df.columns]
     for t, a in zip(tmp, aggs):
         out_cols.append(_combine(a.kind, F.col(f"{t}_carry"), F.col(f"{t}_local")).alias(a.name))
     return joined.select(*out_cols)
 
 
+def _chunked(rows: DataFrame, nk: Sequence[str], order: str, chunk_rows: int) -> DataFrame:
+    """Add the chunk of each row, rising with ``order``, and whether its key has several.
+
+    A busy key's span of ``order`` values is cut evenly, into twice as many
+    chunks as its rows fill.  Without keys, chunks are ``chunk_rows`` values wide.
+    """
+    if not nk:
+        chunk = F.coalesce(F.floor(F.col(order) / F.lit(chunk_rows)), F.lit(-1).cast("long"))
+        return rows.withColumn(_CHUNK, chunk).withColumn(_BUSY, F.lit(True))
+    stats = rows.groupBy(*nk).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_low"), (F.max(order) - F.min(order) + 1).alias("_span")
+    )
+    busy = stats.where(F.col("_n") > chunk_rows).orderBy(F.col("_n").desc(), *nk).limit(MAX_BUSY)
+    width = F.ceil(F.col("_span") / F.ceil(2 * F.col("_n") / F.lit(chunk_rows)))
+    busy = busy.select(*nk, "_low", width.alias("_width"))
+    chunk = F.floor((F.col(order) - F.col("_low")) / F.col("_width"))
+    return (
+        rows.join(F.broadcast(busy), list(nk), "left")
+        .withColumn(_CHUNK, F.coalesce(chunk, F.lit(-1).cast("long")))
+        .withColumn(_BUSY, F.col("_width").isNotNull())
+        .drop("_low", "_width")
+    )
+
+
 def running_count(
     df: DataFrame,
     keys: Sequence[str],
@@ -174,25 +193,46 @@ def count_window(
     so early windows are partial and leftover rows never fire.  Returns one
     row per firing: keys, the firing row's ``order`` value, ``k``,
     ``window_clicks`` and ``first_<order>`` (the oldest covered row).  The
-    oldest row is found by an equi-join on ``(key, k)``, which spreads even a
-    hot key evenly.
+    oldest row lies in the same chunk, or among the last ``size - 1`` rows of
+    the chunks before, which are carried over.
     """
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be positive")
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be positive")
     keys = list(keys)
-    numbered = running_count(
-        df.select(*keys, order), keys, order, "k", chunk_rows=chunk_rows
+    rows, nk = null_free_keys(df.select(*keys, order), keys)
+    rows = _chunked(rows, nk, order, chunk_rows)
+    part = Window.partitionBy(*nk, _CHUNK)
+    local = rows.select(
+        "*",
+        F.row_number().over(part.orderBy(order)).alias("_n"),
+        F.lag(order, size - 1).over(part.orderBy(order)).alias("_nth_back"),
+        F.first(order).over(part.orderBy(order)).alias("_oldest"),
     )
-    numbered, nk = null_free_keys(numbered, keys)
-    fire = numbered.where(F.pmod(F.col("k"), F.lit(slide)) == 0).select(
-        *keys,
+
+    kept = max(size - 1, 1)
+    busy = rows.where(_BUSY)
+    totals = busy.groupBy(*nk, _CHUNK).agg(F.count(F.lit(1)).alias("_total"))
+    last = busy.withColumn("_from_end", F.row_number().over(part.orderBy(F.col(order).desc()))).where(
+        F.col("_from_end") <= kept
+    )
+    tails = last.groupBy(*nk, _CHUNK).agg(F.sort_array(F.collect_list(order)).alias("_tail"))
+    chunks = Window.partitionBy(*nk).orderBy(_CHUNK)
+    carries = totals.join(tails, [*nk, _CHUNK]).select(
         *nk,
+        _CHUNK,
+        F.sum("_total").over(chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.flatten(F.collect_list("_tail").over(chunks.rowsBetween(-kept, -1))).alias("_earlier"),
+    )
+
+    place = F.greatest(F.size("_earlier") - (F.lit(size) - F.col("_n")), F.lit(0))
+    k = F.coalesce(F.col("_before"), F.lit(0)) + F.col("_n")
+    joined = local.join(carries, [*nk, _CHUNK], "left").withColumn("k", k.cast("long"))
+    return joined.where(F.pmod(F.col("k"), F.lit(slide)) == 0).select(
+        *keys,
         order,
         "k",
         F.least(F.col("k"), F.lit(size)).cast("long").alias("window_clicks"),
-        F.greatest(F.col("k") - F.lit(size - 1), F.lit(1)).alias("_target"),
-    )
-    first = numbered.select(*nk, F.col("k").alias("_target"), F.col(order).alias(f"first_{order}"))
-    return fire.join(first, [*nk, "_target"], "inner").select(
-        *keys, order, "k", "window_clicks", f"first_{order}"
+        F.coalesce("_nth_back", F.get("_earlier", place), "_oldest").alias(f"first_{order}"),
     )
