@@ -142,13 +142,15 @@ def sessions(
     bucket_ms: int = DEFAULT_BUCKET_MS,
     rows_per_bucket: int | None = None,
 ) -> DataFrame:
-    """One row per session: keys, ``session_start``, ``session_end``, row count."""
-    starts = session_starts(
-        df.select(*keys, ts_ms), keys, ts_ms, gap_ms, bucket_ms=bucket_ms, rows_per_bucket=rows_per_bucket
-    )
-    out = starts.groupBy(*keys, "session_start_ms").agg(
-        F.max(ts_ms).alias("_last"), F.count(F.lit(1)).alias(count_col)
-    )
+    """One row per session: keys, ``session_start``, ``session_end``, row count.
+
+    Rows of a key with equal times are counted first, on the map side too.  A
+    bucket then holds at most one row per millisecond of a key, so a burst of
+    any size costs no task more than ``bucket_ms`` rows.
+    """
+    times = df.groupBy(*keys, ts_ms).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = session_starts(times, keys, ts_ms, gap_ms, bucket_ms=bucket_ms, rows_per_bucket=rows_per_bucket)
+    out = starts.groupBy(*keys, "session_start_ms").agg(F.max(ts_ms).alias("_last"), F.sum("_rows").alias(count_col))
     return out.select(
         *keys,
         F.timestamp_millis("session_start_ms").alias("session_start"),

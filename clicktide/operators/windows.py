@@ -18,6 +18,7 @@ bottleneck.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -187,3 +188,14 @@ def window_distinct_count(
         F.col("window.end").alias("window_end"),
         count_col,
     )
+
+
+def approx_distinct(value_col: str, rsd: float = 0.01) -> Column:
+    """Approximate number of distinct non-null values, with a relative standard deviation of ``rsd``.
+
+    The sketch holds the hashes themselves while they are few, so many small
+    groups stay small; a large group's sketch stops growing at a fixed size.
+    """
+    size_log2 = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    hashed = F.when(F.col(value_col).isNotNull(), F.xxhash64(value_col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, size_log2))

@@ -19,7 +19,7 @@ from clicktide.functions.timefmt import utc_day
 from clicktide.operators.dedup import one_per_seq
 from clicktide.operators.ranking import top_n
 from clicktide.operators.rolling import DEFAULT_CHUNK_ROWS, Running, running
-from clicktide.operators.windows import duration_us, window_count, window_distinct_count
+from clicktide.operators.windows import approx_distinct, duration_us, window_count, window_distinct_count
 from clicktide.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -120,9 +120,9 @@ def active_users(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 def active_users_approx_of(
     df: DataFrame, size: str = "10 minutes", rsd: float = 0.01
 ) -> DataFrame:
-    """Approximate distinct users per tumbling window (HyperLogLog++).
+    """Approximate distinct users per tumbling window (HyperLogLog sketches).
 
-    Each window keeps a fixed-size sketch instead of its member set, and
+    Each window keeps a sketch of bounded size instead of its member set, and
     partial sketches merge map-side, so memory does not grow with users.
     With ``rsd=0.01`` an estimate is within 5% of the exact count with
     overwhelming probability; hashing makes it deterministic.  Columns:
@@ -130,7 +130,7 @@ def active_users_approx_of(
     """
     rows = df.select("user_id", F.timestamp_millis("ts_ms").alias("ts"))
     out = rows.groupBy(F.window("ts", size).alias("w")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("active_users_est")
+        approx_distinct("user_id", rsd).alias("active_users_est")
     )
     return out.select(
         F.col("w.start").alias("window_start"),

@@ -23,7 +23,7 @@ from clicktide.operators.dedup import one_per_seq
 from clicktide.operators.ranking import top_n
 from clicktide.operators.rolling import DEFAULT_CHUNK_ROWS, Running, count_window as _count_window, running, running_count
 from clicktide.operators.sessions import DEFAULT_BUCKET_MS, sessions
-from clicktide.operators.windows import window_aggregate, window_count, window_distinct_count
+from clicktide.operators.windows import approx_distinct, window_aggregate, window_count, window_distinct_count
 from clicktide.session import work_folder
 from clicktide.sources.tables import read_table
 from clicktide.sources.text_sink import read_bucketed_lines, write_bucketed_lines
@@ -176,13 +176,13 @@ def unique_visitors_incremental(spark: SparkSession, data_dir: str, **kw) -> Dat
 
 
 def unique_visitors_approx_of(df: DataFrame, size: str = "10 seconds", rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per tumbling window (HyperLogLog++, fixed memory).
+    """Approximate distinct users per tumbling window (sketches of bounded size).
 
     Columns: window_start, window_end, unique_visitors_est.
     """
     rows = _ts(df.select("user_name", "ts_ms"))
     out = rows.groupBy(F.window("ts", size).alias("w")).agg(
-        F.approx_count_distinct("user_name", rsd).alias("unique_visitors_est")
+        approx_distinct("user_name", rsd).alias("unique_visitors_est")
     )
     return out.select(
         F.col("w.start").alias("window_start"),
@@ -199,13 +199,14 @@ def session_clicks_of(
     df: DataFrame,
     gap_ms: int = 5000,
     bucket_ms: int = DEFAULT_BUCKET_MS,
-    rows_per_bucket: int | None = 1_000_000,
+    rows_per_bucket: int | None = None,
 ) -> DataFrame:
     """Clicks per user session (a session ends after ``gap_ms`` without a click).
 
-    A user-hour with more than ``rows_per_bucket`` clicks (a monitor or a
-    load test) is cut into smaller time pieces, so no task sorts more than
-    about that many clicks of one user.
+    Clicks of a user within one millisecond are counted together, so a task
+    sorts at most ``bucket_ms`` rows of a monitor or a load test.  With
+    ``rows_per_bucket``, a user's bucket with more different times than that is
+    cut into smaller pieces.
     Columns: user_name, session_start, session_end, clicks.
     """
     rows = one_per_seq(df.select("seq", "user_name", "ts_ms"))

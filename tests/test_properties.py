@@ -122,3 +122,23 @@ def test_adaptive_session_buckets_match_brute_force(spark, seed, rows_per_bucket
         for r in clicks.session_clicks_of(df, 2_000, 20_000, rows_per_bucket).collect()
     }
     assert got == brute_sessions(pdf, 2_000)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.integers(0, 10_000), st.integers(1, 40), st.integers(1, 7), st.integers(1, 4))
+def test_count_windows_over_chunks_match_brute_force(spark, seed, chunk, size, slide):
+    pdf = random_clicks(random.Random(seed), 300)
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), CLICK_SCHEMA)
+    expected = set()
+    for user, g in pdf.groupby("user_name"):
+        seqs = sorted(g.seq)
+        for k in range(slide, len(seqs) + 1, slide):
+            expected.add((user, seqs[k - 1], k, min(k, size), seqs[max(k - size, 0)]))
+    windows = clicks.count_window_of(df, size, slide, chunk).collect()
+    assert {tuple(r) for r in windows} == expected and len(windows) == len(expected)
+
+
+def test_burst_within_a_moment_is_one_session(spark):
+    burst = spark.range(200_000).selectExpr("id seq", "'bot' user_name", "'/a' url", "5000 + id % 7 ts_ms", "id arrival_ms")
+    (row,) = clicks.session_clicks_of(burst, 2_000).collect()
+    assert (ms(row.session_start), ms(row.session_end), row.clicks) == (5_000, 7_006, 200_000)
