@@ -1,17 +1,18 @@
 """Click jobs built from user-supplied functions.
 
 They show the extension points of ``clicktide.operators.custom`` on real
-traffic; each has a built-in equivalent it is tested against.
+traffic.  Functions are given as Columns where Spark can express them; the
+Python functions here do the same and show the other form.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.timefmt import ts_text
@@ -39,15 +40,21 @@ def url_section(urls: pd.Series) -> pd.Series:
     return urls.map(section)
 
 
-def custom_map_of(df: DataFrame) -> DataFrame:
-    """A user scalar function, a predicate and a key on each click.
+def section_column() -> Column:
+    """``url_section`` as a Column."""
+    path = F.regexp_replace("url", r"[?#].*$", "")
+    return F.regexp_extract(path, "^/*([^/]*)", 1)
 
-    The section of the url is computed by a Python function; clicks of the
-    monitoring probe are dropped by a predicate written as a Column.
-    Columns: seq, user_name, section.
+
+def custom_map_of(df: DataFrame, section: Column | Callable[[pd.Series], pd.Series] | None = None) -> DataFrame:
+    """A user scalar function and a predicate on each click.
+
+    ``section`` computes the section of the url, by default ``section_column()``;
+    clicks of the monitoring probe are dropped.  Columns: seq, user_name, section.
     """
+    section = section_column() if section is None else section
     kept = custom.filter_rows(df, F.col("user_name") != F.lit("svc_probe"))
-    return custom.map_column(kept, url_section, ["url"], "section", "string", keep=["seq", "user_name"])
+    return custom.map_column(kept, section, ["url"], "section", "string", keep=["seq", "user_name"])
 
 
 def custom_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +70,21 @@ def url_segments(row: dict) -> Iterator[tuple]:
     return ((i, p) for i, p in enumerate(parts))
 
 
-def custom_flat_map_of(df: DataFrame) -> DataFrame:
+def segments_column() -> Column:
+    """``url_segments`` as a Column: an array of (position, segment)."""
+    path = F.regexp_replace("url", r"[?#].*$", "")
+    parts = F.filter(F.split(path, "/"), lambda p: p != "")
+    return F.transform(parts, lambda p, i: F.struct(i.alias("position"), p.alias("segment")))
+
+
+def custom_flat_map_of(df: DataFrame, segments: Column | Callable[[dict], Iterator[tuple]] | None = None) -> DataFrame:
     """Zero or more rows per click: its url's path segments.
 
-    Columns: seq, position, segment.
+    ``segments`` finds them, by default ``segments_column()``.  Columns: seq,
+    position, segment.
     """
-    return custom.flat_map(df.select("seq", "url"), url_segments, "position int, segment string", keep=["seq"])
+    segments = segments_column() if segments is None else segments
+    return custom.flat_map(df.select("seq", "url"), segments, "position int, segment string", keep=["seq"])
 
 
 def custom_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +99,16 @@ def latest_click(a: tuple, b: tuple) -> tuple:
     return a
 
 
-def custom_reduce_of(df: DataFrame) -> DataFrame:
-    """Per user, the latest click by event time, folded by a user function.
+def custom_reduce_of(df: DataFrame, fold: Callable[[tuple, tuple], tuple] | None = None) -> DataFrame:
+    """Per user, the latest click by event time.
 
-    Columns: user_name, ts_ms, seq, url.
+    ``fold`` is an associative Python function such as ``latest_click``; by
+    default a Spark aggregate does the same.  Columns: user_name, ts_ms, seq, url.
     """
-    return custom.reduce_by_key(df, ["user_name"], ["ts_ms", "seq", "url"], latest_click)
+    if fold is not None:
+        return custom.reduce_by_key(df, ["user_name"], ["ts_ms", "seq", "url"], fold)
+    latest = F.max_by(F.struct("ts_ms", "seq", "url"), F.struct(F.col("ts_ms"), -F.col("seq"))).alias("latest")
+    return custom.reduce_by_key(df, ["user_name"], [latest]).select("user_name", "latest.*")
 
 
 def custom_reduce(spark: SparkSession, data_dir: str) -> DataFrame:

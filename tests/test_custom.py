@@ -19,7 +19,8 @@ def _clicks(spark, d):
 
 def test_custom_map_matches_expression(spark, sf_dir):
     df = _clicks(spark, sf_dir)
-    got = custom.custom_map_of(df)
+    got = custom.custom_map_of(df, custom.url_section)
+    assert sorted_rows(custom.custom_map_of(df)) == sorted_rows(got)
     path = F.regexp_replace(F.col("url"), r"[?#].*$", "")
     section = F.when(F.col("url").isNull(), None).otherwise(
         F.coalesce(F.regexp_extract(path, r"^/*([^/]+)", 1), F.lit(""))
@@ -30,7 +31,8 @@ def test_custom_map_matches_expression(spark, sf_dir):
 
 def test_custom_flat_map_matches_explode(spark, sf_dir):
     df = _clicks(spark, sf_dir)
-    got = custom.custom_flat_map_of(df)
+    got = custom.custom_flat_map_of(df, custom.url_segments)
+    assert sorted_rows(custom.custom_flat_map_of(df)) == sorted_rows(got)
     path = F.regexp_replace(F.col("url"), r"[?#].*$", "")
     parts = F.filter(F.split(path, "/"), lambda p: p != "")
     exp = df.where(F.col("url") != "").select("seq", F.posexplode(parts).alias("position", "segment"))
@@ -39,7 +41,8 @@ def test_custom_flat_map_matches_explode(spark, sf_dir):
 
 def test_custom_reduce_matches_max_by(spark, sf_dir):
     df = _clicks(spark, sf_dir)
-    got = custom.custom_reduce_of(df.repartition(5))
+    got = custom.custom_reduce_of(df.repartition(5), custom.latest_click)
+    assert sorted_rows(custom.custom_reduce_of(df)) == sorted_rows(got)
     lead = F.max_by(F.struct("ts_ms", "seq", "url"), F.struct(F.col("ts_ms"), -F.col("seq")))
     exp = df.groupBy("user_name").agg(lead.alias("l")).select("user_name", "l.ts_ms", "l.seq", "l.url")
     assert sorted_rows(got) == sorted_rows(exp)
@@ -110,4 +113,4 @@ def test_reduce_with_spark_aggregates_matches_python_fold(spark, sf_dir):
     df = _clicks(spark, sf_dir)
     lead = F.max_by(F.struct("ts_ms", "seq", "url"), F.struct(F.col("ts_ms"), -F.col("seq"))).alias("l")
     native = reduce_by_key(df, ["user_name"], [lead]).select("user_name", "l.ts_ms", "l.seq", "l.url")
-    assert sorted_rows(native) == sorted_rows(custom.custom_reduce_of(df))
+    assert sorted_rows(native) == sorted_rows(custom.custom_reduce_of(df, custom.latest_click))
