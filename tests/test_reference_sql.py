@@ -2,7 +2,7 @@
 
 import pytest
 
-from clicktide.plans import behavior, behavior_csv, clicks, journeys, misc, words
+from clicktide.plans import behavior, behavior_csv, clicks, journeys, misc, traffic, words
 from clicktide.plans.reference_sql import jobs_with_reference_sql, reference_sql
 from clicktide.sources.tables import read_table
 from compare import assert_same_rows
@@ -13,6 +13,8 @@ JOBS = {
     "user_retention": journeys.user_retention,
     "session_page_paths": journeys.session_page_paths,
     "late_rows_by_source": journeys.late_rows_by_source,
+    "peak_sessions": traffic.peak_sessions,
+    "automated_users": traffic.automated_users,
     "item_view_counts": behavior.item_view_counts,
     "hot_items": behavior.hot_items,
     "category_hot_items": behavior.category_hot_items,
