@@ -19,7 +19,7 @@ def pages(spark, urls):
 
 def test_spellings_of_a_page_are_one(spark):
     assert pages(spark, ["/Home", "/home/", "/home?utm=1/", "/home#top", "/%48ome//"]) == {"/home": (5, 2)}
-    assert pages(spark, ["/grün", "/grün", "/gr%C3%BCn", "/GRÜN/"]) == {"/grün": (4, 2)}
+    assert pages(spark, ["/grün", "/gru\u0308n", "/gr%C3%BCn", "/GRÜN/"]) == {"/grün": (4, 2)}
 
 
 def test_odd_urls_keep_their_text(spark):
