@@ -19,6 +19,7 @@ and ordered only inside ``(key, bucket)``:
   already have, and each row learns the start of its session.
 
 Sessions are then a plain ``groupBy(key, session_start)``, combined map-side.
+``sessions`` also counts rows of equal time together before all this.
 Rows with a null time are ignored.
 """
 
