@@ -74,10 +74,20 @@ class _CleanBehaviors(ContinuousJob):
 
 
 class ClickIngest(_CleanClicks):
-    """Click files -> clean click table: seq, user_name, url, ts."""
+    """Click files -> clean click table: seq, user_name, url, ts.
+
+    ``compact`` remembers seen clicks in bitmaps, for logs of any length.
+    """
+
+    def __init__(self, workdir: str, compact: bool = False):
+        super().__init__(workdir)
+        self.compact = compact
 
     def run(self, spark, landing, available_now=True, max_files_per_trigger=None):
-        self.ingest(spark, landing, available_now, max_files_per_trigger)
+        ingest.ingest_clicks(
+            spark, landing, self.path("clean_clicks"), self.path("ckpt", "ingest"),
+            max_files_per_trigger, available_now=available_now, compact=self.compact,
+        )
 
     def result(self, spark):
         return spark.read.parquet(self.path("clean_clicks")).select("seq", "user_name", "url", "ts")

@@ -16,9 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.sources import behavior_csv as csv
 from clicktide.sources.text_files import numbered_lines
+from clicktide.session import DEFAULTS
 from clicktide.streaming import sinks, sources
+from clicktide.streaming.seen import first_deliveries
 
 _SEQ_CLOCK_OFFSET = 1 << 40
+_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def drop_repeated_deliveries(
@@ -55,9 +58,9 @@ def drop_repeated_deliveries(
     )
 
 
-def clean_clicks(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+def clean_clicks(stream: DataFrame, horizon: str | None = None, compact: bool = False) -> DataFrame:
     """Deduplicated clicks projected to seq, user_name, url, ts (plus ts_ms, arrival_ms)."""
-    once = drop_repeated_deliveries(stream, "seq", "arrival_ms", horizon)
+    once = first_deliveries(stream) if compact else drop_repeated_deliveries(stream, "seq", "arrival_ms", horizon)
     return once.select(
         "seq", "user_name", "url", F.timestamp_millis("ts_ms").alias("ts"), "ts_ms", "arrival_ms"
     )
@@ -71,12 +74,24 @@ def ingest_clicks(
     max_files_per_trigger: int | None = None,
     horizon: str | None = None,
     available_now: bool = True,
+    compact: bool = False,
 ) -> StreamingQuery:
-    """Landing click files -> clean click table (parquet, exactly once)."""
+    """Landing click files -> clean click table (parquet, exactly once).
+
+    With ``compact``, seen clicks take a bit each instead of a key each, and
+    none is forgotten.  A checkpoint made one way can't go on the other way.
+    """
+    if compact and horizon is not None:
+        raise ValueError("a compact memory has no horizon")
     stream = sources.click_stream(spark, landing, max_files_per_trigger)
-    return sinks.run(
-        clean_clicks(stream, horizon), checkpoint, "append", path=table, available_now=available_now
-    )
+    before = spark.conf.get(_STORE)
+    spark.conf.set(_STORE, DEFAULTS[_STORE] if compact else before)
+    try:
+        return sinks.run(
+            clean_clicks(stream, horizon, compact), checkpoint, "append", path=table, available_now=available_now
+        )
+    finally:
+        spark.conf.set(_STORE, before)
 
 
 def ingest_behaviors(
