@@ -1,7 +1,7 @@
 """Row-level transforms: projections, filters, flat-maps, merges, redistribution.
 
-All are narrow (no shuffle) except the two redistribution operators, whose
-whole point is to move rows.
+All are narrow (no shuffle) except the redistribution operators, whose whole
+point is to move rows.
 """
 
 from __future__ import annotations
@@ -68,3 +68,14 @@ def random_shuffle(df: DataFrame, n: int = 4, seed: int = 42) -> DataFrame:
         raise ValueError("n must be positive")
     h = F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed))
     return df.repartition(n, h)
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Route rows by ``columns`` to as many tasks as ``spark.sql.shuffle.partitions`` says.
+
+    Adaptive execution merges the partitions of other shuffles until a task
+    has many megabytes of compressed rows.  A hash table or sort over nearly
+    unique keys then takes memory that grows with the input; here a task's
+    share stays as small as the setting makes it.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

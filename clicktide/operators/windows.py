@@ -9,11 +9,11 @@ windows live in ``clicktide.operators.sessions``, count windows in
 
 Sliding counts with many overlapping windows are computed over panes: when
 the slide divides the size, every window is the union of ``size / slide``
-consecutive panes of one slide each.  Rows are counted per ``(keys, pane)`` first (combined
-map-side), and only the pane counts are expanded into the windows that
-contain them.  A row is therefore touched once instead of once per
-overlapping window, which matters most where the scan side is the
-bottleneck.
+consecutive panes of one slide each.  Rows are counted per ``(keys, pane)`` first.
+A pane's count is added at the first window that contains the pane and taken
+off after the last, so a running sum over these two steps gives every window's
+count.  Windows are written out as they are found: neither a shuffle nor a
+hash table holds a row for each overlapping window.
 """
 
 from __future__ import annotations
@@ -22,13 +22,16 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.operators.transforms import spread
+
 # Pane counting pays one extra shuffle of pane counts to avoid expanding every
 # row into size/slide windows; measured, it wins from about 8 panes per window
 # (1 hour by 5 minutes: 12; 60 s by 2 s: 30) and loses at 4 (20 s by 5 s).
 MIN_PANES = 8
+BLOCK_WINDOWS = 16
 
 _UNIT_US = {
     "microsecond": 1,
@@ -117,12 +120,8 @@ def pane_window_count(
     """Sliding-window counts from per-pane counts (``size_us`` a multiple of ``slide_us``)."""
     keys = list(keys)
     us = F.unix_micros(F.col(ts_col))
-    pane = (us - F.pmod(us, F.lit(slide_us))).alias("pane_us")
-    per_pane = (
-        df.where(F.col(ts_col).isNotNull())
-        .groupBy(*keys, pane)
-        .agg(F.count(F.lit(1)).alias("pane_count"))
-    )
+    rows = df.where(F.col(ts_col).isNotNull()).select(*keys, (us - F.pmod(us, F.lit(slide_us))).alias("pane_us"))
+    per_pane = spread(rows, *keys, "pane_us").groupBy(*keys, "pane_us").agg(F.count(F.lit(1)).alias("pane_count"))
     return windows_from_panes(per_pane, keys, size_us, slide_us, count_col)
 
 
@@ -136,21 +135,32 @@ def windows_from_panes(
     pane_count: str = "pane_count",
 ) -> DataFrame:
     """Sum per-pane counts (``pane_col`` = pane start in epoch microseconds)
-    into every sliding window containing the pane."""
+    into every sliding window containing the pane.
+
+    Windows are dealt over blocks of ``BLOCK_WINDOWS`` window lengths by their
+    start, so that a key with rows at all times is spread over tasks.
+    """
     keys = list(keys)
-    panes_per_window = size_us // slide_us
-    expanded = per_pane.select(
-        *keys,
-        pane_col,
-        F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("_i"),
-        pane_count,
-    ).select(
+    block_us = BLOCK_WINDOWS * size_us
+    first, after = F.col(pane_col) - F.lit(size_us - slide_us), F.col(pane_col) + F.lit(slide_us)
+    blocks = F.sequence(F.floor(first / F.lit(block_us)), F.floor(F.col(pane_col) / F.lit(block_us)))
+    panes = per_pane.select(*keys, first.alias("_first"), after.alias("_after"), pane_count, F.explode(blocks).alias("_block"))
+    block_start, block_end = F.col("_block") * F.lit(block_us), (F.col("_block") + 1) * F.lit(block_us)
+    steps = F.array(
+        F.struct(F.greatest("_first", block_start).alias("_start_us"), F.col(pane_count).alias("_change")),
+        F.struct(F.col("_after").alias("_start_us"), (-F.col(pane_count)).alias("_change")),
+    )
+    changes = panes.select(*keys, "_block", F.inline(steps)).where(F.col("_start_us") < block_end)
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_start_us")
+    levels = spread(changes, *keys, "_block").select(
         *keys,
-        (F.col(pane_col) - F.col("_i").cast("long") * F.lit(slide_us)).alias("_start_us"),
-        pane_count,
+        "_start_us",
+        F.coalesce(F.lead("_start_us").over(in_block), block_end).alias("_until_us"),
+        F.sum("_change").over(in_block.rowsBetween(Window.unboundedPreceding, 0)).cast("long").alias(count_col),
     )
-    counts = expanded.groupBy(*keys, "_start_us").agg(
-        F.sum(pane_count).cast("long").alias(count_col)
+    starts = F.sequence("_start_us", F.col("_until_us") - F.lit(slide_us), F.lit(slide_us).cast("long"))
+    counts = levels.where((F.col(count_col) > 0) & (F.col("_start_us") < F.col("_until_us"))).select(
+        *keys, F.explode(starts).alias("_start_us"), count_col
     )
     return counts.select(
         *keys,
