@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.timefmt import utc_day
 from clicktide.operators.dedup import one_per_seq
+from clicktide.operators.transforms import spread
 from clicktide.plans.clicks import session_clicks_of
 from clicktide.sources.tables import read_table
 from clicktide.worker import ship_by_value
@@ -120,9 +121,8 @@ def automated_users_of(df: DataFrame, max_pause_ms: int = 4 * HOUR_MS) -> DataFr
     tasks.  Columns: user_key, day, records, longest_pause_ms.
     """
     records = one_per_seq(df.select("seq", "user_key", "ts_ms"))
-    times = records.groupBy("user_key", F.floor(F.col("ts_ms") / HOUR_MS).alias("hour"), "ts_ms").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    by_hour = spread(records.withColumn("hour", F.floor(F.col("ts_ms") / HOUR_MS)), "user_key", "hour")
+    times = by_hour.groupBy("user_key", "hour", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
     before = F.lag("ts_ms").over(Window.partitionBy("user_key", "hour").orderBy("ts_ms"))
     hours = times.withColumn("pause", F.col("ts_ms") - before).groupBy("user_key", "hour").agg(
         F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"), F.max("pause").alias("pause"), F.sum("n").alias("n")

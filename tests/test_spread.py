@@ -36,3 +36,11 @@ def test_sliding_count_sums_steps_over_all_blocks(spark):
     assert {(r.user_name, r.s): r.clicks for r in found} == want and len(found) == len(want)
     assert all(r.e == r.s + 60 for r in found)
     assert tasks(got) == setting(spark)
+
+
+def test_automated_users_are_spread(spark):
+    rows = [(i, "bot", i * 3 * HOUR_MS) for i in range(9)] + [(9, "ana", 0)]
+    got = traffic.automated_users_of(spark.createDataFrame(rows * 2, "seq long, user_key string, ts_ms long"))
+    assert [(r.user_key, r.records, r.longest_pause_ms) for r in got.collect()] == [("bot", 8, 3 * HOUR_MS)]
+    shuffles = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_key" in shuffles and shuffles.count("REPARTITION_BY_NUM") >= 2
