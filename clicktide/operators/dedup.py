@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clicktide.operators.transforms import spread
+
 
 def one_per_seq(df: DataFrame, key: str = "seq") -> DataFrame:
     """Keep one row per ``key`` (default ``seq``).
@@ -26,4 +28,4 @@ def one_per_seq(df: DataFrame, key: str = "seq") -> DataFrame:
     # Copies are rare, so a map-side hash table would remove almost nothing;
     # hashing on the key routes every copy to one task, where the distinct
     # runs without another exchange.
-    return df.repartition(key).distinct()
+    return spread(df, key).distinct()

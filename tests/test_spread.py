@@ -44,3 +44,8 @@ def test_automated_users_are_spread(spark):
     assert [(r.user_key, r.records, r.longest_pause_ms) for r in got.collect()] == [("bot", 8, 3 * HOUR_MS)]
     shuffles = got._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_key" in shuffles and shuffles.count("REPARTITION_BY_NUM") >= 2
+
+
+def test_records_are_told_apart_in_many_tasks(spark):
+    once = one_per_seq(records(spark, [("a", ms) for ms in range(50)]).select("seq", "item_id", "ts_ms"))
+    assert once.count() == 50 and tasks(once) == setting(spark)
