@@ -49,3 +49,15 @@ def test_automated_users_are_spread(spark):
 def test_records_are_told_apart_in_many_tasks(spark):
     once = one_per_seq(records(spark, [("a", ms) for ms in range(50)]).select("seq", "item_id", "ts_ms"))
     assert once.count() == 50 and tasks(once) == setting(spark)
+
+
+def test_category_and_daily_jobs_count_each_record_once(spark):
+    log = records(spark, [("a", 0), ("a", 1), ("b", 2), ("b", 24 * HOUR_MS)])
+    tops = behavior.category_hot_items_of(log)
+    assert sorted((str(r.day), r.rank, r.item_id, r.view_count) for r in tops.collect()) == [
+        ("1970-01-01", 1, "a", 2), ("1970-01-01", 2, "b", 1), ("1970-01-02", 1, "b", 1)
+    ]
+    days = behavior.daily_activity_summary_of(log)
+    assert sorted(tuple(r)[1:] for r in days.collect()) == [(1, 1, 1, 0, 1), (3, 3, 3, 0, 2)]
+    for job in (tops, days):
+        assert "REPARTITION_BY_NUM" in job._jdf.queryExecution().executedPlan().toString()
