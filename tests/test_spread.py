@@ -38,6 +38,12 @@ def test_sliding_count_sums_steps_over_all_blocks(spark):
     assert tasks(got) == setting(spark)
 
 
+def test_item_view_counts_are_spread(spark):
+    got = behavior.item_view_counts_of(records(spark, [("a", 0), ("a", 15 * HOUR_MS), ("b", 16 * HOUR_MS)]))
+    assert got.count() == 36 and {r.view_count for r in got.collect()} == {1}
+    assert tasks(got) == setting(spark)
+
+
 def test_automated_users_are_spread(spark):
     rows = [(i, "bot", i * 3 * HOUR_MS) for i in range(9)] + [(9, "ana", 0)]
     got = traffic.automated_users_of(spark.createDataFrame(rows * 2, "seq long, user_key string, ts_ms long"))
