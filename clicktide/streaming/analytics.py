@@ -21,6 +21,7 @@ import os
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -358,6 +359,22 @@ def running_click_count_stream(clicks: DataFrame) -> DataFrame:
     )
 
 
+# --- state of many users in one group ---------------------------------------------------------
+
+
+def packed(table: pd.DataFrame) -> bytes:
+    """A small table as one value of the state store."""
+    arrow = pa.Table.from_pandas(table, preserve_index=False)
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, arrow.schema) as writer:
+        writer.write_table(arrow)
+    return out.getvalue().to_pybytes()
+
+
+def unpacked(value: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(bytes(value)).read_pandas()
+
+
 # --- frequent users with per-user midnight timers -----------------------------------------------
 
 _DAY_MS = 86_400_000

@@ -1,16 +1,17 @@
 """Arrival notices and timers on the click stream, by each click's recorded arrival time.
 
 Every click is noticed at its arrival, and once more when its timer fires a
-fixed delay later.  Timers are registered with Spark's state store, any number
-per user; equal ones of a user are one.  Time is the greatest arrival so far,
-so a timer fires in the first micro-batch after a click that arrived at its
-time or later, whenever the job runs.
+fixed delay later.  Any number of timers can be pending per user; equal ones of
+a user are one.  Time is the greatest arrival so far, so a timer fires in the
+first micro-batch after a click that arrived at its time or later, whenever the
+job runs.
 
 Spark drops rows older than the watermark.  The watermark here trails by
 ``TRAIL_MS`` and the timers are registered as much earlier: they fire on time,
-and clicks whose file lands late are still noticed.  A user's clicks are dealt
-over ``PARTS`` groups by the minute of arrival, so a monitor that holds much of the
-traffic is spread over tasks.
+and clicks whose file lands late are still noticed.  Timers are dealt over
+``PARTS`` groups by user and time.  A group keeps its pending timers as one
+packed table, so Python is called once per group and not once per user or
+timer, and a monitor that holds much of the traffic is spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clicktide.functions.timefmt import ts_text
 from clicktide.session import DEFAULTS
@@ -32,45 +33,43 @@ from clicktide.worker import ship_by_value
 ship_by_value(__name__)
 
 TRAIL_MS = 40 * 365 * 86_400_000
-PARTS = 16
+PARTS = 256
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
-class _Timers(StatefulProcessor):
-    """Registers a timer per arrival time, and says when one fires."""
+def _timers(delay_ms: int):
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Notice the arrivals of a group, fire its timers that are due and keep the others."""
+        timers = [analytics.unpacked(state.get[0])] if state.exists else []
+        for pdf in () if state.hasTimedOut else batches:
+            clicks = pdf.loc[pdf["user_name"].notna(), ["user_name", "arrival_ms"]]
+            yield clicks.rename(columns={"arrival_ms": "at_ms"}).assign(kind="arrival")
+            timers.append(pd.DataFrame({"user_name": clicks["user_name"], "at_ms": clicks["arrival_ms"].astype("int64") + delay_ms}))
+        pending = pd.concat(timers, ignore_index=True).drop_duplicates()
+        due = pending["at_ms"] <= state.getCurrentWatermarkMs() + TRAIL_MS
+        yield pending[due].assign(kind="timer")
+        pending = pending[~due]
+        if len(pending):
+            state.update((analytics.packed(pending),))
+            state.setTimeoutTimestamp(int(pending["at_ms"].min()) - TRAIL_MS)
+        elif state.exists:
+            state.remove()
 
-    def __init__(self, delay_ms: int):
-        self.delay_ms = delay_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = set()
-        for pdf in rows:
-            known.update(pdf["arrival_ms"].tolist())
-            yield pd.DataFrame({"user_name": key[0], "kind": "arrival", "at_ms": pdf["arrival_ms"]})
-        for arrival_ms in known if key[0] is not None else ():
-            self.handle.registerTimer(arrival_ms + self.delay_ms - TRAIL_MS)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"user_name": [key[0]], "kind": ["timer"], "at_ms": [expiredTimerInfo.getExpiryTimeInMs() + TRAIL_MS]})
-
-    def close(self) -> None:
-        pass
+    return fold
 
 
 def click_notices(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame:
     """user_name, kind (``arrival`` or ``timer``), at and line for a stream of clicks without copies."""
-    part = F.pmod(F.floor(F.col("arrival_ms") / 60_000), F.lit(PARTS)).alias("part")
-    rows = clicks.select("user_name", part, "arrival_ms", F.timestamp_millis("arrival_ms").alias("clock"))
+    part = F.pmod(F.xxhash64("user_name", "arrival_ms"), F.lit(PARTS)).alias("part")
+    rows = clicks.select(part, "user_name", "arrival_ms", F.timestamp_millis("arrival_ms").alias("clock"))
     timed = rows.withWatermark("clock", f"{TRAIL_MS} milliseconds")
-    notices = timed.groupBy("user_name", "part").transformWithStateInPandas(
-        _Timers(int(delay_ms)), "user_name string, kind string, at_ms long", "append", "EventTime"
+    notices = timed.groupBy("part").applyInPandasWithState(
+        _timers(int(delay_ms)), "user_name string, at_ms long, kind string", "pending binary", "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
     text = F.when(F.col("kind") == "arrival", " Data Processing Time: ").otherwise("Triggered: ")
     at = F.timestamp_millis("at_ms")
-    return notices.where("user_name is not null").select("user_name", "kind", at.alias("at"), F.concat("user_name", text, ts_text(at)).alias("line"))
+    return notices.select("user_name", "kind", at.alias("at"), F.concat("user_name", text, ts_text(at)).alias("line"))
 
 
 class ClickTimers(ContinuousJob):

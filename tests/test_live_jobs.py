@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clicktide import schemas
 from clicktide.sources.text_files import read_numbered_lines
 from clicktide.streaming.click_folds import ClickFolds, Fold, SessionFolds
-from clicktide.streaming.click_timers import ClickTimers
+from clicktide.streaming.click_timers import PARTS, ClickTimers
 from clicktide.streaming.live_reports import LiveReports
 from clicktide.streaming.user_totals import UserTotals
 
@@ -128,6 +128,16 @@ def test_timers_fire_once_and_survive_restarts(spark, tmp_path):
     assert len(fired()) == 5 and ("ravi", at(22)) in fired()
 
 
+def test_timers_of_many_users_share_few_groups(spark, tmp_path):
+    landing, job = str(tmp_path / "landing"), ClickTimers(str(tmp_path / "work"))
+    start = NOON * 1000
+    land(spark, landing, schemas.CLICK_EVENTS, [click(i, f"user{i}", start + i % 7) for i in range(3 * PARTS)])
+    query = job.run(spark, landing)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= PARTS
+    job.close_input(spark)
+    assert job.result(spark).where("kind = 'timer'").count() == 3 * PARTS
+
+
 def test_user_totals_over_batches_and_snapshots(spark, tmp_path):
     landing, job = str(tmp_path / "landing"), UserTotals(str(tmp_path / "work"), snapshot_every=2)
     records = [(i, "ana" if i % 3 else None, f"i{i}" if i % 4 else None, "7", "buy" if i % 2 else None, 1000 * (i * 7 % 10)) for i in range(40)]
