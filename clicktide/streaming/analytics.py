@@ -361,6 +361,13 @@ def running_click_count_stream(clicks: DataFrame) -> DataFrame:
 
 # --- state of many users in one group ---------------------------------------------------------
 
+# Python is called once per group and micro-batch, which costs more than the rows of most users.
+USER_PARTS = 256
+
+
+def _user_part(user: str):
+    return F.pmod(F.xxhash64(user), F.lit(USER_PARTS)).alias("part")
+
 
 def packed(table: pd.DataFrame) -> bytes:
     """A small table as one value of the state store."""
@@ -500,26 +507,24 @@ COUNT_WINDOWS = "user_name string, seq long, k long, window_clicks long, first_s
 
 def _count_window(size: int, slide: int):
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Number a user's clicks across batches and fire on every ``slide``-th,
-        keeping only the counter and the last ``size - 1`` seqs as state."""
-        if state.exists:
-            count, recent = state.get
-            recent = list(recent or [])
-        else:
-            count, recent = 0, []
-        pdf = pd.concat(list(batches), ignore_index=True)
-        seqs = pdf.drop_duplicates("seq").sort_values("seq")["seq"].tolist()
-        out = []
-        for s in seqs:
-            count += 1
-            window = (recent + [s])[-size:]
-            if count % slide == 0:
-                out.append((key[0], s, count, len(window), window[0]))
-            recent = window[-(size - 1):] if size > 1 else [s]
-        if seqs:
-            state.update((count, recent))
-        if out:
-            yield pd.DataFrame(out, columns=["user_name", "seq", "k", "window_clicks", "first_seq"])
+        """Number the clicks of each user of a group across batches and fire on every
+        ``slide``-th, keeping a user's last ``size`` clicks with their numbers as state."""
+        before = unpacked(state.get[0]) if state.exists else pd.DataFrame({"user_name": pd.Series(dtype="object"), "seq": [], "k": []})
+        clicks = pd.concat([pdf[["user_name", "seq"]] for pdf in batches], ignore_index=True)
+        clicks = clicks.drop_duplicates("seq").sort_values("seq")
+        counted = before.groupby("user_name", dropna=False, as_index=False)["k"].max()
+        clicks = clicks.merge(counted, on="user_name", how="left")
+        clicks["k"] = clicks["k"].fillna(0).astype("int64") + clicks.groupby("user_name", dropna=False).cumcount() + 1
+        known = before["user_name"].isin(clicks["user_name"])
+        rows = pd.concat([before[known], clicks], ignore_index=True).astype({"seq": "int64", "k": "int64"})
+        by_user = rows.groupby("user_name", sort=False, dropna=False)
+        # The oldest click of a full window lies size - 1 rows back; an early window starts at the first click.
+        oldest = by_user["seq"].shift(size - 1)
+        rows["first_seq"] = oldest.astype("Int64").fillna(by_user["seq"].transform("first")).astype("int64")
+        rows["window_clicks"] = rows["k"].clip(upper=size)
+        fired = rows.iloc[int(known.sum()):]
+        yield fired.loc[fired["k"] % slide == 0, ["user_name", "seq", "k", "window_clicks", "first_seq"]]
+        state.update((packed(pd.concat([before[~known], by_user.tail(size)[["user_name", "seq", "k"]]], ignore_index=True)),))
 
     return fold
 
@@ -532,14 +537,10 @@ def count_window_stream(clicks: DataFrame, size: int = 5, slide: int = 2) -> Dat
     micro-batch.  Columns: user_name, seq, k, window_clicks, first_seq.
     """
     return (
-        clicks.select("seq", "user_name")
-        .groupBy("user_name")
+        clicks.select(_user_part("user_name"), "seq", "user_name")
+        .groupBy("part")
         .applyInPandasWithState(
-            _count_window(int(size), int(slide)),
-            COUNT_WINDOWS,
-            "count long, recent array<long>",
-            "append",
-            GroupStateTimeout.NoTimeout,
+            _count_window(int(size), int(slide)), COUNT_WINDOWS, "recent binary", "append", GroupStateTimeout.NoTimeout
         )
     )
 
