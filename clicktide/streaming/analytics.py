@@ -389,38 +389,41 @@ _DAY_MS = 86_400_000
 TIMED_FREQUENT = "user_id string, day date, visit_count long"
 
 
-def _midnight_timer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count a user's records from the first one until the watermark passes
+_PERIODS = ["user_id", "count", "deadline_ms", "threshold"]
+
+
+def _midnight_timers(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count each user's records from the first one until the watermark passes
     the next UTC midnight, then emit the count if it is above the threshold
-    (carried in the rows) and start again.  A user with rows in a batch gets no
-    timeout call, so a deadline that has passed is settled before they count."""
-    user = key[0]
-    if state.hasTimedOut:
-        count, deadline_ms, threshold = state.get
+    (carried in the rows) and start again.  Deadlines that have passed are
+    settled before the rows of a batch count."""
+    now_ms = state.getCurrentWatermarkMs()
+    known = unpacked(state.get[0]) if state.exists else pd.DataFrame(columns=_PERIODS)
+    over = known["deadline_ms"] <= now_ms
+    done, going = known[over], known[~over]
+    done = done[done["count"] > done["threshold"]]
+    day = pd.to_datetime(done["deadline_ms"].astype("int64") - _DAY_MS, unit="ms").dt.date
+    yield pd.DataFrame({"user_id": done["user_id"], "day": day, "visit_count": done["count"]})
+    parts = [] if state.hasTimedOut else [_first_records(pdf.assign(count=1)) for pdf in batches]
+    if parts:
+        new = _first_records(pd.concat(parts, ignore_index=True))
+        new["deadline_ms"] = (new["ts_ms"] // _DAY_MS + 1) * _DAY_MS
+        # The period that is going comes first and keeps its deadline and threshold.
+        both = pd.concat([going, new[_PERIODS]], ignore_index=True) if len(going) else new[_PERIODS]
+        going = both.groupby("user_id", sort=False, as_index=False).agg({"count": "sum", "deadline_ms": "first", "threshold": "first"})
+    if len(going):
+        state.update((packed(going),))
+        # A deadline already behind the watermark fires at the next advance.
+        state.setTimeoutTimestamp(max(int(going["deadline_ms"].min()), now_ms + 1))
+    elif state.exists:
         state.remove()
-        if user is not None and count > threshold:
-            day = pd.Timestamp(deadline_ms - _DAY_MS, unit="ms").date()
-            yield pd.DataFrame({"user_id": [user], "day": [day], "visit_count": [count]})
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if user is None or not len(pdf):
-        return
-    pdf = pdf.sort_values("seq")
-    going = False
-    if state.exists:
-        count, deadline_ms, threshold = state.get
-        going = state.getCurrentWatermarkMs() < deadline_ms
-        if not going and count > threshold:
-            day = pd.Timestamp(deadline_ms - _DAY_MS, unit="ms").date()
-            yield pd.DataFrame({"user_id": [user], "day": [day], "visit_count": [count]})
-    if not going:
-        first_ms = int(pdf["ts_ms"].iloc[0])
-        count, deadline_ms = 0, (first_ms // _DAY_MS + 1) * _DAY_MS
-        threshold = int(pdf["threshold"].iloc[0])
-    count += len(pdf)
-    state.update((count, deadline_ms, threshold))
-    # A deadline already behind the watermark fires at the next advance.
-    state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
+
+
+def _first_records(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per user, the record with the smallest seq and the number of all; records without a user are left out."""
+    counts = pdf.groupby("user_id")["count"].sum()
+    first = pdf[pdf["user_id"].notna()].sort_values("seq").drop_duplicates("user_id")
+    return first.assign(count=first["user_id"].map(counts))
 
 
 def midnight_timer_stream(behaviors: DataFrame, delay: str = "1 second", threshold: int = 3) -> DataFrame:
@@ -429,17 +432,14 @@ def midnight_timer_stream(behaviors: DataFrame, delay: str = "1 second", thresho
     Rows: user_id, day (of the period's first record), visit_count, for
     periods with more than ``threshold`` records.  Records are counted in
     the period that is open when they arrive, whatever their own day.  The
-    per-user state is three numbers.
+    state is three numbers per user, packed into one table for each of
+    ``USER_PARTS`` groups of users.
     """
     rows = behaviors.select(
-        "seq", "user_id", "ts_ms", "ts", F.lit(int(threshold)).alias("threshold")
+        _user_part("user_id"), "seq", "user_id", "ts_ms", "ts", F.lit(int(threshold)).alias("threshold")
     ).withWatermark("ts", delay)
-    return rows.groupBy("user_id").applyInPandasWithState(
-        _midnight_timer,
-        TIMED_FREQUENT,
-        "count long, deadline_ms long, threshold long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    return rows.groupBy("part").applyInPandasWithState(
+        _midnight_timers, TIMED_FREQUENT, "periods binary", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
