@@ -6,7 +6,7 @@ All clicks and behaviour records are made up for the tests.
 import pytest
 
 from clicktide import schemas
-from clicktide.streaming import continuous, sinks, sources
+from clicktide.streaming import analytics, continuous, sinks, sources
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
@@ -82,3 +82,12 @@ def test_midnight_timer_closes_each_day_of_a_user_in_every_batch(spark, tmp_path
         ("1970-01-01", 10),
         ("1970-01-02", 7),
     ]
+
+
+def test_count_windows_of_many_users_share_few_groups(spark, tmp_path):
+    landing, users = str(tmp_path / "landing"), 3 * analytics.USER_PARTS
+    land_clicks(spark, landing, [(i, f"user{i % users}", i) for i in range(2 * users)])
+    windows = analytics.count_window_stream(sources.click_stream(spark, landing))
+    query = sinks.run(windows, str(tmp_path / "ckpt"), "append", path=str(tmp_path / "out"))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= analytics.USER_PARTS
+    assert spark.read.parquet(str(tmp_path / "out")).where("k = 2 AND window_clicks = 2").count() == users
