@@ -2,16 +2,18 @@
 
 Byte-pair encoding works inside one word at a time, so a text's ids are the
 ids of its words in a row.  ``TextEncoder`` keeps the ids of words it has met
-and asks the tokenizer only for new ones.  The ids equal those of
-``Tokenizer.encode`` for tokenizers that cut between a non-space character
-and a following single space, as byte-level ones and those that drop white
-space do.
+and asks the tokenizer only for new ones.  A new word of plain letters goes to
+the tokenizer's model at once, past the steps that normalize and cut a text.
+The ids equal those of ``Tokenizer.encode`` for tokenizers that cut between a
+non-space character and a following single space, as byte-level ones and those
+that drop white space do.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -20,27 +22,97 @@ from clicktide.worker import ship_by_value
 
 ship_by_value(__name__)
 
-#: A word with its leading space, then punctuation, then a line break and the next line's first word.
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]+)?(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]+)?)?")
-_PART = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,!?;:]+|\n")
+_LETTERS = "".join(c for c in map(chr, range(256)) if re.match("[A-Za-zÀ-ÖØ-öø-ÿ]", c))
+#: A word, then punctuation, then a line break and the next line's first word.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:*$#&%]+)?(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:*$#&%]+)?)?")
+
+
+class _TouchesSpace(Exception):
+    """A word begins or ends in white space, so that it can't be encoded on its own."""
+
+
+class _Words(dict):
+    """The ids of `` `` + word, as bytes, found when first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._older: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+        self._seen_as = self._letters_seen_by_model()
+
+    def _letters_seen_by_model(self) -> tuple[str, dict[int, str]] | None:
+        """What the model gets for a leading space and for each letter; None if that depends on their neighbours."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if cutter is None:
+            return None
+
+        def pieces(text: str) -> list[str]:
+            return [p for p, _ in cutter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        letters = {ord(c): "".join(pieces(c)) for c in _LETTERS}
+        space = "".join(pieces(" a")).removesuffix(letters[ord("a")])
+        whole = _LETTERS.translate(letters)
+        return (space, letters) if pieces(" " + _LETTERS) == [space + whole] and pieces(_LETTERS) == [whole] else None
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text by the whole tokenizer."""
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _letter_run(self, word: str, space: str) -> bytes:
+        ids = [token.id for token in self._model.tokenize(space + word.translate(self._seen_as[1]))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _part(self, part: str) -> bytes:
+        """Punctuation or a line break."""
+        if part not in self._parts:
+            if len(part) > 8:
+                return self.encode(part)
+            self._parts[part] = self.encode(part)
+        return self._parts[part]
+
+    def age(self) -> None:
+        """Forget the words that were not asked for since the last call."""
+        self._older = dict(self)
+        self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is not None:
+            self[word] = ids
+            return ids
+        match = self._seen_as and _PLAIN.fullmatch(word)
+        if match:
+            first, mark, line, second, last = match.groups()
+            ids = self.get(first) or self._letter_run(first, self._seen_as[0])
+            if mark:
+                ids += self._part(mark)
+            if line:
+                ids += self._part(line) + self._letter_run(second, "")
+                if last:
+                    ids += self._part(last)
+        elif not word or word[0].isspace() or word[-1].isspace():
+            raise _TouchesSpace
+        else:
+            ids = self.encode(" " + word)
+        self[word] = ids
+        return ids
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``max_words`` bounds the memory for remembered words; beyond it the memory
-    starts afresh, which costs time and never changes an id.
+    About ``max_words`` words are remembered at most; beyond that, those not met
+    for long are forgotten, which costs time and never changes an id.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 700_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._digit = self._tokenizer.encode("1", add_special_tokens=False).ids[0]
         self._max_words = max_words
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._words = _Words(self._tokenizer)
 
     @classmethod
     def of_worker(cls, tokenizer_json) -> TextEncoder:
@@ -61,65 +133,22 @@ class TextEncoder:
         found[[i for token, i in vocabulary.items() if token.removesuffix("</w>").endswith(ends)]] = True
         return found
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The ids of letter runs and punctuation runs, encoded as one text with a digit between them."""
-        ids = np.array(self._tokenizer.encode_batch_fast(["1".join(parts)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.append(np.flatnonzero(ids == self._digit), len(ids)).tolist()
-        data, start, out = ids.tobytes(), 0, []
-        for end in ends:
-            out.append(data[4 * start : 4 * end])
-            start = end + 1
-        return out
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of `` `` + word; empty bytes mark words that touch more white space."""
-        plan, new = {}, set()
-        for word in words:
-            if word.isalpha() and _PART.fullmatch(word):
-                parts = [" " + word]
-            elif not word or word[0].isspace() or word[-1].isspace():
-                parts = []
-            else:
-                match = _PLAIN.fullmatch(" " + word)
-                parts = [p for p in match.groups() if p] if match else [" " + word]
-            plan[word] = parts
-            new.update(parts)
-        new.difference_update(self._pieces)
-        plain = [p for p in new if _PART.fullmatch(p)]
-        for i in range(0, len(plain), 2000):
-            self._pieces.update(zip(plain[i : i + 2000], self._encode_parts(plain[i : i + 2000])))
-        rest = list(new.difference(plain))
-        self._pieces.update(zip(rest, self._encode(rest)))
-        for word, parts in plan.items():
-            self._words[word] = b"".join([self._pieces[p] for p in parts])
+    def _encode_text(self, text: str) -> bytes:
+        start, *rest = text.split(" ")
+        if rest and (not start or start[-1].isspace()):
+            return self._words.encode(text)
+        try:
+            return self._words.encode(start) + b"".join(map(self._words.__getitem__, rest))
+        except _TouchesSpace:
+            return self._words.encode(text)
 
     def encode_bytes(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text as bytes."""
-        if len(self._words) + len(self._pieces) > self._max_words:
-            self._words.clear()
-            self._pieces.clear()
-        starts, rests = [], []
-        for text in texts:
-            start, *rest = text.split(" ")
-            starts.append(start)
-            rests.append(rest)
-        known = self._words.get
-        ids = [list(map(known, rest)) for rest in rests]
-        new = {w for rest, found in zip(rests, ids) if None in found for w, i in zip(rest, found) if i is None}
-        if new:
-            self._learn(new)
         out = []
-        for text, start, first, rest, found in zip(texts, starts, self._encode(starts), rests, ids):
-            if None in found:
-                found = [known(w) if i is None else i for w, i in zip(rest, found)]
-            if b"" in found or (rest and (not start or start[-1].isspace())):
-                out.append(self._encode([text])[0])
-            else:
-                out.append(first + b"".join(found))
+        for text in texts:
+            if 2 * len(self._words) > self._max_words:
+                self._words.age()
+            out.append(self._encode_text(text))
         return out
 
 

@@ -61,6 +61,18 @@ def test_encoder_equals_the_tokenizer(name):
         ]
 
 
+def test_encoder_asks_the_model_alone_for_new_words(monkeypatch):
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = TextEncoder(f.read(), max_words=400)
+    chance, whole = random.Random(5), []
+    words = ["".join(chance.choices("aeioustrnÉü", k=9)) for _ in range(1_000)]  # letters made up for the test
+    encode = encoder._words.encode
+    expected = [encode(" ".join(words[i : i + 50])) for i in range(0, 1_000, 50)]
+    monkeypatch.setattr(encoder._words, "encode", lambda text: whole.append(text) or encode(text))
+    assert encoder.encode_bytes([" ".join(words[i : i + 50]) for i in range(0, 1_000, 50)]) == expected
+    assert whole == words[::50]  # a text's first word only
+
+
 def test_quality_measures_and_order(spark):
     line = "one two three four five six seven eight"
     texts = [*ODD, f"{line}\n{line}\n\nnine", prose(4, 40).replace(" ", "### ")]
