@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clicktide.operators.transforms import spread
+from clicktide.operators.transforms import spread, tasks_for
 
 
-def one_per_seq(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Keep one row per ``key`` (default ``seq``).
+def one_per_seq(df: DataFrame, key: str = "seq", tasks: int | None = None) -> DataFrame:
+    """Keep one row per ``key`` (default ``seq``), in ``tasks`` tasks (default: ``tasks_for`` the rows).
 
     Copies are identical, so when ``df`` is a projection that contains
     ``key`` this is a plain ``distinct``: a hash aggregate on the projected
@@ -28,4 +28,4 @@ def one_per_seq(df: DataFrame, key: str = "seq") -> DataFrame:
     # Copies are rare, so a map-side hash table would remove almost nothing;
     # hashing on the key routes every copy to one task, where the distinct
     # runs without another exchange.
-    return spread(df, key).distinct()
+    return spread(df, key, tasks=tasks or tasks_for(df)).distinct()

@@ -70,12 +70,25 @@ def random_shuffle(df: DataFrame, n: int = 4, seed: int = 42) -> DataFrame:
     return df.repartition(n, h)
 
 
-def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Route rows by ``columns`` to as many tasks as ``spark.sql.shuffle.partitions`` says.
+#: Rows of a table for which one task is enough.
+ROWS_OF_TASK = 1 << 20
+
+
+def tasks_for(df: DataFrame) -> int:
+    """As many tasks as ``spark.sql.shuffle.partitions`` says, or more where they would get over ``ROWS_OF_TASK`` rows each.
+
+    Counts the rows, which is cheap for a table as it is read from its files.
+    """
+    setting = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(setting, -(-df.count() // ROWS_OF_TASK))
+
+
+def spread(df: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
+    """Route rows by ``columns`` to ``tasks`` tasks, by default as many as ``spark.sql.shuffle.partitions`` says.
 
     Adaptive execution merges the partitions of other shuffles until a task
     has many megabytes of compressed rows.  A hash table or sort over nearly
     unique keys then takes memory that grows with the input; here a task's
-    share stays as small as the setting makes it.
+    share stays as small as ``tasks`` (see ``tasks_for``) makes it.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return df.repartition(tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

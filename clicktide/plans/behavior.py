@@ -20,6 +20,7 @@ from clicktide.operators.dedup import one_per_seq
 from clicktide.operators.ranking import top_n
 from clicktide.operators.rolling import DEFAULT_CHUNK_ROWS, Running, running
 from clicktide.operators.windows import approx_distinct, duration_us, window_count, window_distinct_count
+from clicktide.operators.transforms import spread, tasks_for
 from clicktide.sources.tables import read_table
 
 PAGE_VIEW = "pv"
@@ -29,10 +30,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_behavior")
 
 
-def page_views(df: DataFrame) -> DataFrame:
+def page_views(df: DataFrame, tasks: int | None = None) -> DataFrame:
     """Page views (behavior exactly ``pv``) with an item, one row per record."""
     pv = df.where((F.col("behavior") == PAGE_VIEW) & F.col("item_id").isNotNull())
-    return one_per_seq(pv.select("seq", "item_id", "ts_ms"))
+    return one_per_seq(pv.select("seq", "item_id", "ts_ms"), tasks=tasks)
 
 
 # --- item view counts and hot items -------------------------------------------------
@@ -83,12 +84,14 @@ def category_hot_items_of(df: DataFrame, n: int = 3) -> DataFrame:
         & F.col("item_id").isNotNull()
         & F.col("category_id").isNotNull()
     )
-    pv = one_per_seq(pv.select("seq", "category_id", "item_id", "ts_ms"))
-    counts = pv.groupBy("category_id", utc_day("ts_ms").alias("day"), "item_id").agg(
+    tasks = tasks_for(df)
+    pv = one_per_seq(pv.select("seq", "category_id", "item_id", "ts_ms"), tasks=tasks)
+    views = pv.select("category_id", utc_day("ts_ms").alias("day"), "item_id")
+    counts = spread(views, "category_id", "day", "item_id", tasks=tasks).groupBy("category_id", "day", "item_id").agg(
         F.count(F.lit(1)).alias("view_count")
     )
     ranked = top_n(
-        counts,
+        spread(counts, "category_id", "day", tasks=tasks),
         ["category_id", "day"],
         [F.col("view_count").desc(), F.col("item_id").asc()],
         n,

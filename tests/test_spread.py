@@ -6,6 +6,7 @@ All clicks and records are made up for the tests.
 from collections import Counter
 
 from clicktide import schemas
+from clicktide.operators import transforms
 from clicktide.operators.dedup import one_per_seq
 from clicktide.plans import behavior, clicks, traffic
 
@@ -67,3 +68,10 @@ def test_category_and_daily_jobs_count_each_record_once(spark):
     assert sorted(tuple(r)[1:] for r in days.collect()) == [(1, 1, 1, 0, 1), (3, 3, 3, 0, 2)]
     for job in (tops, days):
         assert "REPARTITION_BY_NUM" in job._jdf.queryExecution().executedPlan().toString()
+
+
+def test_category_tops_take_more_tasks_for_more_records(spark, monkeypatch):
+    monkeypatch.setattr(transforms, "ROWS_OF_TASK", 5)
+    log = records(spark, [("a", ms) for ms in range(50)])
+    tops = behavior.category_hot_items_of(log)
+    assert [(r.item_id, r.view_count) for r in tops.collect()] == [("a", 50)] and tasks(tops) == 20 > setting(spark)
