@@ -98,12 +98,16 @@ def window_count(
     size: str,
     slide: str | None = None,
     count_col: str = "count",
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Rows per ``keys`` and window: keys, window_start, window_end, count."""
+    """Rows per ``keys`` and window: keys, window_start, window_end, count.
+
+    ``tasks`` is the number of tasks for sliding windows counted over panes.
+    """
     if slide:
         size_us, slide_us = duration_us(size), duration_us(slide)
         if size_us % slide_us == 0 and size_us // slide_us >= MIN_PANES:
-            return pane_window_count(df, keys, ts_col, size_us, slide_us, count_col)
+            return pane_window_count(df, keys, ts_col, size_us, slide_us, count_col, tasks)
     return window_aggregate(
         df, keys, ts_col, size, [F.count(F.lit(1)).alias(count_col)], slide
     )
@@ -116,13 +120,15 @@ def pane_window_count(
     size_us: int,
     slide_us: int,
     count_col: str = "count",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sliding-window counts from per-pane counts (``size_us`` a multiple of ``slide_us``)."""
     keys = list(keys)
     us = F.unix_micros(F.col(ts_col))
     rows = df.where(F.col(ts_col).isNotNull()).select(*keys, (us - F.pmod(us, F.lit(slide_us))).alias("pane_us"))
-    per_pane = spread(rows, *keys, "pane_us").groupBy(*keys, "pane_us").agg(F.count(F.lit(1)).alias("pane_count"))
-    return windows_from_panes(per_pane, keys, size_us, slide_us, count_col)
+    dealt = spread(rows, *keys, "pane_us", tasks=tasks)
+    per_pane = dealt.groupBy(*keys, "pane_us").agg(F.count(F.lit(1)).alias("pane_count"))
+    return windows_from_panes(per_pane, keys, size_us, slide_us, count_col, tasks=tasks)
 
 
 def windows_from_panes(
@@ -133,6 +139,7 @@ def windows_from_panes(
     count_col: str = "count",
     pane_col: str = "pane_us",
     pane_count: str = "pane_count",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sum per-pane counts (``pane_col`` = pane start in epoch microseconds)
     into every sliding window containing the pane.
@@ -152,7 +159,7 @@ def windows_from_panes(
     )
     changes = panes.select(*keys, "_block", F.inline(steps)).where(F.col("_start_us") < block_end)
     in_block = Window.partitionBy(*keys, "_block").orderBy("_start_us")
-    levels = spread(changes, *keys, "_block").select(
+    levels = spread(changes, *keys, "_block", tasks=tasks).select(
         *keys,
         "_start_us",
         F.coalesce(F.lead("_start_us").over(in_block), block_end).alias("_until_us"),

@@ -46,8 +46,9 @@ def item_view_counts_of(
 
     Columns: item_id, window_start, window_end, view_count.
     """
-    pv = page_views(df).withColumn("ts", F.timestamp_millis("ts_ms"))
-    return window_count(pv, ["item_id"], "ts", size, slide, "view_count")
+    tasks = tasks_for(df)
+    pv = page_views(df, tasks).withColumn("ts", F.timestamp_millis("ts_ms"))
+    return window_count(pv, ["item_id"], "ts", size, slide, "view_count", tasks)
 
 
 def item_view_counts(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

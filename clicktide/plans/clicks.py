@@ -76,8 +76,9 @@ def top_urls_leaderboard_text(spark: SparkSession, data_dir: str, **kw) -> DataF
 
 def sliding_count_of(df: DataFrame, size: str = "60 seconds", slide: str = "2 seconds") -> DataFrame:
     """Clicks per user per sliding window: user_name, window_start, window_end, clicks."""
-    rows = one_per_seq(df.select("seq", "user_name", "ts_ms"))
-    return window_count(_ts(rows), ["user_name"], "ts", size, slide, "clicks")
+    tasks = transforms.tasks_for(df)
+    rows = one_per_seq(df.select("seq", "user_name", "ts_ms"), tasks=tasks)
+    return window_count(_ts(rows), ["user_name"], "ts", size, slide, "clicks", tasks)
 
 
 def sliding_count(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

@@ -75,3 +75,9 @@ def test_category_tops_take_more_tasks_for_more_records(spark, monkeypatch):
     log = records(spark, [("a", ms) for ms in range(50)])
     tops = behavior.category_hot_items_of(log)
     assert [(r.item_id, r.view_count) for r in tops.collect()] == [("a", 50)] and tasks(tops) == 20 > setting(spark)
+
+
+def test_item_view_counts_take_more_tasks_for_more_records(spark, monkeypatch):
+    monkeypatch.setattr(transforms, "ROWS_OF_TASK", 5)
+    got = behavior.item_view_counts_of(records(spark, [("a", ms) for ms in range(50)]))
+    assert {r.view_count for r in got.collect()} == {50} and tasks(got) == 20 > setting(spark)
