@@ -126,16 +126,13 @@ def pack(
         held = 0
         for batch in batches:
             doc_type = batch["doc_id"].type
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc, data in zip(part["doc_id"].to_pylist(), encoder.encode_bytes(texts)):
-                    ids = np.frombuffer(data + end, "<u4")
-                    block.append((doc, ids, 0, len(ids)))
-                    held += len(ids)
-                    if held >= block_sequences * length:
-                        yield settle(final=False)
-                        held = sum(len(b[1]) for b in block)
+            for doc, data in zip(batch["doc_id"].to_pylist(), encoder.encode_column(batch["text"])):
+                ids = np.frombuffer(data + end, "<u4")
+                block.append((doc, ids, 0, len(ids)))
+                held += len(ids)
+                if held >= block_sequences * length:
+                    yield settle(final=False)
+                    held = sum(len(b[1]) for b in block)
         if block:
             yield settle(final=True)
 

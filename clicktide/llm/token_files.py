@@ -48,7 +48,7 @@ def train_dictionary(docs: DataFrame, tokenizer, sample_docs: int = 1_000, piece
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.of_worker(tokenizer)
         for batch in batches:
-            ids = encoder.encode_bytes([t or "" for t in batch["text"].to_pylist()])
+            ids = encoder.encode_column(batch["text"])
             runs = [data[i : i + 4096] for data in ids for i in range(0, len(data), 4096)]
             yield pa.RecordBatch.from_arrays([pa.array(runs, pa.binary())], ["ids"])
 
@@ -89,19 +89,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
         for batch in batches:
             doc_type = batch["doc_id"].type
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode_bytes(texts)):
-                    frames.append(compressor.compress(ids + end))
-                    size += len(frames[-1])
-                    docs_in.append(doc)
-                    counts.append(len(ids) // 4 + 1)
-                    ends.append(size)
-                    if size >= SEGMENT_BYTES:
-                        yield segment()
-                        before += sum(counts)
-                        docs_in, counts, ends, frames, size = [], [], [], [], 0
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode_column(batch["text"])):
+                frames.append(compressor.compress(ids + end))
+                size += len(frames[-1])
+                docs_in.append(doc)
+                counts.append(len(ids) // 4 + 1)
+                ends.append(size)
+                if size >= SEGMENT_BYTES:
+                    yield segment()
+                    before += sum(counts)
+                    docs_in, counts, ends, frames, size = [], [], [], [], 0
         if frames:
             yield segment()
 

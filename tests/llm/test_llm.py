@@ -73,6 +73,27 @@ def test_encoder_asks_the_model_alone_for_new_words(monkeypatch):
     assert whole == words[::50]  # a text's first word only
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_remembers_words_without_their_marks(name):
+    with open(tokenizer_path(name), encoding="utf-8") as f:
+        data = f.read()
+    plain = Tokenizer.from_str(data)
+    plain.encode_special_tokens = True
+    words = [a + b + c for a in ("Stan", "ré", "or") for b in ("ti", "OU", "ch") for c in ("ed", "ble", "ß", "ÿn")]
+    marked = " ".join(w + mark for w in words for mark in ("", ",", ".", "!!", ".\nThe"))
+    # Marks beside spaces, marks and other symbols, and control characters, made up for the test.
+    odd = ["a , b", "a .b c", "x,, y", "(a), b", "\"a.\" b", ", a", "\na b", "a,\n\nb", "a\n b", "a \x01, b", "\x02a b.", "e\u0301, b",
+           "1,5 2.\n3", "a.b@c.de f", "слово, ещё. 文,字", "a,\tb c", "a\r\nb", "İ, ŉ. Dž", "don't, 'S.", "."]
+    texts = [marked, *odd, None, ""]
+    encoder = TextEncoder(data)
+    assert encoder.encode_bytes(texts) == [
+        np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    ]
+    encoder = TextEncoder(data)
+    encoder.encode_bytes([" ".join(w + mark for w in words for mark in ("", ",", ".", ".\nThe"))])
+    assert len(encoder._words) < 2 * len(words)
+
+
 def test_quality_measures_and_order(spark):
     line = "one two three four five six seven eight"
     texts = [*ODD, f"{line}\n{line}\n\nnine", prose(4, 40).replace(" ", "### ")]
