@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def pair_with_one(df: DataFrame, column: str, name: str | None = None, one: str = "one") -> DataFrame:
@@ -50,12 +51,20 @@ def rebalance(df: DataFrame, n: int = 4) -> DataFrame:
     """Spread rows round-robin over ``n`` partitions; contents unchanged.
 
     From a single input partition the partition sizes differ by at most one.
-    Spark sorts rows before the round-robin so a retried task places them the
-    same way.
+    Rows are sorted before they are dealt out, so a retried task places them the
+    same way.  They are sorted by their columns where equal values are always
+    identical: neighbouring rows are then alike, so that less is shuffled than in
+    the order of their hashes, which Spark takes otherwise.
     """
     if n < 1:
         raise ValueError("n must be positive")
-    return df.repartition(n)
+    exact = all(f.dataType == T.StringType() or isinstance(f.dataType, T.IntegralType) for f in df.schema)
+    if not df.columns or not exact or len(set(df.columns)) < len(df.columns):
+        return df.repartition(n)
+    place = "_" * (1 + max(map(len, df.columns)))  # longer than any column's name
+    dealt = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n)).cast("int")
+    ordered = df.sortWithinPartitions(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns])
+    return ordered.withColumn(place, dealt).repartitionById(n, place).drop(place)
 
 
 def random_shuffle(df: DataFrame, n: int = 4, seed: int = 42) -> DataFrame:

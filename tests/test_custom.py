@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from pyspark.sql import Window
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from clicktide.plans import clicks, custom
@@ -107,6 +107,18 @@ def test_rebalance_and_random_shuffle_keep_rows(spark, sf_dir):
     assert place(a) == place(b)
 
 
+def test_rebalance_deals_rows_in_the_order_of_their_columns(spark):
+    rows = [(i // 2, f"u{i % 7}" if i % 5 else None) for i in range(1_000)]  # repeats and nulls, made up for the test
+    dealt = []
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "`a.b` long, name string").coalesce(1)
+        dealt.append([sorted(map(str, part)) for part in clicks.transforms.rebalance(df, 4).rdd.glom().collect()])
+    ordered = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+    assert dealt[0] == dealt[1] == [sorted(str(Row(**{"a.b": a, "name": b})) for a, b in ordered[i::4]) for i in range(4)]
+    numbers = spark.createDataFrame([(float("nan"),), (0.0,), (-0.0,)], "x double")
+    assert clicks.transforms.rebalance(numbers, 2).count() == 3
+
+
 def test_reduce_with_spark_aggregates_matches_python_fold(spark, sf_dir):
     from clicktide.operators.custom import reduce_by_key
 
