@@ -62,10 +62,18 @@ class _CleanClicks(ContinuousJob):
 
 
 class _CleanBehaviors(ContinuousJob):
+    """``seq_horizon`` is for files that land in the order of ``seq``: only so many
+    of the last records are remembered then, and older ones are known to be repeats.
+    """
+
+    def __init__(self, workdir: str, seq_horizon: int | None = None):
+        super().__init__(workdir)
+        self.seq_horizon = seq_horizon
+
     def ingest(self, spark, landing, available_now, max_files_per_trigger):
         ingest.ingest_behaviors(
             spark, landing, self.path("clean_behaviors"), self.path("ckpt", "ingest"),
-            max_files_per_trigger, available_now=available_now,
+            max_files_per_trigger, seq_horizon=self.seq_horizon, available_now=available_now,
         )
 
     def clean(self, spark, max_files_per_trigger=None):
@@ -128,8 +136,8 @@ class RunningClickCounts(_CleanClicks):
 class HotItems(_CleanBehaviors):
     """Behaviour files -> top ``n`` items per 1-hour window sliding by 5 minutes."""
 
-    def __init__(self, workdir: str, n: int = 5, delay: str = "0 seconds"):
-        super().__init__(workdir)
+    def __init__(self, workdir: str, n: int = 5, delay: str = "0 seconds", seq_horizon: int | None = None):
+        super().__init__(workdir, seq_horizon)
         self.n, self.delay = n, delay
         self.job = analytics.hot_items_job(self.path("counts"), self.path("ckpt", "counts"))
 
@@ -198,8 +206,8 @@ class UniqueVisitors(ContinuousJob):
 class FrequentUsers(_CleanBehaviors):
     """Behaviour files -> users with more than ``threshold`` records on a UTC day."""
 
-    def __init__(self, workdir: str, threshold: int = 3, delay: str = "1 second"):
-        super().__init__(workdir)
+    def __init__(self, workdir: str, threshold: int = 3, delay: str = "1 second", seq_horizon: int | None = None):
+        super().__init__(workdir, seq_horizon)
         self.threshold, self.delay = threshold, delay
         self.job = analytics.daily_counts_job(self.path("counts"), self.path("ckpt", "counts"))
 
@@ -281,8 +289,8 @@ class FrequentUsersTimed(_CleanBehaviors):
     fire the timers that are still pending.
     """
 
-    def __init__(self, workdir: str, threshold: int = 3, delay: str = "1 second"):
-        super().__init__(workdir)
+    def __init__(self, workdir: str, threshold: int = 3, delay: str = "1 second", seq_horizon: int | None = None):
+        super().__init__(workdir, seq_horizon)
         self.threshold, self.delay = threshold, delay
 
     def _stream(self, spark):

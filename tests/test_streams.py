@@ -91,3 +91,15 @@ def test_count_windows_of_many_users_share_few_groups(spark, tmp_path):
     query = sinks.run(windows, str(tmp_path / "ckpt"), "append", path=str(tmp_path / "out"))
     assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= analytics.USER_PARTS
     assert spark.read.parquet(str(tmp_path / "out")).where("k = 2 AND window_clicks = 2").count() == users
+
+
+def test_hot_items_of_files_in_order_remember_few_records(spark, tmp_path):
+    # Made-up page views; every round delivers the very first record again.
+    landing, job = str(tmp_path / "in"), continuous.HotItems(str(tmp_path / "job"), seq_horizon=10_000)
+    for i in range(3):
+        views = [(n * 10_000, "u", f"i{n % 2}", "c", "pv", n * 1000) for n in {0, *range(i * 20, i * 20 + 20)}]
+        spark.createDataFrame(views, schemas.USER_BEHAVIOR).write.parquet(f"{landing}/{i}")
+        job.run(spark, landing)
+    counts = {(r.item_id, r.view_count) for r in job.result(spark).collect()}
+    assert counts == {("i0", 30), ("i1", 30)}
+    assert spark.read.format("statestore").load(job.path("ckpt", "ingest")).count() <= 3
